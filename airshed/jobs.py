@@ -2,23 +2,44 @@
 
 A job reads the tables it needs from ``<folder>/<table>.parquet``, runs the
 library's operators and returns the result as a DataFrame (lazy where
-nothing has to be written). Jobs that store tables write them to a fresh
-folder under the shared checkpoint folder (see :mod:`airshed.session`).
+nothing has to be written). Jobs that store tables, checkpoints or reports
+write them to a fresh folder under the shared checkpoint folder (see
+:mod:`airshed.session`); the input tables are only read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import cleaning, daily, latest
-from airshed.session import use_utc
-from airshed.sources import tables
+from airshed.operators import audits, catalog, cleaning, daily, keyed, latest, quality, reports
+from airshed.plans import dashboard, loading, maintenance, presentation
+from airshed.schema import RAW_COLUMNS
+from airshed.session import run_folder, use_utc
+from airshed.sources import catalog_file, manifest, tables
+from airshed.sources.archive import judge_files
+from airshed.streaming import archive as archive_stream
+from airshed.streaming import readings as readings_stream
+from airshed.streaming import stations as station_stream
+
+
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.readings(use_utc(spark), folder)
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_readings(tables.readings(use_utc(spark), folder))
+    return cleaning.clean_readings(_raw(spark, folder))
+
+
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.daily_stats(_clean(spark, folder))
 
 
+def _catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.catalog(use_utc(spark), folder)
+
+
+# Cleaning and presentation tables.
+
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Listed pollutants, non-negative values, newest load per reading."""
     return _clean(spark, folder)
@@ -26,12 +47,7 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Newest load per reading of the listed pollutants, values unchecked."""
-    return cleaning.dedup_readings(tables.readings(use_utc(spark), folder))
-
-
-def negative_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded readings with a negative value."""
-    return cleaning.negative_values(tables.readings(use_utc(spark), folder))
+    return cleaning.dedup_readings(_raw(spark, folder))
 
 
 def latest_per_parameter(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,4 +67,332 @@ def map_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily average per location, pollutant and unit with calendar attributes."""
-    return daily.daily_stats(_clean(spark, folder))
+    return _daily(spark, folder)
+
+
+def sensor_recency_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's clean readings numbered newest to oldest."""
+    return audits.sensor_recency_rank(_clean(spark, folder))
+
+
+def presentation_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the three presentation views over the readings table; returns their row counts."""
+    use_utc(spark)
+    presentation.register_readings_table(
+        spark, "raw.air_quality", tables.table_path(folder, "air_quality_raw"), partitioned=False
+    )
+    return presentation.publish_views(spark, "raw.air_quality", "presentation")
+
+
+# Stored tables kept current.
+
+def clean_readings_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores clean readings of the earlier loads and merges the later loads into them."""
+    raw = _raw(spark, folder)
+    run = run_folder(spark, "clean-merge")
+    since = maintenance.middle_load_stamp(raw)
+    return maintenance.clean_merge(spark, raw, since, f"{run}/clean", f"{run}/staging")
+
+
+def daily_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores daily statistics of the earlier loads and refreshes the groups later loads touch."""
+    raw = _raw(spark, folder)
+    run = run_folder(spark, "daily-refresh")
+    since = maintenance.middle_load_stamp(raw)
+    return maintenance.daily_refresh(spark, raw, since, f"{run}/daily", f"{run}/staging")
+
+
+def raw_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrites the readings into a new year/month-partitioned table; returns its rows."""
+    return maintenance.compact_readings(_raw(spark, folder), f"{run_folder(spark, 'compaction')}/readings")
+
+
+# Load audits.
+
+def quality_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_audit_report(_raw(spark, folder))
+
+
+def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.cleaning_loss_report(_raw(spark, folder))
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.load_history(_raw(spark, folder))
+
+
+def reload_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.reload_corrections(_raw(spark, folder))
+
+
+def month_path_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.month_path_mismatch(_raw(spark, folder))
+
+
+def unlisted_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unlisted_locations(_raw(spark, folder), _catalog(spark, folder))
+
+
+def negative_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded readings with a negative value."""
+    return cleaning.negative_values(_raw(spark, folder))
+
+
+def counts_by_parameter(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.counts_by_parameter(_raw(spark, folder))
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_columns(_raw(spark, folder))
+
+
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rows(_raw(spark, folder))
+
+
+def drop_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.drop_duplicate_rows(_raw(spark, folder))
+
+
+def distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.distinct_readings(_raw(spark, folder))
+
+
+# Clean-reading audits and profiles.
+
+def approx_distinct_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.approx_distinct_sensors(_clean(spark, folder))
+
+
+def reading_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reading_lookup(_clean(spark, folder))
+
+
+def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_numeric(_clean(spark, folder))
+
+
+def approx_profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_profile_numeric(_clean(spark, folder))
+
+
+def profile_categorical(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_categorical(_clean(spark, folder))
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.preview(_clean(spark, folder))
+
+
+def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.daily_completeness(_clean(spark, folder))
+
+
+def sensor_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.sensor_gaps(_clean(spark, folder))
+
+
+def units_per_parameter(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.units_per_parameter(_clean(spark, folder))
+
+
+def location_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.location_attribute_drift(_clean(spark, folder))
+
+
+# Charts.
+
+def parameter_timeseries(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.parameter_timeseries(_daily(spark, folder))
+
+
+def parameter_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.parameter_by_weekday(_daily(spark, folder))
+
+
+def weekday_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekday_box_stats(_daily(spark, folder))
+
+
+def weekday_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekday_box_outliers(_daily(spark, folder))
+
+
+def approx_weekday_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_weekday_box_stats(_daily(spark, folder))
+
+
+def dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds every chart table in one run; returns what was written."""
+    return dashboard.build_dashboard(_raw(spark, folder), f"{run_folder(spark, 'dashboard')}/data")
+
+
+# Site catalog.
+
+def location_catalog_current(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.current_catalog(_catalog(spark, folder))
+
+
+def location_catalog_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the current catalog as one JSON object file and returns its entries read back."""
+    path = f"{run_folder(spark, 'catalog-export')}/locations"
+    catalog_file.write_catalog_json(catalog.current_catalog(_catalog(spark, folder)), path)
+    return catalog_file.read_catalog_json(spark, path)
+
+
+def locations_in_bbox(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.locations_in_bbox(_catalog(spark, folder))
+
+
+def catalog_name_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_name_issues(_catalog(spark, folder))
+
+
+def colocated_location_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.colocated_location_groups(_catalog(spark, folder))
+
+
+# Backfill requests and the archive.
+
+def partition_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Partitions the requests ask for; requests that expand to nothing are written to a report."""
+    use_utc(spark)
+    requests = tables.backfill_requests(spark, folder)
+    manifest.request_validation(requests).write.parquet(f"{run_folder(spark, 'manifest')}/rejected_requests")
+    return manifest.partition_manifest(requests, _catalog(spark, folder))
+
+
+def request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return manifest.request_validation(tables.backfill_requests(use_utc(spark), folder))
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return manifest.partition_manifest(tables.backfill_requests(use_utc(spark), folder), _catalog(spark, folder))
+
+
+def missing_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    return manifest.missing_partitions(_manifest(spark, folder), tables.archive_listing(spark, folder))
+
+
+def backfill_pending_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    return manifest.pending_partitions(
+        _manifest(spark, folder), tables.archive_listing(spark, folder), _raw(spark, folder)
+    )
+
+
+def archive_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return judge_files(tables.archive_lines(use_utc(spark), folder))
+
+
+def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads every delivered file that passes validation into a new readings table."""
+    run = run_folder(use_utc(spark), "archive-ingest")
+    lines = tables.archive_lines(spark, folder)
+    return loading.ingest_files(spark, lines, f"{run}/readings", f"{run}/quarantine").appended
+
+
+def backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Serves every backfill request with one load stamp; returns the rows appended."""
+    run = run_folder(use_utc(spark), "backfill")
+    result = loading.backfill(
+        spark,
+        tables.backfill_requests(spark, folder),
+        _catalog(spark, folder),
+        tables.archive_listing(spark, folder),
+        tables.archive_lines(spark, folder),
+        f"{run}/readings",
+        f"{run}/report",
+    )
+    return result.appended
+
+
+# Keyed station table.
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed.key_violations(tables.station_updates(use_utc(spark), folder))
+
+
+def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return keyed.surrogate_ids(tables.station_updates(spark, folder), tables.station_readings(spark, folder))
+
+
+def _write_station_table(spark: SparkSession, table: DataFrame, job: str) -> DataFrame:
+    path = f"{run_folder(spark, job)}/stations"
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    result = keyed.insert_if_absent(tables.station_readings(spark, folder), tables.station_updates(spark, folder))
+    return _write_station_table(spark, result, "insert-if-absent")
+
+
+def station_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    result = keyed.upsert(tables.station_readings(spark, folder), tables.station_updates(spark, folder))
+    return _write_station_table(spark, result, "upsert")
+
+
+def station_change_capture(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return keyed.change_capture(tables.station_readings(spark, folder), tables.station_updates(spark, folder))
+
+
+def row_hash(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed.row_hash(tables.station_readings(use_utc(spark), folder))
+
+
+def station_drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed.first_arrivals(tables.station_updates(use_utc(spark), folder))
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed.distinct_rows(tables.station_updates(use_utc(spark), folder))
+
+
+# Streams.
+
+def readings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the readings table's files and appends each distinct row once."""
+    run = run_folder(use_utc(spark), "readings-stream")
+    return readings_stream.capture_readings(
+        spark, folder, f"{run}/target", f"{run}/checkpoint", glob="air_quality_raw*.parquet"
+    )
+
+
+def streaming_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(use_utc(spark), "daily-stream")
+    return readings_stream.maintain_daily_stats(
+        spark, folder, f"{run}/state", f"{run}/checkpoint", glob="air_quality_raw*.parquet"
+    )
+
+
+def streaming_latest_values(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(use_utc(spark), "latest-stream")
+    return readings_stream.maintain_latest_values(
+        spark, folder, f"{run}/latest", f"{run}/checkpoint", glob="air_quality_raw*.parquet"
+    )
+
+
+def station_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(use_utc(spark), "station-stream")
+    return station_stream.capture_station_batches(
+        spark,
+        tables.station_readings(spark, folder),
+        folder,
+        f"{run}/stations",
+        f"{run}/checkpoint",
+        glob="station_updates*.parquet",
+    )
+
+
+def archive_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams delivered files into a new readings table; returns its rows without the load stamp."""
+    run = run_folder(use_utc(spark), "archive-stream")
+    rows = archive_stream.ingest_file_stream(
+        spark, folder, f"{run}/readings", f"{run}/quarantine", f"{run}/checkpoint", glob="archive_lines*.parquet"
+    )
+    return rows.select(*[c for c in RAW_COLUMNS if c != "ingestion_datetime"])
+
