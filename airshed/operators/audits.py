@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import measurement_date
 from airshed.functions.ordering import differs
+from airshed.operators.cleaning import CLEAN_CTE
 from airshed.operators.ordinal import with_ordinal
 from airshed.schema import READING_KEY
 
@@ -184,3 +185,120 @@ def sensor_recency_rank(clean: DataFrame) -> DataFrame:
     return with_ordinal(rows, order, ["location_id", "sensors_id"], name="rn").select(
         "location_id", "sensors_id", "datetime", "parameter", "value", "rn"
     )
+
+
+# Reference SQL for the audits, over tables or views named as the project's tables.
+
+LOAD_HISTORY_SQL = """
+SELECT ingestion_datetime, count(*) AS row_count, count(DISTINCT location_id) AS location_count,
+       count(DISTINCT (location_id, year, month)) AS partition_count,
+       min(datetime) AS first_datetime, max(datetime) AS last_datetime
+FROM air_quality_raw GROUP BY ingestion_datetime
+"""
+
+RELOAD_CORRECTIONS_SQL = """
+WITH per_load AS (
+  SELECT location_id, sensors_id, datetime, parameter, ingestion_datetime, max(value) AS v
+  FROM air_quality_raw GROUP BY ALL
+), per_key AS (
+  SELECT location_id, sensors_id, datetime, parameter, count(*) AS loads,
+         min(ingestion_datetime) AS first_ingestion, max(ingestion_datetime) AS last_ingestion
+  FROM per_load GROUP BY ALL
+)
+SELECT k.*, f.v AS first_value, l.v AS last_value
+FROM per_key k
+JOIN per_load f ON f.location_id = k.location_id AND f.sensors_id = k.sensors_id
+  AND f.datetime = k.datetime AND f.parameter IS NOT DISTINCT FROM k.parameter
+  AND f.ingestion_datetime = k.first_ingestion
+JOIN per_load l ON l.location_id = k.location_id AND l.sensors_id = k.sensors_id
+  AND l.datetime = k.datetime AND l.parameter IS NOT DISTINCT FROM k.parameter
+  AND l.ingestion_datetime = k.last_ingestion
+WHERE k.loads >= 2 AND f.v IS DISTINCT FROM l.v
+"""
+
+MONTH_PATH_MISMATCH_SQL = """
+WITH t AS (
+  SELECT year, month, location_id,
+         CAST(year(timezone('UTC', datetime)) AS BIGINT) AS datetime_year,
+         CAST(month(timezone('UTC', datetime)) AS BIGINT) AS datetime_month,
+         CASE WHEN regexp_full_match(month, '[0-9]+') THEN CAST(month AS BIGINT) END AS m
+  FROM air_quality_raw
+)
+SELECT year, month, datetime_year, datetime_month, count(*) AS row_count,
+       count(DISTINCT location_id) AS location_count
+FROM t
+WHERE year IS DISTINCT FROM datetime_year OR m IS NULL OR m <> datetime_month
+GROUP BY ALL
+"""
+
+UNLISTED_LOCATIONS_SQL = """
+WITH r AS (SELECT location_id, count(*) AS n FROM air_quality_raw GROUP BY 1),
+c AS (SELECT DISTINCT location_id FROM location_catalog)
+SELECT coalesce(r.location_id, c.location_id) AS location_id,
+       CASE WHEN c.location_id IS NULL THEN 'readings_only' ELSE 'catalog_only' END AS side,
+       coalesce(r.n, 0) AS row_count
+FROM r FULL OUTER JOIN c ON r.location_id = c.location_id
+WHERE r.location_id IS NULL OR c.location_id IS NULL
+"""
+
+UNITS_PER_PARAMETER_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """, pairs AS (
+  SELECT parameter, units, count(*) AS row_count,
+         count(DISTINCT (location_id, sensors_id)) AS sensor_count,
+         count(DISTINCT location_id) AS location_count
+  FROM clean GROUP BY ALL
+)
+SELECT *, count(*) OVER (PARTITION BY parameter) AS units_for_parameter FROM pairs
+"""
+)
+
+LOCATION_ATTRIBUTE_DRIFT_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """, combos AS (
+  SELECT location_id, location, lat, lon, count(*) AS row_count,
+         min(datetime) AS first_datetime, max(datetime) AS last_datetime
+  FROM clean GROUP BY ALL
+)
+SELECT * FROM combos
+WHERE location_id IN (SELECT location_id FROM combos GROUP BY 1 HAVING count(*) > 1)
+"""
+)
+
+DAILY_COMPLETENESS_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """
+SELECT location_id, sensors_id, parameter, CAST(timezone('UTC', datetime) AS DATE) AS measurement_date,
+       count(*) AS readings, min(datetime) AS first_reading, max(datetime) AS last_reading
+FROM clean GROUP BY ALL
+"""
+)
+
+SENSOR_GAPS_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """, t AS (SELECT DISTINCT location_id, sensors_id, parameter, datetime FROM clean),
+steps AS (
+  SELECT location_id, sensors_id, parameter,
+         lag(datetime) OVER (PARTITION BY location_id, sensors_id, parameter ORDER BY datetime) AS gap_start,
+         datetime AS gap_end
+  FROM t
+)
+SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
+FROM steps WHERE gap_start IS NOT NULL AND gap_end - gap_start > INTERVAL 1 HOUR
+"""
+)
+
+SENSOR_RECENCY_RANK_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """
+SELECT location_id, sensors_id, datetime, parameter, value,
+       row_number() OVER (PARTITION BY location_id, sensors_id
+                          ORDER BY datetime DESC, value DESC NULLS LAST, parameter ASC) AS rn
+FROM clean
+"""
+)

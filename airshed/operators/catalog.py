@@ -92,3 +92,57 @@ def colocated_location_groups(snapshots: DataFrame, max_iterations: int = 100) -
             sizes = state.groupBy("group_id").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
             return state.join(sizes, "group_id").select("location_id", "group_id", "group_size")
     raise RuntimeError(f"location groups did not settle within {max_iterations} rounds")
+
+
+# Reference SQL for the catalog queries, over a table or view named location_catalog.
+
+_CURRENT_CTE = """cur AS (
+  SELECT location_id, name, latitude, longitude, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY fetched_at DESC NULLS LAST) AS rn
+    FROM location_catalog) WHERE rn = 1
+)"""
+
+LOCATION_CATALOG_CURRENT_SQL = "WITH " + _CURRENT_CTE + " SELECT * FROM cur"
+
+LOCATIONS_IN_BBOX_SQL = (
+    "WITH "
+    + _CURRENT_CTE
+    + """
+SELECT location_id, name, latitude, longitude FROM cur
+WHERE longitude BETWEEN -122.958598 AND -121.783061 AND latitude BETWEEN 37.455970 AND 38.202222
+ORDER BY location_id LIMIT 1000
+"""
+)
+
+# Unicode White_Space code points, spelled out for an engine whose \s is ASCII only.
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CATALOG_NAME_ISSUES_SQL = (
+    "WITH "
+    + _CURRENT_CTE
+    + f"""
+SELECT location_id, name, 'edge_space' AS issue FROM cur
+WHERE regexp_matches(name, '^{_WS}|{_WS}$')
+UNION ALL
+SELECT location_id, name, 'shared_name' FROM cur
+WHERE name IN (SELECT name FROM cur GROUP BY name HAVING count(*) > 1)
+UNION ALL
+SELECT location_id, name, 'renamed' FROM cur
+WHERE location_id IN (SELECT location_id FROM location_catalog GROUP BY 1 HAVING count(DISTINCT name) > 1)
+"""
+)
+
+COLOCATED_LOCATION_GROUPS_SQL = (
+    "WITH RECURSIVE "
+    + _CURRENT_CTE
+    + """, edges AS (
+  SELECT a.location_id AS src, b.location_id AS dst FROM cur a JOIN cur b
+  ON a.name = b.name OR (a.latitude = b.latitude AND a.longitude = b.longitude)
+), reach(src, dst) AS (
+  SELECT location_id, location_id FROM cur
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src
+)
+SELECT src AS location_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size FROM reach GROUP BY src
+"""
+)

@@ -119,3 +119,6 @@ SELECT location_id, sensors_id, location, datetime, lat, lon, parameter, units,
 FROM air_quality_raw
 WHERE value < 0 AND NOT isnan(value)
 """
+
+# A common table expression named ``clean`` holding the clean readings, for composing SQL.
+CLEAN_CTE = "clean AS (" + CLEAN_READINGS_SQL + ")"

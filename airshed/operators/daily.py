@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import calendar_columns
+from airshed.operators.cleaning import CLEAN_CTE
 from airshed.schema import DAILY_COLUMNS, DAILY_GROUP
 
 
@@ -29,18 +30,11 @@ def daily_stats(clean: DataFrame) -> DataFrame:
     )
 
 
-DAILY_STATS_SQL = """
-WITH clean AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-             PARTITION BY location_id, sensors_id, datetime, parameter
-             ORDER BY ingestion_datetime DESC NULLS LAST, value DESC NULLS LAST,
-                      location ASC NULLS LAST, lat ASC NULLS LAST, lon ASC NULLS LAST,
-                      units ASC NULLS LAST, month ASC NULLS LAST, year ASC NULLS LAST) AS rn
-    FROM air_quality_raw
-    WHERE parameter IN ('co', 'no', 'no2', 'nox', 'o3', 'pm25') AND value >= 0
-  ) WHERE rn = 1
-), days AS (
+# Daily statistics as SQL over a table or view named air_quality_raw.
+DAILY_STATS_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """, days AS (
   SELECT *, CAST(timezone('UTC', datetime) AS DATE) AS d FROM clean
 )
 SELECT location_id, location, d AS measurement_date,
@@ -51,3 +45,4 @@ SELECT location_id, location, d AS measurement_date,
 FROM days
 GROUP BY ALL
 """
+)

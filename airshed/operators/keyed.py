@@ -121,3 +121,89 @@ def change_capture(table: DataFrame, batch: DataFrame) -> DataFrame:
 def row_hash(table: DataFrame) -> DataFrame:
     """Adds data_hash: hex MD5 of station id, '_' and the UTC timestamp text."""
     return table.select("id", "station_id", "timestamp", key_md5("station_id", "timestamp").alias("data_hash"))
+
+
+# Reference SQL for the station queries, over tables or views station_readings and station_updates.
+
+KEY_VIOLATIONS_SQL = """
+SELECT CASE WHEN station_id IS NULL OR timestamp IS NULL THEN 'not_null' ELSE 'unique' END AS rule,
+       station_id, timestamp, count(*) AS row_count
+FROM station_updates
+GROUP BY station_id, timestamp
+HAVING station_id IS NULL OR timestamp IS NULL OR count(*) > 1
+"""
+
+SURROGATE_IDS_SQL = """
+SELECT (SELECT coalesce(max(id), 0) FROM station_readings)
+         + row_number() OVER (ORDER BY batch_id NULLS FIRST, received_at NULLS FIRST, station_id NULLS FIRST,
+                                       timestamp NULLS FIRST, pm2_5 NULLS FIRST, pm10 NULLS FIRST) AS id,
+       batch_id, received_at, station_id, timestamp, pm2_5, pm10
+FROM station_updates
+"""
+
+_FIRST_ARRIVAL = """
+  SELECT *, row_number() OVER (PARTITION BY station_id, timestamp
+                               ORDER BY batch_id NULLS FIRST, received_at NULLS FIRST,
+                                        pm2_5 NULLS FIRST, pm10 NULLS FIRST) AS rn
+  FROM station_updates
+"""
+
+_LAST_ARRIVAL = """
+  SELECT station_id, timestamp, pm2_5, pm10 FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, timestamp
+                                 ORDER BY batch_id DESC NULLS LAST, received_at DESC NULLS LAST,
+                                          pm2_5 DESC NULLS LAST, pm10 DESC NULLS LAST) AS rn
+    FROM station_updates WHERE station_id IS NOT NULL AND timestamp IS NOT NULL)
+  WHERE rn = 1
+"""
+
+STATION_DROP_DUPLICATES_SQL = (
+    "SELECT batch_id, received_at, station_id, timestamp, pm2_5, pm10 FROM (" + _FIRST_ARRIVAL + ") WHERE rn = 1"
+)
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT batch_id, received_at, station_id, timestamp, pm2_5, pm10 FROM station_updates"
+
+INSERT_IF_ABSENT_SQL = (
+    """
+SELECT station_id, timestamp, pm2_5, pm10 FROM station_readings
+UNION ALL
+SELECT station_id, timestamp, pm2_5, pm10 FROM ("""
+    + _FIRST_ARRIVAL
+    + """) f
+WHERE rn = 1 AND station_id IS NOT NULL AND timestamp IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM station_readings t WHERE t.station_id = f.station_id AND t.timestamp = f.timestamp)
+"""
+)
+
+STATION_UPSERT_SQL = (
+    "WITH last AS ("
+    + _LAST_ARRIVAL
+    + """)
+SELECT coalesce(l.station_id, t.station_id) AS station_id, coalesce(l.timestamp, t.timestamp) AS timestamp,
+       CASE WHEN l.station_id IS NOT NULL THEN l.pm2_5 ELSE t.pm2_5 END AS pm2_5,
+       CASE WHEN l.station_id IS NOT NULL THEN l.pm10 ELSE t.pm10 END AS pm10
+FROM station_readings t FULL OUTER JOIN last l ON t.station_id = l.station_id AND t.timestamp = l.timestamp
+"""
+)
+
+STATION_CHANGE_CAPTURE_SQL = (
+    "WITH last AS ("
+    + _LAST_ARRIVAL
+    + """)
+SELECT l.station_id, l.timestamp,
+       CASE WHEN t.station_id IS NULL THEN 'insert'
+            WHEN t.pm2_5 IS DISTINCT FROM l.pm2_5 OR t.pm10 IS DISTINCT FROM l.pm10 THEN 'update'
+            ELSE 'unchanged' END AS action,
+       t.pm2_5 AS old_pm2_5, t.pm10 AS old_pm10, l.pm2_5 AS new_pm2_5, l.pm10 AS new_pm10
+FROM last l LEFT JOIN station_readings t ON t.station_id = l.station_id AND t.timestamp = l.timestamp
+"""
+)
+
+ROW_HASH_SQL = """
+SELECT id, station_id, timestamp,
+       md5(station_id || '_' || CASE WHEN epoch_us(timestamp) % 1000000 <> 0
+                                     THEN strftime(timezone('UTC', timestamp), '%Y-%m-%d %H:%M:%S.%f')
+                                     ELSE strftime(timezone('UTC', timestamp), '%Y-%m-%d %H:%M:%S') END)
+         AS data_hash
+FROM station_readings
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.ordering import desc_last
-from airshed.operators.cleaning import keep_first
+from airshed.operators.cleaning import CLEAN_CTE, keep_first
 from airshed.schema import POLLUTANTS
 
 LATEST_COLUMNS = ("location_id", "location", "lat", "lon", "parameter", "value", "datetime")
@@ -47,18 +47,10 @@ def map_points(pivot: DataFrame, parameters: Sequence[str] = POLLUTANTS) -> Data
     return pivot.select(*PIVOT_GROUP, *parameters)
 
 
-LATEST_PER_PARAMETER_SQL = """
-WITH clean AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-             PARTITION BY location_id, sensors_id, datetime, parameter
-             ORDER BY ingestion_datetime DESC NULLS LAST, value DESC NULLS LAST,
-                      location ASC NULLS LAST, lat ASC NULLS LAST, lon ASC NULLS LAST,
-                      units ASC NULLS LAST, month ASC NULLS LAST, year ASC NULLS LAST) AS rn
-    FROM air_quality_raw
-    WHERE parameter IN ('co', 'no', 'no2', 'nox', 'o3', 'pm25') AND value >= 0
-  ) WHERE rn = 1
-)
+LATEST_PER_PARAMETER_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """
 SELECT location_id, location, lat, lon, parameter, value, datetime
 FROM (
   SELECT *, row_number() OVER (
@@ -67,6 +59,7 @@ FROM (
   FROM clean
 ) WHERE rn2 = 1
 """
+)
 
 LATEST_PIVOT_SQL = (
     "WITH latest AS ("

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.ordering import asc_first
-from airshed.operators.cleaning import keep_after_first, keep_first, non_negative_filter, parameter_filter
+from airshed.operators.cleaning import (
+    CLEAN_CTE,
+    keep_after_first,
+    keep_first,
+    non_negative_filter,
+    parameter_filter,
+)
 from airshed.operators.ordinal import exact_quantiles
 from airshed.schema import CONTENT_KEY, POLLUTANTS, RAW_COLUMNS, READING_KEY
 
@@ -290,3 +296,138 @@ __all__ = [
     "quality_audit_report",
     "reading_lookup",
 ]
+
+
+# Reference SQL for the audits, over tables or views named as the project's tables.
+
+COUNTS_BY_PARAMETER_SQL = """
+SELECT parameter,
+       count(location_id) AS location_id, count(sensors_id) AS sensors_id,
+       count(location) AS location, count(datetime) AS datetime, count(lat) AS lat,
+       count(lon) AS lon, count(units) AS units,
+       count(CASE WHEN NOT isnan(value) THEN 1 END) AS value,
+       count(month) AS month, count(year) AS year,
+       count(ingestion_datetime) AS ingestion_datetime
+FROM air_quality_raw
+WHERE parameter IS NOT NULL
+GROUP BY parameter
+"""
+
+_CONTENT_RANK = """
+  SELECT *, row_number() OVER (
+           PARTITION BY location_id, datetime, parameter, units, value
+           ORDER BY ingestion_datetime ASC NULLS FIRST, sensors_id ASC NULLS FIRST,
+                    location ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST,
+                    month ASC NULLS FIRST, year ASC NULLS FIRST) AS rn
+  FROM air_quality_raw
+"""
+
+DUPLICATE_ROWS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (" + _CONTENT_RANK + ") WHERE rn > 1"
+)
+
+DROP_DUPLICATE_ROWS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (" + _CONTENT_RANK + ") WHERE rn = 1"
+)
+
+DISTINCT_READINGS_SQL = """
+SELECT DISTINCT location_id, sensors_id, location, datetime, lat, lon, parameter, units,
+       value, month, year
+FROM air_quality_raw
+"""
+
+PREVIEW_SQL = (
+    "WITH " + CLEAN_CTE + " SELECT * FROM clean ORDER BY location_id, sensors_id, datetime, parameter LIMIT 5"
+)
+
+READING_LOOKUP_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """
+SELECT * FROM clean
+WHERE location_id = 2009 AND datetime = TIMESTAMPTZ '2024-01-26 10:00:00+00'
+  AND parameter = 'pm25' AND units = 'µg/m³' AND value = 14.0
+"""
+)
+
+QUALITY_AUDIT_REPORT_SQL = """
+WITH raw AS (SELECT * FROM air_quality_raw),
+passing AS (
+  SELECT * FROM raw
+  WHERE parameter IN ('co', 'no', 'no2', 'nox', 'o3', 'pm25') AND value >= 0
+)
+SELECT 'null_value' AS "check", count(*) FILTER (WHERE value IS NULL) AS row_count FROM raw
+UNION ALL SELECT 'nan_value', count(*) FILTER (WHERE isnan(value)) FROM raw
+UNION ALL SELECT 'negative_value', count(*) FILTER (WHERE value < 0) FROM raw
+UNION ALL SELECT 'unlisted_parameter',
+  count(*) FILTER (WHERE parameter IS NULL OR parameter NOT IN ('co', 'no', 'no2', 'nox', 'o3', 'pm25'))
+  FROM raw
+UNION ALL SELECT 'exact_repeat', coalesce(sum(n - 1), 0) FROM (
+  SELECT count(*) AS n FROM raw
+  GROUP BY location_id, sensors_id, location, datetime, lat, lon, parameter, units, value, month, year,
+           ingestion_datetime)
+UNION ALL SELECT 'content_duplicate', coalesce(sum(n - 1), 0) FROM (
+  SELECT count(*) AS n FROM raw GROUP BY location_id, datetime, parameter, units, value)
+UNION ALL SELECT 'superseded', coalesce(sum(n - 1), 0) FROM (
+  SELECT count(*) AS n FROM passing GROUP BY location_id, sensors_id, datetime, parameter)
+"""
+
+CLEANING_LOSS_REPORT_SQL = """
+WITH raw AS (
+  SELECT *, coalesce(parameter IN ('co', 'no', 'no2', 'nox', 'o3', 'pm25'), false) AS listed,
+         coalesce(value >= 0, false) AS valid
+  FROM air_quality_raw
+), kept AS (
+  SELECT parameter, count(*) AS kept FROM (
+    SELECT DISTINCT location_id, sensors_id, datetime, parameter FROM raw WHERE listed AND valid)
+  GROUP BY parameter
+), totals AS (
+  SELECT parameter, count(*) AS raw_rows,
+         count(*) FILTER (WHERE NOT listed) AS not_listed,
+         count(*) FILTER (WHERE listed AND NOT valid) AS invalid_value,
+         count(*) FILTER (WHERE listed AND valid) AS passing
+  FROM raw GROUP BY parameter
+)
+SELECT t.parameter, raw_rows, not_listed, invalid_value,
+       passing - coalesce(k.kept, 0) AS superseded, coalesce(k.kept, 0) AS kept
+FROM totals t LEFT JOIN kept k ON t.parameter IS NOT DISTINCT FROM k.parameter
+"""
+
+PROFILE_NUMERIC_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """, vals AS (
+  UNPIVOT (SELECT CAST(location_id AS DOUBLE) AS location_id, CAST(sensors_id AS DOUBLE) AS sensors_id,
+                  lat, lon, value, CAST(year AS DOUBLE) AS year FROM clean)
+  ON location_id, sensors_id, lat, lon, value, year INTO NAME column_name VALUE v
+), ok AS (SELECT * FROM vals WHERE v IS NOT NULL AND NOT isnan(v)),
+names AS (SELECT unnest(['location_id', 'sensors_id', 'lat', 'lon', 'value', 'year']) AS column_name),
+stats AS (
+  SELECT column_name, count(*) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+         quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+         max(v) AS max
+  FROM ok GROUP BY column_name
+)
+SELECT n.column_name, coalesce(s.count, 0) AS count, mean, std, min, q25, q50, q75, max
+FROM names n LEFT JOIN stats s USING (column_name)
+"""
+)
+
+PROFILE_CATEGORICAL_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """, vals AS (
+  UNPIVOT (SELECT location, parameter, units, month FROM clean)
+  ON location, parameter, units, month INTO NAME column_name VALUE v
+), freq AS (
+  SELECT column_name, v, count(*) AS n FROM vals WHERE v IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, v COLLATE "C" ASC) AS rn FROM freq
+), names AS (SELECT unnest(['location', 'parameter', 'units', 'month']) AS column_name)
+SELECT names.column_name,
+       coalesce((SELECT sum(n) FROM freq f WHERE f.column_name = names.column_name), 0) AS count,
+       coalesce((SELECT count(*) FROM freq f WHERE f.column_name = names.column_name), 0) AS "unique",
+       r.v AS top, r.n AS freq
+FROM names LEFT JOIN ranked r ON r.column_name = names.column_name AND r.rn = 1
+"""
+)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.daily import DAILY_STATS_SQL
 from airshed.operators.ordinal import exact_quantiles
 
 # English day names by weekday_number (Sunday = 0).
@@ -130,3 +131,74 @@ def approx_weekday_box_stats(daily: DataFrame, accuracy: int = 10_000) -> DataFr
         "lower_whisker",
         "upper_whisker",
     )
+
+
+# Reference SQL for the chart tables (parameter 'nox'), over the project's tables.
+
+_DAILY = "WITH daily AS (" + DAILY_STATS_SQL + ")"
+
+PARAMETER_TIMESERIES_SQL = (
+    _DAILY
+    + """
+SELECT measurement_date, location_id, location, lat, lon, units, average_value
+FROM daily WHERE parameter = 'nox'
+ORDER BY measurement_date, location_id, location NULLS LAST, lat NULLS LAST, lon NULLS LAST, units NULLS LAST
+"""
+)
+
+PARAMETER_BY_WEEKDAY_SQL = (
+    _DAILY
+    + """
+SELECT weekday_number, weekday, measurement_date, location_id, location, lat, lon, units, average_value
+FROM daily WHERE parameter = 'nox'
+ORDER BY weekday_number, measurement_date, location_id, location NULLS LAST, lat NULLS LAST,
+         lon NULLS LAST, units NULLS LAST
+"""
+)
+
+_BOX_CTES = """v AS (
+  SELECT weekday_number, average_value AS x FROM daily
+  WHERE parameter = 'nox' AND average_value IS NOT NULL AND NOT isnan(average_value)
+), r AS (
+  SELECT weekday_number, x, row_number() OVER (PARTITION BY weekday_number ORDER BY x) AS i,
+         count(*) OVER (PARTITION BY weekday_number) AS n
+  FROM v
+), h AS (
+  SELECT DISTINCT r.weekday_number, r.n, p.prob,
+         least(greatest(r.n * p.prob + 0.5, 1), r.n) AS h
+  FROM r, (VALUES (0.25), (0.5), (0.75)) p(prob)
+), q AS (
+  SELECT h.weekday_number, h.n, h.prob, lo.x + (h.h - floor(h.h)) * (hi.x - lo.x) AS qv
+  FROM h
+  JOIN r lo ON lo.weekday_number = h.weekday_number AND lo.i = floor(h.h)
+  JOIN r hi ON hi.weekday_number = h.weekday_number AND hi.i = least(floor(h.h) + 1, h.n)
+), box AS (
+  SELECT weekday_number, n, max(qv) FILTER (WHERE prob = 0.25) AS q1,
+         max(qv) FILTER (WHERE prob = 0.5) AS median, max(qv) FILTER (WHERE prob = 0.75) AS q3
+  FROM q GROUP BY 1, 2
+), stats AS (
+  SELECT weekday_number,
+         ['Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday'][weekday_number + 1]
+           AS weekday,
+         n, q1, median, q3,
+         (SELECT min(x) FROM v WHERE v.weekday_number = box.weekday_number AND x >= q1 - 1.5 * (q3 - q1))
+           AS lower_whisker,
+         (SELECT max(x) FROM v WHERE v.weekday_number = box.weekday_number AND x <= q3 + 1.5 * (q3 - q1))
+           AS upper_whisker
+  FROM box
+)"""
+
+WEEKDAY_BOX_STATS_SQL = _DAILY + ", " + _BOX_CTES + " SELECT * FROM stats"
+
+WEEKDAY_BOX_OUTLIERS_SQL = (
+    _DAILY
+    + ", "
+    + _BOX_CTES
+    + """
+SELECT d.weekday_number, d.weekday, d.measurement_date, d.location_id, d.location, d.lat, d.lon, d.units,
+       d.average_value
+FROM daily d JOIN stats b ON d.weekday_number = b.weekday_number
+WHERE d.parameter = 'nox' AND NOT isnan(d.average_value)
+  AND (d.average_value < b.lower_whisker OR d.average_value > b.upper_whisker)
+"""
+)

@@ -126,7 +126,7 @@ def read_archive_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     Each file is read whole by one task (gzip cannot be split) and split into
     numbered lines, so files load in parallel and line 1 is always the header.
     """
-    files = spark.read.option("wholetext", True).text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value")
     )
     exploded = files.select("path", F.posexplode(F.split("value", "\n")).alias("_i", "line"))

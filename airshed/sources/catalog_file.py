@@ -34,6 +34,6 @@ def write_catalog_json(current: DataFrame, path: str) -> None:
 
 def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     """Reads a catalog JSON object back as (location_key, name) rows."""
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     parsed = text.select(F.from_json("value", "map<string,string>").alias("_m"))
     return parsed.select(F.explode("_m").alias("location_key", "name"))

@@ -57,7 +57,7 @@ def partition_manifest(
         F.explode(month_series(month_start("start_month"), month_start("end_month"))).alias("_m"),
     )
     listed = months.where(F.col("location_ids").isNotNull()).select(
-        "run_id", "source_base", "_m", F.explode(F.array_distinct("location_ids")).alias("location_id")
+        "run_id", "source_base", "_m", F.explode(F.array_compact(F.array_distinct("location_ids"))).alias("location_id")
     )
     every = (
         months.where(F.col("location_ids").isNull())
@@ -123,3 +123,81 @@ def requested_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Distinct '.csv.gz' paths lying in (or below) a requested partition folder."""
     folders = manifest.select(partition_folder(F.col("path")).alias("folder")).distinct()
     return file_folders(listing).join(folders, "folder", "left_semi").select("path").distinct()
+
+
+# Reference SQL over tables or views backfill_requests, location_catalog, archive_listing, air_quality_raw.
+
+_REQUESTS_CTE = """req AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_id) AS rn FROM backfill_requests)
+  WHERE rn = 1
+), flags AS (
+  SELECT *,
+         coalesce(regexp_full_match(start_month, '[0-9]{4}-(0?[1-9]|1[0-2])'), false) AS sv,
+         coalesce(regexp_full_match(end_month, '[0-9]{4}-(0?[1-9]|1[0-2])'), false) AS ev
+  FROM req
+), v AS (
+  SELECT *,
+         CASE WHEN sv THEN make_date(CAST(split_part(start_month, '-', 1) AS INT),
+                                     CAST(split_part(start_month, '-', 2) AS INT), 1) END AS sd,
+         CASE WHEN ev THEN make_date(CAST(split_part(end_month, '-', 1) AS INT),
+                                     CAST(split_part(end_month, '-', 2) AS INT), 1) END AS ed
+  FROM flags
+)"""
+
+REQUEST_VALIDATION_SQL = (
+    "WITH "
+    + _REQUESTS_CTE
+    + """
+SELECT run_id, start_month, end_month,
+       CASE WHEN NOT sv THEN 'invalid_start' WHEN NOT ev THEN 'invalid_end' ELSE 'reversed' END AS problem
+FROM v WHERE NOT sv OR NOT ev OR sd > ed
+"""
+)
+
+_MANIFEST_CTE = (
+    _REQUESTS_CTE
+    + """, months AS (
+  SELECT run_id, source_base, location_ids,
+         CAST(unnest(generate_series(CAST(sd AS TIMESTAMP), CAST(ed AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM v WHERE sv AND ev AND sd <= ed
+), locs AS (
+  SELECT run_id, source_base, m, location_id FROM (
+    SELECT run_id, source_base, m, unnest(list_distinct(location_ids)) AS location_id
+    FROM months WHERE location_ids IS NOT NULL)
+  UNION ALL
+  SELECT run_id, source_base, m, c.location_id
+  FROM months, (SELECT DISTINCT location_id FROM location_catalog) c WHERE location_ids IS NULL
+), manifest AS (
+  SELECT run_id, location_id, CAST(year(m) AS BIGINT) AS year, strftime(m, '%m') AS month,
+         source_base || '/locationid=' || location_id || '/year=' || year(m) || '/month=' || strftime(m, '%m')
+           || '/*' AS path
+  FROM locs
+)"""
+)
+
+PARTITION_MANIFEST_SQL = "WITH " + _MANIFEST_CTE + " SELECT * FROM manifest"
+
+MISSING_PARTITIONS_SQL = (
+    "WITH "
+    + _MANIFEST_CTE
+    + """
+SELECT * FROM manifest m
+WHERE NOT EXISTS (
+  SELECT 1 FROM archive_listing l
+  WHERE starts_with(l.path, rtrim(m.path, '*')) AND ends_with(l.path, '.csv.gz'))
+"""
+)
+
+BACKFILL_PENDING_PARTITIONS_SQL = (
+    "WITH "
+    + _MANIFEST_CTE
+    + """
+SELECT * FROM manifest m
+WHERE EXISTS (
+  SELECT 1 FROM archive_listing l
+  WHERE starts_with(l.path, rtrim(m.path, '*')) AND ends_with(l.path, '.csv.gz'))
+AND NOT EXISTS (
+  SELECT 1 FROM air_quality_raw r
+  WHERE r.location_id = m.location_id AND r.year = m.year AND r.month = m.month)
+"""
+)
