@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.sources.archive import STATUS_SCHEMA, file_readings, judge_files
-from airshed.sources.manifest import missing_partitions, partition_manifest, requested_files
+from airshed.sources.manifest import MANIFEST_SCHEMA, missing_partitions, partition_manifest, requested_files
 from airshed.sources.readings_table import append_readings, create_readings_table, rows_of_load
 
 
@@ -82,5 +82,5 @@ def backfill(
     files = requested_files(manifest, listing)
     wanted_lines = lines.join(files, "path", "left_semi")
     result = ingest_files(spark, wanted_lines, table_path, f"{report_path}/quarantine", stamp)
-    result.missing = spark.read.parquet(f"{report_path}/missing")
+    result.missing = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{report_path}/missing")
     return result

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airshed.operators.cleaning import clean_readings, latest_load, non_negative_filter, parameter_filter
 from airshed.operators.daily import daily_stats
@@ -23,6 +24,8 @@ from airshed.sources.readings_table import path_exists, remove_own_folder
 from airshed.sources.tables import conform
 
 MONTH_PARTITION = "reading_month"
+CLEAN_TABLE_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField(MONTH_PARTITION, T.StringType())])
+DAILY_TABLE_SCHEMA = T.StructType([*DAILY_SCHEMA.fields, T.StructField(MONTH_PARTITION, T.StringType())])
 
 
 def reading_month(ts: str | Column) -> Column:
@@ -41,7 +44,7 @@ def _write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> Non
 def _swap_in(spark: SparkSession, changed: DataFrame, path: str, staging: str) -> None:
     """Stages ``changed`` and then replaces exactly its partitions in the table at ``path``."""
     changed.hint("rebalance", MONTH_PARTITION).write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(changed.schema).parquet(staging)
     _write_partitioned(staged, path)
     remove_own_folder(spark, staging)
 
@@ -53,7 +56,7 @@ def store_clean_table(raw: DataFrame, path: str, parameters: Sequence[str] = POL
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.parquet(path), RAW_SCHEMA)
+    return conform(spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path), RAW_SCHEMA)
 
 
 def merge_clean_table(
@@ -76,7 +79,7 @@ def merge_clean_table(
         _write_partitioned(candidates, path)
         return
     months = candidates.select(MONTH_PARTITION).distinct()
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
     affected = stored.join(months, MONTH_PARTITION, "left_semi")
     merged = latest_load(affected.select(*RAW_COLUMNS, MONTH_PARTITION).unionByName(candidates))
     _swap_in(spark, merged, path, staging)
@@ -110,7 +113,7 @@ def store_daily_table(clean: DataFrame, path: str) -> None:
 
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.parquet(path), DAILY_SCHEMA)
+    return conform(spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path), DAILY_SCHEMA)
 
 
 def refresh_daily_table(
@@ -133,7 +136,7 @@ def refresh_daily_table(
         _write_partitioned(fresh, path)
         return
     months = triples.select(reading_month("measurement_date").alias(MONTH_PARTITION)).distinct()
-    stored = spark.read.parquet(path).join(months, MONTH_PARTITION, "left_semi")
+    stored = spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path).join(months, MONTH_PARTITION, "left_semi")
     kept = stored.join(triples, keys, "left_anti").select(*DAILY_COLUMNS, MONTH_PARTITION)
     _swap_in(spark, kept.unionByName(fresh.select(*DAILY_COLUMNS, MONTH_PARTITION)), path, staging)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airshed.functions.months import is_valid_month, month_series, month_start, partition_glob, two_digit_month
 
 MANIFEST_COLUMNS = ("run_id", "location_id", "year", "month", "path")
+MANIFEST_SCHEMA = "run_id bigint, location_id bigint, year bigint, month string, path string"
 
 
 def distinct_requests(requests: DataFrame, run_ids: Sequence[int] | None = None) -> DataFrame:

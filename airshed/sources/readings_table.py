@@ -60,3 +60,14 @@ def rows_of_load(spark: SparkSession, path: str, ingested_at) -> DataFrame:
     """The rows of one load, identified by its load stamp."""
     stamp = F.lit(ingested_at).cast("timestamp")
     return read_readings_table(spark, path).where(F.col("ingestion_datetime") == stamp).select(*RAW_COLUMNS)
+
+
+def append_to_table(rows: DataFrame, table: str) -> None:
+    """Appends rows to a catalog readings table (see ``register_readings_table``).
+
+    Writing through the catalog registers new partitions and invalidates
+    cached file listings, so views over the table see the rows at once.
+    """
+    spark = rows.sparkSession
+    columns = spark.table(table).columns
+    conform(rows, RAW_SCHEMA).select(*columns).write.insertInto(table)

@@ -24,6 +24,11 @@ from airshed.operators.latest import LATEST_COLUMNS
 from airshed.plans.maintenance import merge_clean_table, read_clean_table, read_daily_table, refresh_daily_table
 from airshed.schema import POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA
 from airshed.sources.tables import conform
+
+LATEST_SCHEMA = (
+    "location_id bigint, location string, lat double, lon double, parameter string, value double, "
+    "datetime timestamp"
+)
 from airshed.streaming.sources import file_stream, run_until_drained
 
 
@@ -46,7 +51,7 @@ def capture_readings(
     distinct = keyed.dropDuplicates([c for c in RAW_COLUMNS if c != "value"] + ["_vkey"]).drop("_vkey")
     writer = distinct.writeStream.format("parquet").partitionBy("year", "month")
     run_until_drained(writer, checkpoint, target)
-    return conform(spark.read.parquet(target), RAW_SCHEMA)
+    return conform(spark.read.schema(RAW_SCHEMA).parquet(target), RAW_SCHEMA)
 
 
 def maintain_daily_stats(
@@ -112,4 +117,4 @@ def maintain_latest_values(
 
     writer = latest.writeStream.outputMode("complete").foreachBatch(publish)
     run_until_drained(writer, checkpoint)
-    return spark.read.parquet(target).select(*LATEST_COLUMNS)
+    return spark.read.schema(LATEST_SCHEMA).parquet(target).select(*LATEST_COLUMNS)
