@@ -33,8 +33,14 @@ def without_cr(line: str | Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Raw fields of a well-formed line, quotes kept; NULL for a malformed line."""
-    return F.when(line.rlike(LINE_PATTERN), F.regexp_extract_all(line, F.lit(FIELDS_PATTERN), 1))
+    """Raw fields of a well-formed line, quotes kept; NULL for a malformed line.
+
+    A line without quotes is always well formed and is split on commas
+    directly; only quoted lines go through the full field pattern.
+    """
+    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
+        line.rlike(LINE_PATTERN), F.regexp_extract_all(line, F.lit(FIELDS_PATTERN), 1)
+    )
 
 
 def unquote(field: Column) -> Column:

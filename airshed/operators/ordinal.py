@@ -68,6 +68,43 @@ def with_ordinal(
     return numbered.drop("_part", "_pos", "_s_part", "_before", "_first", *[f"_s_{c}" for c in group])
 
 
+def with_running_total(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: str,
+    group: Sequence[str] = (),
+    name: str = "running_total",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the rows of the group up to and including this row.
+
+    Like :func:`with_ordinal`, rows are range partitioned on (group, order)
+    and checkpointed; the sum within a partition comes from a window over
+    (partition, group), and earlier partitions add their group totals.
+    """
+    shared_folder(df.sparkSession)
+    group_order = [F.col(c).asc_nulls_first() for c in group]
+    ranged = (
+        df.repartitionByRange(_partitions(df, partitions), *group_order, *order)
+        .sortWithinPartitions(*group_order, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_part", *group).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("_run", F.sum(weight).over(within))
+    stats = ranged.groupBy("_part", *group).agg(F.sum(weight).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
+        F.col("_part").alias("_s_part"), *[F.col(c).alias(f"_s_{c}") for c in group], "_before"
+    )
+    cond = ranged["_part"] == stats["_s_part"]
+    for c in group:
+        cond = cond & ranged[c].eqNullSafe(stats[f"_s_{c}"])
+    totals = ranged.join(stats, cond).withColumn(name, (F.col("_before") + F.col("_run")).cast("long"))
+    return totals.drop("_part", "_pos", "_run", "_s_part", "_before", *[f"_s_{c}" for c in group])
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -80,7 +117,10 @@ def exact_quantiles(
 
     ``linear`` interpolates at 0-based position (n - 1) * p (the usual sample
     quantile); ``hazen`` at 1-based rank n * p + 0.5 clamped to [1, n].
-    Returns the group columns, ``n`` and one column per probability.
+    Values are first counted per (group, value), partially combined before
+    the shuffle, so only distinct values are ranked; each one covers the
+    ranks from its running total minus its count, plus one, to its running
+    total. Returns the group columns, ``n`` and one column per probability.
     """
     if method not in ("linear", "hazen"):
         raise ValueError(f"unknown quantile method {method!r}")
@@ -92,8 +132,10 @@ def exact_quantiles(
     usable = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(
         *group, F.col(value).cast("double").alias("_v")
     )
-    ranked = with_ordinal(usable, [F.col("_v").asc()], group, name="_r")
-    counts = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    distinct = usable.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    ranked = with_running_total(distinct, [F.col("_v").asc()], "_w", group, name="_end")
+    ranked = ranked.withColumn("_start", F.col("_end") - F.col("_w") + 1)
+    counts = ranked.groupBy(*group).agg(F.max("_end").alias("n"))
     pos_cols = []
     for i, p in enumerate(probs):
         if method == "linear":
@@ -108,10 +150,13 @@ def exact_quantiles(
         ]
     positions = counts.select(*group, "n", *pos_cols)
     wanted = positions.select(
-        *group,
+        *[F.col(c).alias(f"_w_{c}") for c in group],
         F.explode(F.array(*[F.col(f"_{k}{i}") for i in range(len(probs)) for k in ("lo", "hi")])).alias("_r"),
     ).distinct()
-    picked = ranked.join(wanted, null_safe_on(ranked, wanted, [*group, "_r"]), "left_semi")
+    cond = (ranked["_start"] <= wanted["_r"]) & (wanted["_r"] <= ranked["_end"])
+    for c in group:
+        cond = cond & ranked[c].eqNullSafe(wanted[f"_w_{c}"])
+    picked = ranked.join(wanted, cond).select(*group, "_r", "_v")
     at_rank = picked.groupBy(*group).agg(
         F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_at")
     )

@@ -88,11 +88,15 @@ def weekday_box_stats(daily: DataFrame, parameter: str = "nox", method: str = "h
     )
 
 
-def weekday_box_outliers(daily: DataFrame, parameter: str = "nox", method: str = "hazen") -> DataFrame:
-    """The daily averages beyond their weekday's whiskers, drawn as single points."""
-    stats = weekday_box_stats(daily, parameter, method).select(
-        "weekday_number", "lower_whisker", "upper_whisker"
-    )
+def weekday_box_outliers(
+    daily: DataFrame, parameter: str = "nox", method: str = "hazen", stats: DataFrame | None = None
+) -> DataFrame:
+    """The daily averages beyond their weekday's whiskers, drawn as single points.
+
+    Pass ``stats`` from :func:`weekday_box_stats` when they are already computed.
+    """
+    stats = weekday_box_stats(daily, parameter, method) if stats is None else stats
+    stats = stats.select("weekday_number", "lower_whisker", "upper_whisker")
     rows = _usable(daily.where(F.col("parameter") == F.lit(parameter)))
     return (
         rows.join(F.broadcast(stats), "weekday_number")

@@ -12,10 +12,11 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.sources.archive import STATUS_SCHEMA, file_readings, judge_files
+from airshed.sources.archive import STATUS_SCHEMA, file_readings, judge_files, parse_lines
 from airshed.sources.manifest import MANIFEST_SCHEMA, missing_partitions, partition_manifest, requested_files
 from airshed.sources.readings_table import append_readings, create_readings_table, rows_of_load
 
@@ -48,9 +49,13 @@ def ingest_files(
     """
     stamp = ingested_at or now_stamp()
     create_readings_table(spark, table_path)
-    judged = judge_files(lines)
+    # One parse serves both the verdicts and the rows; both are released at the end.
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judge_files(lines, parsed).persist(StorageLevel.MEMORY_AND_DISK)
     judged.where(F.col("status") != "ok").write.mode("append").parquet(quarantine_path)
-    append_readings(file_readings(lines, stamp), table_path)
+    append_readings(file_readings(lines, stamp, parsed, judged), table_path)
+    judged.unpersist()
+    parsed.unpersist()
     return LoadResult(
         appended=rows_of_load(spark, table_path, stamp),
         quarantined=spark.read.schema(STATUS_SCHEMA).parquet(quarantine_path),

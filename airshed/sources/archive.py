@@ -22,6 +22,7 @@ from airshed.functions.csvtext import (
     without_cr,
 )
 from airshed.schema import ARCHIVE_FIELDS, LINES_SCHEMA, RAW_COLUMNS
+from airshed.sources.tables import spread
 
 STATUS_COLUMNS = ("path", "status", "bad_lines")
 STATUS_SCHEMA = "path string, status string, bad_lines bigint"
@@ -41,13 +42,19 @@ def _headers(lines: DataFrame) -> DataFrame:
     return first.withColumn("_header_ok", _header_ok(F.col("_names")))
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (after line 1, not empty) with their fields and per-field checks."""
-    text = lines.where(F.col("line_number") > 1).select("path", "line_number", without_cr("line").alias("_t"))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (after line 1, not empty) bound to their file's header, with a validity flag.
+
+    Returns path, line_number, the nine fields as text (by header name),
+    ``_header_ok`` and ``_ok``. Parsing is the costly step of a load, so
+    callers that both judge and load reuse one parse.
+    """
+    text = spread(lines).where(F.col("line_number") > 1).select(
+        "path", "line_number", without_cr("line").alias("_t")
+    )
     text = text.where(F.col("_t") != "")
     with_header = text.join(_headers(lines), "path", "left")
-    fields = unquote_all(split_fields(F.col("_t")))
-    with_fields = with_header.withColumn("_f", fields)
+    with_fields = with_header.withColumn("_f", unquote_all(split_fields(F.col("_t"))))
 
     def field(name: str) -> Column:
         return F.try_element_at(F.col("_f"), F.array_position(F.col("_names"), name).cast("int"))
@@ -71,11 +78,12 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
-def judge_files(lines: DataFrame) -> DataFrame:
+def judge_files(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per file: 'ok', 'bad_header' or 'bad_line', with the number of failing data lines."""
+    parsed = parse_lines(lines) if parsed is None else parsed
     files = lines.select("path").distinct()
     headers = _headers(lines).select("path", "_header_ok")
-    bad = _data_lines(lines).groupBy("path").agg(F.count(F.when(~F.col("_ok"), 1)).alias("_bad"))
+    bad = parsed.groupBy("path").agg(F.count(F.when(~F.col("_ok"), 1)).alias("_bad"))
     judged = files.join(headers, "path", "left").join(bad, "path", "left")
     header_ok = F.coalesce(F.col("_header_ok"), F.lit(False))
     bad_n = F.coalesce(F.col("_bad"), F.lit(0))
@@ -91,14 +99,22 @@ def judge_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_readings(lines: DataFrame, ingested_at: _dt.datetime | Column) -> DataFrame:
+def file_readings(
+    lines: DataFrame,
+    ingested_at: _dt.datetime | Column,
+    parsed: DataFrame | None = None,
+    judged: DataFrame | None = None,
+) -> DataFrame:
     """Readings of every file judged 'ok', one row per data line, stamped ``ingested_at``.
 
     Text fields are unquoted and otherwise kept as written; the time's
-    offset is applied; year and month come from the path's folders.
+    offset is applied; year and month come from the path's folders. Pass
+    the ``parsed`` lines and ``judged`` files when they are already at hand.
     """
-    ok_files = judge_files(lines).where(F.col("status") == "ok").select("path")
-    rows = _data_lines(lines).join(ok_files, "path", "left_semi")
+    parsed = parse_lines(lines) if parsed is None else parsed
+    judged = judge_files(lines, parsed) if judged is None else judged
+    ok_files = judged.where(F.col("status") == "ok").select("path")
+    rows = parsed.join(ok_files, "path", "left_semi")
     stamp = ingested_at if isinstance(ingested_at, Column) else F.lit(ingested_at).cast("timestamp")
     month = F.regexp_extract("path", r"/month=([^/]+)/", 1)
     year = F.regexp_extract("path", r"/year=([^/]+)/", 1)
