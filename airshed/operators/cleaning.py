@@ -56,14 +56,6 @@ def keep_first(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) == 1).drop(rank)
 
 
-def keep_after_first(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank: str = "_rn"
-) -> DataFrame:
-    """Every row of a key except the first in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) > 1).drop(rank)
-
-
 def latest_load(df: DataFrame) -> DataFrame:
     """Per reading key, the row of the newest load (ties broken by :func:`load_order`)."""
     return keep_first(df, READING_KEY, load_order())

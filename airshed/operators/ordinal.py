@@ -41,11 +41,16 @@ def with_ordinal(
     """
     shared_folder(df.sparkSession)
     group_order = [F.col(c).asc_nulls_first() for c in group]
+    # Rows equal in group and order are interchangeable; a last sort key unique
+    # per row lets the range partitioner split even a mass of identical rows.
+    salted = df.withColumn("_tie", F.monotonically_increasing_id())
+    full_order = [*group_order, *order, F.col("_tie").asc()]
     ranged = (
-        df.repartitionByRange(_partitions(df, partitions), *group_order, *order)
-        .sortWithinPartitions(*group_order, *order)
+        salted.repartitionByRange(_partitions(df, partitions), *full_order)
+        .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .drop("_tie")
         .checkpoint(eager=True)
     )
     stats = ranged.groupBy("_part", *group).agg(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from airshed.functions.ordering import asc_first
 from airshed.operators.cleaning import (
     CLEAN_CTE,
-    keep_after_first,
     keep_first,
     non_negative_filter,
     parameter_filter,
@@ -170,9 +169,42 @@ def content_order() -> list[Column]:
     return asc_first("ingestion_datetime", "sensors_id", "location", "lat", "lon", "month", "year")
 
 
+def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
+    """Each row repeated ``times`` times, generated in chunks of at most ``chunk`` rows.
+
+    The chunks of one heavily repeated row are shuffled apart first, so no
+    single task has to emit all of its copies.
+    """
+    cols = [c for c in rows.columns if c != times]
+    chunks = rows.where(F.col(times) > 0).select(
+        *cols,
+        F.col(times).alias("_times"),
+        F.explode(F.sequence(F.lit(0), F.ceil(F.col(times) / F.lit(chunk)).cast("long") - 1)).alias("_chunk"),
+    )
+    spread = chunks.repartition(F.xxhash64(*cols, "_chunk"))
+    size = F.least(F.lit(chunk), F.col("_times") - F.col("_chunk") * F.lit(chunk)).cast("int")
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size)).alias("_one")).select(*cols)
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Every row repeating the content of an earlier row (same location, time, pollutant, unit, value)."""
-    return keep_after_first(raw, CONTENT_KEY, content_order()).select(*RAW_COLUMNS)
+    """Every row repeating the content of an earlier row (same location, time, pollutant, unit, value).
+
+    Copies are counted per distinct row with partial aggregation, each key's
+    first row gives back one copy, and the remaining copies are regenerated
+    in bounded chunks; a key held by a third of the table is never gathered
+    in one task.
+    """
+    firsts = keep_first(raw, CONTENT_KEY, content_order()).select(*RAW_COLUMNS).withColumn("_first", F.lit(1))
+    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    cond = None
+    for c in RAW_COLUMNS:
+        part = copies[c].eqNullSafe(firsts[c])
+        cond = part if cond is None else cond & part
+    marked = copies.join(firsts, cond, "left").select(
+        *[copies[c] for c in RAW_COLUMNS],
+        (F.col("_copies") - F.coalesce(F.col("_first"), F.lit(0))).alias("_extra"),
+    )
+    return repeat_rows(marked, "_extra")
 
 
 def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
