@@ -139,7 +139,8 @@ def exact_quantiles(
     )
     distinct = usable.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_w"))
     ranked = with_running_total(distinct, [F.col("_v").asc()], "_w", group, name="_end")
-    ranked = ranked.withColumn("_start", F.col("_end") - F.col("_w") + 1)
+    # Ranked distinct values feed both the counts and the lookups: store them once.
+    ranked = ranked.withColumn("_start", F.col("_end") - F.col("_w") + 1).checkpoint(eager=True)
     counts = ranked.groupBy(*group).agg(F.max("_end").alias("n"))
     pos_cols = []
     for i, p in enumerate(probs):

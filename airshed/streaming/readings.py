@@ -29,7 +29,7 @@ LATEST_SCHEMA = (
     "location_id bigint, location string, lat double, lon double, parameter string, value double, "
     "datetime timestamp"
 )
-from airshed.streaming.sources import file_stream, run_until_drained
+from airshed.streaming.sources import file_stream, prefer_rocksdb_state, run_until_drained
 
 
 def _value_key(c: str = "value") -> Column:
@@ -46,6 +46,7 @@ def capture_readings(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Appends every not-yet-seen row of the stream to ``target`` (partitioned by year and month)."""
+    prefer_rocksdb_state(spark)
     stream = file_stream(spark, source, RAW_SCHEMA, glob, max_files_per_trigger)
     keyed = stream.withColumn("_vkey", _value_key())
     distinct = keyed.dropDuplicates([c for c in RAW_COLUMNS if c != "value"] + ["_vkey"]).drop("_vkey")
@@ -107,6 +108,7 @@ def maintain_latest_values(
     parameters: Sequence[str] = POLLUTANTS,
 ) -> DataFrame:
     """Keeps ``target`` equal to the newest clean reading per (location, pollutant)."""
+    prefer_rocksdb_state(spark)
     stream = file_stream(spark, source, RAW_SCHEMA, glob, max_files_per_trigger)
     valid = non_negative_filter(parameter_filter(stream, parameters))
     payload = F.struct(*[F.col(c) for c in LATEST_COLUMNS])

@@ -11,6 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (on local disk, backed up to the checkpoint).
+
+    Deduplication and aggregation state grows with the distinct keys seen, so
+    it should not live on the JVM heap. A provider chosen explicitly is kept,
+    and a restarted query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
 
 def file_stream(
     spark: SparkSession,
