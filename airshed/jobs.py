@@ -200,6 +200,16 @@ def location_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
     return audits.location_attribute_drift(_clean(spark, folder))
 
 
+def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Diurnal cycle: mean clean value per location, pollutant, unit and UTC hour."""
+    return audits.hourly_profile(_clean(spark, folder))
+
+
+def sensor_catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors reporting readings against the sensors each site's latest listing shows."""
+    return audits.sensor_catalog_coverage(_raw(spark, folder), catalog.current_sensors(_catalog(spark, folder)))
+
+
 # Charts.
 
 def parameter_timeseries(spark: SparkSession, folder: str) -> DataFrame:

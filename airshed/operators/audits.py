@@ -302,3 +302,73 @@ SELECT location_id, sensors_id, datetime, parameter, value,
 FROM clean
 """
 )
+
+
+def hourly_profile(clean: DataFrame) -> DataFrame:
+    """Mean clean value per location, pollutant, unit and UTC hour of day: the diurnal cycle.
+
+    Days are pooled; units are kept apart because they are never converted.
+    """
+    return (
+        clean.withColumn("hour_of_day", F.hour("datetime").cast("int"))
+        .groupBy("location_id", "parameter", "units", "hour_of_day")
+        .agg(F.count(F.lit(1)).cast("long").alias("readings"), F.avg("value").alias("average_value"))
+    )
+
+
+def sensor_catalog_coverage(raw: DataFrame, current_catalog_sensors: DataFrame) -> DataFrame:
+    """Sensors seen in the readings against the sensors the current catalog lists per site.
+
+    ``current_catalog_sensors`` holds (location_id, sensor_id, parameter,
+    units) from each site's latest listing. One row per (location_id,
+    sensors_id) found on either side: status 'listed_and_reporting',
+    'reporting_unlisted' or 'listed_silent', the number of loaded rows, and
+    the listed parameter and units.
+    """
+    seen = raw.groupBy("location_id", "sensors_id").agg(F.count(F.lit(1)).alias("_n"))
+    listed = current_catalog_sensors.groupBy("location_id", F.col("sensor_id").alias("sensors_id")).agg(
+        F.min("parameter").alias("listed_parameter"), F.min("units").alias("listed_units"),
+        F.lit(True).alias("_listed"),
+    )
+    both = seen.join(listed, ["location_id", "sensors_id"], "full_outer")
+    status = (
+        F.when(F.col("_n").isNull(), F.lit("listed_silent"))
+        .when(F.col("_listed").isNull(), F.lit("reporting_unlisted"))
+        .otherwise(F.lit("listed_and_reporting"))
+    )
+    return both.select(
+        "location_id",
+        "sensors_id",
+        status.alias("status"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("row_count"),
+        "listed_parameter",
+        "listed_units",
+    )
+
+
+HOURLY_PROFILE_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """
+SELECT location_id, parameter, units, CAST(hour(timezone('UTC', datetime)) AS INTEGER) AS hour_of_day,
+       count(*) AS readings, avg(value) AS average_value
+FROM clean GROUP BY ALL
+"""
+)
+
+SENSOR_CATALOG_COVERAGE_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY fetched_at DESC) AS rn FROM location_catalog)
+  WHERE rn = 1
+), listed AS (
+  SELECT location_id, s.sensor_id AS sensors_id, min(s.parameter) AS listed_parameter, min(s.units) AS listed_units
+  FROM (SELECT location_id, unnest(sensors) AS s FROM cur) GROUP BY ALL
+), seen AS (SELECT location_id, sensors_id, count(*) AS n FROM air_quality_raw GROUP BY ALL)
+SELECT coalesce(seen.location_id, listed.location_id) AS location_id,
+       coalesce(seen.sensors_id, listed.sensors_id) AS sensors_id,
+       CASE WHEN seen.n IS NULL THEN 'listed_silent' WHEN listed.sensors_id IS NULL THEN 'reporting_unlisted'
+            ELSE 'listed_and_reporting' END AS status,
+       coalesce(seen.n, 0) AS row_count, listed_parameter, listed_units
+FROM seen FULL OUTER JOIN listed ON seen.location_id = listed.location_id AND seen.sensors_id = listed.sensors_id
+"""

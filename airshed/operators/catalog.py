@@ -146,3 +146,11 @@ COLOCATED_LOCATION_GROUPS_SQL = (
 SELECT src AS location_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size FROM reach GROUP BY src
 """
 )
+
+
+def current_sensors(snapshots: DataFrame) -> DataFrame:
+    """(location_id, sensor_id, parameter, units) listed by each site's latest fetch."""
+    latest = keep_first(snapshots, ["location_id"], desc_last("fetched_at"))
+    return latest.select("location_id", F.explode("sensors").alias("_s")).select(
+        "location_id", "_s.sensor_id", "_s.parameter", "_s.units"
+    )

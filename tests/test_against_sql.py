@@ -53,6 +53,8 @@ CASES = [
     ("partition_manifest", manifest.PARTITION_MANIFEST_SQL),
     ("missing_partitions", manifest.MISSING_PARTITIONS_SQL),
     ("backfill_pending_partitions", manifest.BACKFILL_PENDING_PARTITIONS_SQL),
+    ("hourly_profile", audits.HOURLY_PROFILE_SQL),
+    ("sensor_catalog_coverage", audits.SENSOR_CATALOG_COVERAGE_SQL),
 ]
 
 ORDERED = [
