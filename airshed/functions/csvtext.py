@@ -12,17 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-# A whole line of well-formed fields.
-LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# A whole line of well-formed fields. Patterns end in \z: Java's $ would also
+# accept a trailing line terminator.
+LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
 # Each field, captured with the comma before it (or the line start).
 FIELDS_PATTERN = rf"(?:^|,)({_FIELD})"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # ISO-8601 local date-time with a UTC offset, e.g. 2024-04-01T00:00:00+01:00.
 DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 

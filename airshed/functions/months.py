@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid request month: four digits, a hyphen, month 1-12 in one or two digits.
-MONTH_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])\z"
 
 
 def is_valid_month(s: str | Column) -> Column:

@@ -53,7 +53,7 @@ def reload_corrections(raw: DataFrame) -> DataFrame:
 
 def month_path_mismatch(raw: DataFrame) -> DataFrame:
     """Rows whose folder year and month differ from the UTC year and month of the reading."""
-    folder_month = F.when(F.col("month").rlike("^[0-9]+$"), F.col("month").try_cast("long"))
+    folder_month = F.when(F.col("month").rlike(r"^[0-9]+\z"), F.col("month").try_cast("long"))
     tagged = raw.select(
         "year",
         "month",

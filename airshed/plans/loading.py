@@ -75,16 +75,17 @@ def backfill(
 ) -> LoadResult:
     """Loads the requested locations and months from the archive with one stamp for the run.
 
-    Partitions without data files are written to ``report_path/missing``
-    instead of failing the run; any other read error fails it. Files in
-    requested folders load once even when several requests name them, and
-    only files that pass validation load.
+    Partitions without listed data files are written to
+    ``report_path/missing`` and skipped instead of failing the run; any other
+    read error fails it. Every delivered file in a requested partition with
+    data loads once, even when several requests name it, if it passes
+    validation.
     """
     stamp = ingested_at or now_stamp()
     manifest = partition_manifest(requests, catalog, run_ids)
     missing = missing_partitions(manifest, listing)
     missing.write.mode("overwrite").parquet(f"{report_path}/missing")
-    files = requested_files(manifest, listing)
+    files = requested_files(manifest, listing, lines)
     wanted_lines = lines.join(files, "path", "left_semi")
     result = ingest_files(spark, wanted_lines, table_path, f"{report_path}/quarantine", stamp)
     result.missing = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{report_path}/missing")

@@ -82,19 +82,24 @@ def partition_folder(path: Column) -> Column:
     return F.regexp_replace(path, r"\*$", "")
 
 
-def file_folders(listing: DataFrame) -> DataFrame:
-    """(path, folder) for every '.csv.gz' file and each ancestor folder ending in a month folder.
+def month_folders(paths: DataFrame) -> DataFrame:
+    """(path, folder) for each path and each ancestor folder ending in a month folder.
 
     Matching a partition on any ancestor counts files at any depth below the
     partition folder, and turns the prefix test into a plain equality join.
     """
-    files = listing.where(F.col("path").endswith(".csv.gz")).select("path", F.split("path", "/").alias("_parts"))
+    parts = paths.select("path", F.split("path", "/").alias("_parts"))
     ancestors = F.transform(
         F.sequence(F.lit(1), F.size("_parts") - 1),
         lambda i: F.concat(F.array_join(F.slice("_parts", 1, i), "/"), F.lit("/")),
     )
-    month_folders = F.filter(ancestors, lambda p: p.rlike("/month=[^/]*/$"))
-    return files.select("path", F.explode(month_folders).alias("folder"))
+    in_month = F.filter(ancestors, lambda p: p.rlike(r"/month=[^/]*/\z"))
+    return parts.select("path", F.explode(in_month).alias("folder"))
+
+
+def file_folders(listing: DataFrame) -> DataFrame:
+    """(path, folder) for every listed '.csv.gz' file and its month-folder ancestors."""
+    return month_folders(listing.where(F.col("path").endswith(".csv.gz")).select("path"))
 
 
 def data_folders(listing: DataFrame) -> DataFrame:
@@ -120,10 +125,17 @@ def pending_partitions(manifest: DataFrame, listing: DataFrame, readings: DataFr
     return present_partitions(manifest, listing).join(loaded, ["location_id", "year", "month"], "left_anti")
 
 
-def requested_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
-    """Distinct '.csv.gz' paths lying in (or below) a requested partition folder."""
-    folders = manifest.select(partition_folder(F.col("path")).alias("folder")).distinct()
-    return file_folders(listing).join(folders, "folder", "left_semi").select("path").distinct()
+def requested_files(manifest: DataFrame, listing: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Distinct delivered paths lying in (or below) a requested partition folder that has data.
+
+    ``delivered`` holds the paths whose contents are at hand. Partitions
+    without a listed data file are skipped; inside the others every
+    delivered file counts, also one delivered after the listing was taken,
+    as a read of the folder would see it.
+    """
+    folders = present_partitions(manifest, listing).select(partition_folder(F.col("path")).alias("folder"))
+    paths = delivered.select("path").distinct()
+    return month_folders(paths).join(folders.distinct(), "folder", "left_semi").select("path").distinct()
 
 
 # Reference SQL over tables or views backfill_requests, location_catalog, archive_listing, air_quality_raw.

@@ -203,9 +203,11 @@ def test_backfill_job_matches_brute_force(spark, medium):
     lines = tables.archive_lines(spark, medium)
     expected = brute_force_files([tuple(r) for r in lines.collect()])
     man = manifest.partition_manifest(tables.backfill_requests(spark, medium), tables.catalog(spark, medium))
-    folders = {r.path[:-1] for r in man.collect()}
     listed = [r.path for r in tables.archive_listing(spark, medium).collect() if r.path.endswith(".csv.gz")]
-    wanted = {p for p in listed if any(p.startswith(f) for f in folders)}
+    folders = {r.path[:-1] for r in man.collect()}
+    with_data = {f for f in folders if any(p.startswith(f) for p in listed)}
+    delivered = {r.path for r in lines.select("path").distinct().collect()}
+    wanted = {p for p in delivered if any(p.startswith(f) for f in with_data)}
     want = sorted((row for p, v in expected.items() if p in wanted for row in v[2]), key=repr)
     got = sorted((tuple(r)[:11] for r in jobs.backfill(spark, medium).collect()), key=repr)
     assert got == want
