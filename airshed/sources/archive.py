@@ -143,7 +143,7 @@ def read_archive_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     numbered lines, so files load in parallel and line 1 is always the header.
     """
     files = spark.read.text(paths, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value")
+        F.col("_metadata.file_path").alias("path"), F.col("value")
     )
     exploded = files.select("path", F.posexplode(F.split("value", "\n")).alias("_i", "line"))
     numbered = exploded.select("path", (F.col("_i") + 1).cast("long").alias("line_number"), "line")

@@ -44,6 +44,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def table_scan(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
+    """A catalog table or view by qualified name, whole or with only the given columns."""
+    df = spark.table(name)
+    return df.select(*columns) if columns else df
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "air_quality_raw")
 

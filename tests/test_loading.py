@@ -222,3 +222,40 @@ def test_archive_ingest_job(spark, data_root, folder_name):
     got = jobs.archive_ingest(spark, folder).collect()
     assert sorted((tuple(r)[:11] for r in got), key=repr) == want
     assert len({r.ingestion_datetime for r in got}) <= 1
+
+
+def test_file_round_trip(spark, tmp_path):
+    """Source CSV files on disk, gzipped or not, load to the rows they were written from."""
+    import gzip
+
+    base = tmp_path / "archive"
+    # Invented readings, made up for the test.
+    files = {
+        "locationid=7/year=2024/month=01/location-7-20240131.csv.gz": [
+            HEADER,
+            '7,71,"Quay, ""Old"" Dock",2024-01-31T23:00:00-08:00,44.5,7.5,pm25,µg/m³,14.0',
+            "7,71,\"Quay, \"\"Old\"\" Dock\",2024-01-31T22:00:00-08:00,44.5,7.5,pm25,µg/m³,",
+        ],
+        "locationid=7/year=2024/month=02/location-7-20240201.csv": [SWAPPED, "7,72,Quay,2024-02-01T00:00:00Z,7.5,44.5,no2,ppm,0.5"],
+        "locationid=8/year=2024/month=02/location-8-20240201.csv.gz": [HEADER, "8,81,Mill,2024-02-01T00:00:00Z,1,2,co,ppm,1O.5"],
+    }
+    for rel, lines in files.items():
+        path = base / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        data = ("\n".join(lines) + "\n").encode("utf-8")
+        path.write_bytes(gzip.compress(data) if rel.endswith(".gz") else data)
+    lines_df = archive.read_archive_files(spark, str(base / "locationid=*" / "year=*" / "month=*" / "*"))
+    status = {r.path.rsplit("/", 1)[1]: r.status for r in archive.judge_files(lines_df).collect()}
+    assert status == {
+        "location-7-20240131.csv.gz": "ok",
+        "location-7-20240201.csv": "ok",
+        "location-8-20240201.csv.gz": "bad_line",
+    }
+    rows = archive.file_readings(lines_df, dt.datetime(2024, 3, 1)).collect()
+    got = sorted((r.location_id, r.sensors_id, r.location, str(r.datetime), r.lat, r.lon, r.value, r.month, r.year)
+                 for r in rows)
+    assert got == [
+        (7, 71, 'Quay, "Old" Dock', "2024-02-01 06:00:00", 44.5, 7.5, None, "01", 2024),
+        (7, 71, 'Quay, "Old" Dock', "2024-02-01 07:00:00", 44.5, 7.5, 14.0, "01", 2024),
+        (7, 72, "Quay", "2024-02-01 00:00:00", 44.5, 7.5, 0.5, "02", 2024),
+    ]
