@@ -110,26 +110,32 @@ def raw_compaction(spark: SparkSession, folder: str) -> DataFrame:
 # Load audits.
 
 def quality_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many loaded rows each standard data-quality check flags, one row per check."""
     return quality.quality_audit_report(_raw(spark, folder))
 
 
 def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored parameter code: rows loaded, dropped as unlisted, dropped for value, superseded, kept."""
     return quality.cleaning_loss_report(_raw(spark, folder))
 
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load stamp: rows, locations, partitions and the event-time range the load carried."""
     return audits.load_history(_raw(spark, folder))
 
 
 def reload_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose value changed between their first and their last load."""
     return audits.reload_corrections(_raw(spark, folder))
 
 
 def month_path_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose archive folder year and month differ from their UTC year and month."""
     return audits.month_path_mismatch(_raw(spark, folder))
 
 
 def unlisted_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations with readings but no catalog entry, and catalog sites without readings."""
     return audits.unlisted_locations(_raw(spark, folder), _catalog(spark, folder))
 
 
@@ -139,64 +145,79 @@ def negative_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def counts_by_parameter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parameter code, the non-missing entries of every other column."""
     return quality.counts_by_parameter(_raw(spark, folder))
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the readings table with position, type and non-missing count."""
     return quality.profile_columns(_raw(spark, folder))
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded readings repeating the content of an earlier one."""
     return quality.duplicate_rows(_raw(spark, folder))
 
 
 def drop_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first loaded reading of each content key."""
     return quality.drop_duplicate_rows(_raw(spark, folder))
 
 
 def distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct loaded readings ignoring the load stamp."""
     return quality.distinct_readings(_raw(spark, folder))
 
 
 # Clean-reading audits and profiles.
 
 def approx_distinct_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pollutant and UTC day: readings and a sketch estimate of distinct sensors."""
     return audits.approx_distinct_sensors(_clean(spark, folder))
 
 
 def reading_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean readings equal to one location, time, pollutant, unit and value."""
     return quality.reading_lookup(_clean(spark, folder))
 
 
 def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the clean numeric columns."""
     return quality.profile_numeric(_clean(spark, folder))
 
 
 def approx_profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric profile with quartiles from a quantile sketch."""
     return quality.approx_profile_numeric(_clean(spark, folder))
 
 
 def profile_categorical(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, distinct values, most frequent value and its frequency of the clean text columns."""
     return quality.profile_categorical(_clean(spark, folder))
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five clean readings in reading-key order."""
     return quality.preview(_clean(spark, folder))
 
 
 def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per sensor, pollutant and UTC day with the day's first and last time."""
     return audits.daily_completeness(_clean(spark, folder))
 
 
 def sensor_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of more than an hour in each sensor's clean series."""
     return audits.sensor_gaps(_clean(spark, folder))
 
 
 def units_per_parameter(spark: SparkSession, folder: str) -> DataFrame:
+    """Which units each pollutant is reported in, with rows, sensors and locations."""
     return audits.units_per_parameter(_clean(spark, folder))
 
 
 def location_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations whose label or coordinates change within the clean readings."""
     return audits.location_attribute_drift(_clean(spark, folder))
 
 
@@ -213,22 +234,27 @@ def sensor_catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # Charts.
 
 def parameter_timeseries(spark: SparkSession, folder: str) -> DataFrame:
+    """One pollutant's daily averages in date order (nitrogen oxides by default)."""
     return reports.parameter_timeseries(_daily(spark, folder))
 
 
 def parameter_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """One pollutant's daily averages ordered Sunday to Saturday."""
     return reports.parameter_by_weekday(_daily(spark, folder))
 
 
 def weekday_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekday: count, quartiles and whiskers of one pollutant's daily averages."""
     return reports.weekday_box_stats(_daily(spark, folder))
 
 
 def weekday_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily averages beyond their weekday's whiskers."""
     return reports.weekday_box_outliers(_daily(spark, folder))
 
 
 def approx_weekday_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday box statistics of every pollutant with sketched quartiles."""
     return reports.approx_weekday_box_stats(_daily(spark, folder))
 
 
@@ -240,6 +266,7 @@ def dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
 # Site catalog.
 
 def location_catalog_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per site from its latest catalog fetch."""
     return catalog.current_catalog(_catalog(spark, folder))
 
 
@@ -251,14 +278,17 @@ def location_catalog_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locations_in_bbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sites inside the monitored region's bounding box, in id order."""
     return catalog.locations_in_bbox(_catalog(spark, folder))
 
 
 def catalog_name_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Current names with edge white space, names shared by sites, renamed sites."""
     return catalog.catalog_name_issues(_catalog(spark, folder))
 
 
 def colocated_location_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of sites linked by identical names or coordinates, transitively."""
     return catalog.colocated_location_groups(_catalog(spark, folder))
 
 
@@ -273,6 +303,7 @@ def partition_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill requests that expand to no month, with the reason."""
     return manifest.request_validation(tables.backfill_requests(use_utc(spark), folder))
 
 
@@ -281,16 +312,19 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested archive partitions without a data file."""
     return manifest.missing_partitions(_manifest(spark, folder), tables.archive_listing(spark, folder))
 
 
 def backfill_pending_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested partitions with archive data but no rows yet in the readings table."""
     return manifest.pending_partitions(
         _manifest(spark, folder), tables.archive_listing(spark, folder), _raw(spark, folder)
     )
 
 
 def archive_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: whether it can load, and why not."""
     return judge_files(tables.archive_lines(use_utc(spark), folder))
 
 
@@ -319,10 +353,12 @@ def backfill(spark: SparkSession, folder: str) -> DataFrame:
 # Keyed station table.
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming station keys breaking the not-null or unique rule, with row counts."""
     return keyed.key_violations(tables.station_updates(use_utc(spark), folder))
 
 
 def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive ids for incoming station rows, continuing the table's serial."""
     use_utc(spark)
     return keyed.surrogate_ids(tables.station_updates(spark, folder), tables.station_readings(spark, folder))
 
@@ -334,31 +370,37 @@ def _write_station_table(spark: SparkSession, table: DataFrame, job: str) -> Dat
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts incoming station keys not yet present; writes and returns the table."""
     use_utc(spark)
     result = keyed.insert_if_absent(tables.station_readings(spark, folder), tables.station_updates(spark, folder))
     return _write_station_table(spark, result, "insert-if-absent")
 
 
 def station_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies incoming station rows as an upsert; writes and returns the table."""
     use_utc(spark)
     result = keyed.upsert(tables.station_readings(spark, folder), tables.station_updates(spark, folder))
     return _write_station_table(spark, result, "upsert")
 
 
 def station_change_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """Each incoming station key classified as insert, update or unchanged."""
     use_utc(spark)
     return keyed.change_capture(tables.station_readings(spark, folder), tables.station_updates(spark, folder))
 
 
 def row_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """Station rows with the MD5 checksum of their key."""
     return keyed.row_hash(tables.station_readings(use_utc(spark), folder))
 
 
 def station_drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The first arrival of each incoming station key."""
     return keyed.first_arrivals(tables.station_updates(use_utc(spark), folder))
 
 
 def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-row distinct over the incoming station rows."""
     return keyed.distinct_rows(tables.station_updates(use_utc(spark), folder))
 
 
@@ -373,6 +415,7 @@ def readings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily statistics kept current from a stream of loads."""
     run = run_folder(use_utc(spark), "daily-stream")
     return readings_stream.maintain_daily_stats(
         spark, folder, f"{run}/state", f"{run}/checkpoint", glob="air_quality_raw*.parquet"
@@ -380,6 +423,7 @@ def streaming_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_latest_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest clean value per location and pollutant, kept current from a stream of loads."""
     run = run_folder(use_utc(spark), "latest-stream")
     return readings_stream.maintain_latest_values(
         spark, folder, f"{run}/latest", f"{run}/checkpoint", glob="air_quality_raw*.parquet"
@@ -387,6 +431,7 @@ def streaming_latest_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams station batches into the station table, inserting only new keys."""
     run = run_folder(use_utc(spark), "station-stream")
     return station_stream.capture_station_batches(
         spark,
