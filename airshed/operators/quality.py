@@ -186,30 +186,39 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
     return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size)).alias("_one")).select(*cols)
 
 
-def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Every row repeating the content of an earlier row (same location, time, pollutant, unit, value).
-
-    Copies are counted per distinct row with partial aggregation, each key's
-    first row gives back one copy, and the remaining copies are regenerated
-    in bounded chunks; a key held by a third of the table is never gathered
-    in one task.
+def duplicate_rows(
+    df: DataFrame, keys: Sequence[str] = CONTENT_KEY, order: Sequence[Column] | None = None
+) -> DataFrame:
+    """Every row repeating the key of an earlier row (by default the reading content).
+
+    Rows are ordered within a key by ``order`` (default: earliest load,
+    then sensor and the other columns, NULLs first); all but the first are
+    returned, repeated rows staying repeated. Copies are counted per
+    distinct row with partial aggregation, each key's first row gives back
+    one copy, and the remaining copies are regenerated in bounded chunks,
+    so a key held by a third of the table is never gathered in one task.
     """
-    firsts = keep_first(raw, CONTENT_KEY, content_order()).select(*RAW_COLUMNS).withColumn("_first", F.lit(1))
-    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    columns = df.columns
+    order = content_order() if order is None else list(order)
+    firsts = keep_first(df, keys, order).withColumn("_first", F.lit(1))
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     cond = None
-    for c in RAW_COLUMNS:
+    for c in columns:
         part = copies[c].eqNullSafe(firsts[c])
         cond = part if cond is None else cond & part
     marked = copies.join(firsts, cond, "left").select(
-        *[copies[c] for c in RAW_COLUMNS],
+        *[copies[c] for c in columns],
         (F.col("_copies") - F.coalesce(F.col("_first"), F.lit(0))).alias("_extra"),
     )
     return repeat_rows(marked, "_extra")
 
 
-def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """The first row of each content key."""
-    return keep_first(raw, CONTENT_KEY, content_order()).select(*RAW_COLUMNS)
+def drop_duplicate_rows(
+    df: DataFrame, keys: Sequence[str] = CONTENT_KEY, order: Sequence[Column] | None = None
+) -> DataFrame:
+    """The first row of each key (by default the reading content), in ``order``."""
+    order = content_order() if order is None else list(order)
+    return keep_first(df, keys, order).select(*df.columns)
 
 
 def preview(clean: DataFrame, n: int = 5) -> DataFrame:

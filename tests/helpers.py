@@ -93,3 +93,13 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns=None, ordered=Fal
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+
+
+def assert_same_frames(left, right):
+    """Same rows as a multiset, floats equal up to rounding of the summation order."""
+    columns = list(left.columns)
+    got = sorted(rows_of_spark(left, columns), key=_key)
+    want = sorted(rows_of_spark(right, columns), key=_key)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), f"{g} != {w}"

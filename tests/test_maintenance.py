@@ -12,6 +12,7 @@ from airshed.operators import catalog, cleaning, daily
 from airshed.plans import maintenance, presentation
 from airshed.sources import catalog_file, tables
 from airshed.sources.readings_table import append_readings, append_to_table, create_readings_table
+from tests.helpers import assert_same_frames
 from tests.test_core import as_text
 
 
@@ -32,7 +33,7 @@ def test_daily_refresh_equals_rebuild(spark, small, tmp_path, since):
     raw = tables.readings(spark, small)
     got = maintenance.daily_refresh(spark, raw, dt.datetime.fromisoformat(since), str(tmp_path / "d"),
                                     str(tmp_path / "s"))
-    assert as_text(got) == as_text(daily.daily_stats(cleaning.clean_readings(raw)))
+    assert_same_frames(got, daily.daily_stats(cleaning.clean_readings(raw)))
 
 
 def test_compaction_keeps_every_row(spark, small, tmp_path):
@@ -55,9 +56,7 @@ def test_views_follow_appends(spark, small, tmp_path):
     assert counts["air_quality"] == cleaning.clean_readings(first).count()
     append_to_table(raw.where(F.col("ingestion_datetime") >= F.lit("2024-01-10").cast("timestamp")), "rawtest.air_quality")
     assert as_text(spark.table("prestest.air_quality")) == as_text(cleaning.clean_readings(raw))
-    assert as_text(spark.table("prestest.daily_air_quality_stats")) == as_text(
-        daily.daily_stats(cleaning.clean_readings(raw))
-    )
+    assert_same_frames(spark.table("prestest.daily_air_quality_stats"), daily.daily_stats(cleaning.clean_readings(raw)))
 
 
 def test_catalog_file_round_trip(spark, medium, tmp_path):

@@ -10,6 +10,7 @@ from airshed.sources import archive, tables
 from airshed.streaming import archive as archive_stream
 from airshed.streaming import readings as readings_stream
 from airshed.streaming import stations as station_stream
+from tests.helpers import assert_same_frames
 from tests.test_core import as_text
 
 
@@ -48,7 +49,7 @@ def test_daily_and_latest_streams_match_batch(spark, small, tmp_path):
     got_daily = readings_stream.maintain_daily_stats(
         spark, f"{landing}/*", str(tmp_path / "state"), str(tmp_path / "ck1"), max_files_per_trigger=1
     )
-    assert as_text(got_daily.select(*want_daily.columns)) == as_text(want_daily)
+    assert_same_frames(got_daily.select(*want_daily.columns), want_daily)
     want_latest = latest.latest_per_parameter(cleaning.clean_readings(raw))
     got_latest = readings_stream.maintain_latest_values(
         spark, f"{landing}/*", str(tmp_path / "latest"), str(tmp_path / "ck2"), max_files_per_trigger=1
