@@ -256,39 +256,42 @@ def _passing(raw: DataFrame, parameters: Sequence[str]) -> DataFrame:
 
 
 def quality_audit_report(raw: DataFrame, parameters: Sequence[str] = POLLUTANTS) -> DataFrame:
-    """How many rows each standard check flags, one row per check."""
+    """How many rows each standard check flags, one row per check.
+
+    The table is read and shuffled once: rows are counted per distinct row
+    (copies combine before the shuffle), and every check is a sum over that
+    smaller table or over a coarser regrouping of it. Spark computes the
+    shared aggregation once for all branches.
+    """
+    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     listed = F.col("parameter").isin(list(parameters))
-    simple = raw.agg(
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_value"),
-        F.count(F.when(F.isnan("value"), 1)).alias("nan_value"),
-        F.count(F.when(F.col("value") < 0, 1)).alias("negative_value"),
-        F.count(F.when(F.col("parameter").isNull() | ~listed, 1)).alias("unlisted_parameter"),
+    n = F.col("_n")
+    simple = copies.agg(
+        F.sum(F.when(F.col("value").isNull(), n)).alias("null_value"),
+        F.sum(F.when(F.isnan("value"), n)).alias("nan_value"),
+        F.sum(F.when(F.col("value") < 0, n)).alias("negative_value"),
+        F.sum(F.when(F.col("parameter").isNull() | ~listed, n)).alias("unlisted_parameter"),
+        F.sum(n - 1).alias("exact_repeat"),
     )
     simple = simple.select(
         F.expr(
-            "stack(4, 'null_value', null_value, 'nan_value', nan_value, "
-            "'negative_value', negative_value, 'unlisted_parameter', unlisted_parameter) "
-            "AS (check, row_count)"
+            "stack(5, 'null_value', null_value, 'nan_value', nan_value, "
+            "'negative_value', negative_value, 'unlisted_parameter', unlisted_parameter, "
+            "'exact_repeat', exact_repeat) AS (check, row_count)"
         )
     )
-    repeats = (
-        raw.groupBy(*RAW_COLUMNS).count()
-        .agg(F.sum(F.col("count") - 1).alias("row_count"))
-        .select(F.lit("exact_repeat").alias("check"), "row_count")
-    )
     content = (
-        raw.groupBy(*CONTENT_KEY).count()
-        .agg(F.sum(F.col("count") - 1).alias("row_count"))
+        copies.groupBy(*CONTENT_KEY).agg(F.sum("_n").alias("_k"))
+        .agg(F.sum(F.col("_k") - 1).alias("row_count"))
         .select(F.lit("content_duplicate").alias("check"), "row_count")
     )
     superseded = (
-        _passing(raw, parameters).groupBy(*READING_KEY).count()
-        .agg(F.sum(F.col("count") - 1).alias("row_count"))
+        _passing(copies, parameters).groupBy(*READING_KEY).agg(F.sum("_n").alias("_k"))
+        .agg(F.sum(F.col("_k") - 1).alias("row_count"))
         .select(F.lit("superseded").alias("check"), "row_count")
     )
     return (
-        simple.unionByName(repeats)
-        .unionByName(content)
+        simple.unionByName(content)
         .unionByName(superseded)
         .select("check", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
     )
