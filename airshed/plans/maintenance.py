@@ -1,11 +1,14 @@
 """Keeping stored tables current without rebuilding them from every load.
 
 The stored clean-readings and daily tables are partitioned by the UTC month
-of the reading (``reading_month``). That month is part of a reading's key,
-so every load of a reading, and every daily group, lives in one partition:
-a merge rewrites only the partitions new loads touch. The rewrite is staged
-first and then swapped in with a dynamic partition overwrite, because Spark
-cannot overwrite a table it is reading in the same job.
+of the reading (``reading_month``) and a hash bucket of key columns
+(``key_bucket``: location and sensor for clean readings, location and
+pollutant for daily rows). Both are functions of a reading's key, so every
+load of a reading, and every daily group, lives in one partition: a merge
+rewrites only the (month, bucket) partitions new loads touch, and a busy
+site is spread over many buckets. The rewrite is staged first and then
+swapped in with a dynamic partition overwrite, because Spark cannot
+overwrite a table it is reading in the same job.
 """
 
 from __future__ import annotations
@@ -24,8 +27,17 @@ from airshed.sources.readings_table import path_exists, remove_own_folder
 from airshed.sources.tables import conform
 
 MONTH_PARTITION = "reading_month"
-CLEAN_TABLE_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField(MONTH_PARTITION, T.StringType())])
-DAILY_TABLE_SCHEMA = T.StructType([*DAILY_SCHEMA.fields, T.StructField(MONTH_PARTITION, T.StringType())])
+BUCKET_PARTITION = "key_bucket"
+PARTITIONS = (MONTH_PARTITION, BUCKET_PARTITION)
+KEY_BUCKETS = 32
+CLEAN_BUCKET_KEY = ("location_id", "sensors_id")
+DAILY_BUCKET_KEY = ("location_id", "parameter")
+CLEAN_TABLE_SCHEMA = T.StructType(
+    [*RAW_SCHEMA.fields, T.StructField(MONTH_PARTITION, T.StringType()), T.StructField(BUCKET_PARTITION, T.IntegerType())]
+)
+DAILY_TABLE_SCHEMA = T.StructType(
+    [*DAILY_SCHEMA.fields, T.StructField(MONTH_PARTITION, T.StringType()), T.StructField(BUCKET_PARTITION, T.IntegerType())]
+)
 
 
 def reading_month(ts: str | Column) -> Column:
@@ -34,8 +46,18 @@ def reading_month(ts: str | Column) -> Column:
     return F.date_format(col, "yyyy-MM")
 
 
+def key_bucket(*cols: str, buckets: int = KEY_BUCKETS) -> Column:
+    """A stable bucket number in [0, buckets) from key columns."""
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+def with_partitions(df: DataFrame, when: str, bucket_key: Sequence[str]) -> DataFrame:
+    """Adds the month and bucket partition columns, from the time column ``when`` and key columns."""
+    return df.withColumn(MONTH_PARTITION, reading_month(when)).withColumn(BUCKET_PARTITION, key_bucket(*bucket_key))
+
+
 def _write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    writer = df.hint("rebalance", MONTH_PARTITION).write.mode(mode).partitionBy(MONTH_PARTITION)
+    writer = df.hint("rebalance", *PARTITIONS).write.mode(mode).partitionBy(*PARTITIONS)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -43,7 +65,7 @@ def _write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 def _swap_in(spark: SparkSession, changed: DataFrame, path: str, staging: str) -> None:
     """Stages ``changed`` and then replaces exactly its partitions in the table at ``path``."""
-    changed.hint("rebalance", MONTH_PARTITION).write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(staging)
+    changed.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
     staged = spark.read.schema(changed.schema).parquet(staging)
     _write_partitioned(staged, path)
     remove_own_folder(spark, staging)
@@ -51,8 +73,7 @@ def _swap_in(spark: SparkSession, changed: DataFrame, path: str, staging: str) -
 
 def store_clean_table(raw: DataFrame, path: str, parameters: Sequence[str] = POLLUTANTS) -> None:
     """Writes clean readings of ``raw`` as the stored clean table at ``path``."""
-    clean = clean_readings(raw, parameters).withColumn(MONTH_PARTITION, reading_month("datetime"))
-    _write_partitioned(clean, path)
+    _write_partitioned(with_partitions(clean_readings(raw, parameters), "datetime", CLEAN_BUCKET_KEY), path)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
@@ -74,14 +95,14 @@ def merge_clean_table(
     the same loads again changes nothing.
     """
     candidates = latest_load(non_negative_filter(parameter_filter(new_rows, parameters))).select(*RAW_COLUMNS)
-    candidates = candidates.withColumn(MONTH_PARTITION, reading_month("datetime"))
+    candidates = with_partitions(candidates, "datetime", CLEAN_BUCKET_KEY)
     if not path_exists(spark, path):
         _write_partitioned(candidates, path)
         return
-    months = candidates.select(MONTH_PARTITION).distinct()
+    touched = candidates.select(*PARTITIONS).distinct()
     stored = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
-    affected = stored.join(months, MONTH_PARTITION, "left_semi")
-    merged = latest_load(affected.select(*RAW_COLUMNS, MONTH_PARTITION).unionByName(candidates))
+    affected = stored.join(touched, list(PARTITIONS), "left_semi")
+    merged = latest_load(affected.select(*RAW_COLUMNS, *PARTITIONS).unionByName(candidates))
     _swap_in(spark, merged, path, staging)
 
 
@@ -108,8 +129,7 @@ def touched_groups(new_rows: DataFrame) -> DataFrame:
 
 
 def store_daily_table(clean: DataFrame, path: str) -> None:
-    daily = daily_stats(clean).withColumn(MONTH_PARTITION, reading_month("measurement_date"))
-    _write_partitioned(daily, path)
+    _write_partitioned(with_partitions(daily_stats(clean), "measurement_date", DAILY_BUCKET_KEY), path)
 
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
@@ -131,14 +151,14 @@ def refresh_daily_table(
     subset = source.withColumn("measurement_date", F.to_date("datetime")).join(triples, keys, "left_semi")
     subset = subset.select(*RAW_COLUMNS)
     fresh = daily_stats(subset if source_is_clean else clean_readings(subset))
-    fresh = fresh.withColumn(MONTH_PARTITION, reading_month("measurement_date"))
+    fresh = with_partitions(fresh, "measurement_date", DAILY_BUCKET_KEY)
     if not path_exists(spark, path):
         _write_partitioned(fresh, path)
         return
-    months = triples.select(reading_month("measurement_date").alias(MONTH_PARTITION)).distinct()
-    stored = spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path).join(months, MONTH_PARTITION, "left_semi")
-    kept = stored.join(triples, keys, "left_anti").select(*DAILY_COLUMNS, MONTH_PARTITION)
-    _swap_in(spark, kept.unionByName(fresh.select(*DAILY_COLUMNS, MONTH_PARTITION)), path, staging)
+    touched = with_partitions(triples, "measurement_date", DAILY_BUCKET_KEY).select(*PARTITIONS).distinct()
+    stored = spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path).join(touched, list(PARTITIONS), "left_semi")
+    kept = stored.join(triples, keys, "left_anti").select(*DAILY_COLUMNS, *PARTITIONS)
+    _swap_in(spark, kept.unionByName(fresh.select(*DAILY_COLUMNS, *PARTITIONS)), path, staging)
 
 
 def daily_refresh(
