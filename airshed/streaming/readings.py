@@ -1,9 +1,10 @@
 """Continuous jobs over loads arriving in the readings table.
 
 * Capture: append each distinct row once; exact replays vanish, corrections
-  (new value or stamp) survive. Deduplication state lives in the checkpoint
-  and the Parquet file sink commits each batch through its log, so a
-  restart neither repeats nor loses a row.
+  (new value or stamp) survive. The target table itself is the memory of
+  what was seen: each micro-batch is anti-joined with only the target
+  partitions (year, month) it touches, so no second copy of the table is
+  kept as streaming state, and a replayed batch appends nothing twice.
 * Daily statistics: each micro-batch is merged into a stored clean table and
   the daily groups it touches are recomputed; both steps are idempotent,
   so a replayed batch changes nothing.
@@ -23,7 +24,7 @@ from airshed.operators.cleaning import non_negative_filter, parameter_filter
 from airshed.operators.latest import LATEST_COLUMNS
 from airshed.plans.maintenance import merge_clean_table, read_clean_table, read_daily_table, refresh_daily_table
 from airshed.schema import POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA
-from airshed.sources.tables import conform
+from airshed.sources.readings_table import append_readings, create_readings_table, read_readings_table
 
 LATEST_SCHEMA = (
     "location_id bigint, location string, lat double, lon double, parameter string, value double, "
@@ -37,6 +38,14 @@ def _value_key(c: str = "value") -> Column:
     return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c))
 
 
+def _same_partitions(pairs: list[tuple]) -> Column:
+    """True for rows in one of the (year, month) partitions listed (NULL matching NULL)."""
+    cond = F.lit(False)
+    for year, month in pairs:
+        cond = cond | (F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month)))
+    return cond
+
+
 def capture_readings(
     spark: SparkSession,
     source: str,
@@ -46,13 +55,25 @@ def capture_readings(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Appends every not-yet-seen row of the stream to ``target`` (partitioned by year and month)."""
-    prefer_rocksdb_state(spark)
+    create_readings_table(spark, target)
+    columns = [c for c in RAW_COLUMNS if c != "value"] + ["_vkey"]
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        rows = batch.withColumn("_vkey", _value_key()).dropDuplicates(columns).persist()
+        # A micro-batch spans few (year, month) partitions; only those are read back.
+        pairs = [tuple(r) for r in rows.select("year", "month").distinct().collect()]
+        seen = read_readings_table(spark, target).where(_same_partitions(pairs))
+        seen = seen.withColumn("_vkey", _value_key())
+        cond = None
+        for c in columns:
+            part = rows[c].eqNullSafe(seen[c])
+            cond = part if cond is None else cond & part
+        append_readings(rows.join(seen, cond, "left_anti").drop("_vkey"), target)
+        rows.unpersist()
+
     stream = file_stream(spark, source, RAW_SCHEMA, glob, max_files_per_trigger)
-    keyed = stream.withColumn("_vkey", _value_key())
-    distinct = keyed.dropDuplicates([c for c in RAW_COLUMNS if c != "value"] + ["_vkey"]).drop("_vkey")
-    writer = distinct.writeStream.format("parquet").partitionBy("year", "month")
-    run_until_drained(writer, checkpoint, target)
-    return conform(spark.read.schema(RAW_SCHEMA).parquet(target), RAW_SCHEMA)
+    run_until_drained(stream.writeStream.foreachBatch(apply), checkpoint)
+    return read_readings_table(spark, target)
 
 
 def maintain_daily_stats(
