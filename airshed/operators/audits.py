@@ -138,7 +138,9 @@ def sensor_gaps(clean: DataFrame, max_gap_hours: float = 1.0) -> DataFrame:
     has to be sorted inside a single task.
     """
     series = ["location_id", "sensors_id", "parameter"]
-    times = clean.select(*series, "datetime").where(F.col("datetime").isNotNull()).distinct()
+    # A repeated time only adds a zero-length step, which the threshold drops,
+    # so the times need no separate deduplication.
+    times = clean.select(*series, "datetime").where(F.col("datetime").isNotNull())
     times = times.withColumn("_day", F.to_date("datetime"))
     in_day = Window.partitionBy(*series, "_day").orderBy("datetime")
     inner = times.select(

@@ -104,3 +104,25 @@ def test_daily_and_pivot_edge_cases(spark):
     ]
     cells = sum(sum(v is not None for v in (r.co, r.no, r.no2, r.nox, r.o3, r.pm25)) for r in pivot.collect())
     assert cells == latest.latest_per_parameter(clean).count()
+
+
+def test_sensor_gaps_across_days_and_repeats(spark):
+    from airshed.operators import audits
+
+    rows = [
+        (1, 10, "2024-01-05 21:00:00", "pm25", 1.0, "2024-02-01"),
+        (1, 10, "2024-01-05 22:00:00", "pm25", 1.0, "2024-02-01"),
+        (1, 10, "2024-01-06 03:00:00", "pm25", 1.0, "2024-02-01"),
+        (1, 10, "2024-01-06 04:00:00", "pm25", 1.0, "2024-02-01"),
+        (1, 10, "2024-01-08 04:30:00", "pm25", 1.0, "2024-02-01"),
+        (1, 10, "2024-01-06 03:00:00", "o3", 1.0, "2024-02-01"),
+        (1, 11, "2024-01-06 09:00:00", "pm25", 1.0, "2024-02-01"),
+    ]
+    clean = _raw(spark, rows)
+    doubled = clean.unionByName(clean)
+    got = sorted((r.sensors_id, r.parameter, str(r.gap_start), str(r.gap_end), r.gap_hours)
+                 for r in audits.sensor_gaps(doubled).collect())
+    assert got == [
+        (10, "pm25", "2024-01-05 22:00:00", "2024-01-06 03:00:00", 5.0),
+        (10, "pm25", "2024-01-06 04:00:00", "2024-01-08 04:30:00", 48.5),
+    ]
