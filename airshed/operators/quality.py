@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.ordering import asc_first
+from airshed.functions.ordering import asc_first, null_safe_on
 from airshed.operators.cleaning import (
     CLEAN_CTE,
     keep_first,
@@ -202,11 +202,7 @@ def duplicate_rows(
     order = content_order() if order is None else list(order)
     firsts = keep_first(df, keys, order).withColumn("_first", F.lit(1))
     copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    cond = None
-    for c in columns:
-        part = copies[c].eqNullSafe(firsts[c])
-        cond = part if cond is None else cond & part
-    marked = copies.join(firsts, cond, "left").select(
+    marked = copies.join(firsts, null_safe_on(copies, firsts, columns), "left").select(
         *[copies[c] for c in columns],
         (F.col("_copies") - F.coalesce(F.col("_first"), F.lit(0))).alias("_extra"),
     )

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.ordering import null_safe_on
 from airshed.operators.cleaning import non_negative_filter, parameter_filter
 from airshed.operators.latest import LATEST_COLUMNS
 from airshed.plans.maintenance import merge_clean_table, read_clean_table, read_daily_table, refresh_daily_table
@@ -64,11 +65,7 @@ def capture_readings(
         pairs = [tuple(r) for r in rows.select("year", "month").distinct().collect()]
         seen = read_readings_table(spark, target).where(_same_partitions(pairs))
         seen = seen.withColumn("_vkey", _value_key())
-        cond = None
-        for c in columns:
-            part = rows[c].eqNullSafe(seen[c])
-            cond = part if cond is None else cond & part
-        append_readings(rows.join(seen, cond, "left_anti").drop("_vkey"), target)
+        append_readings(rows.join(seen, null_safe_on(rows, seen, columns), "left_anti").drop("_vkey"), target)
         rows.unpersist()
 
     stream = file_stream(spark, source, RAW_SCHEMA, glob, max_files_per_trigger)

@@ -72,3 +72,25 @@ def test_catalog_file_round_trip(spark, medium, tmp_path):
     assert "\\u" not in text
     back = {r.location_key: r.name for r in catalog_file.read_catalog_json(spark, path).collect()}
     assert back == obj
+
+
+def test_dashboard_tables_equal_the_operators(spark, small, tmp_path):
+    from airshed.operators import latest, reports
+    from airshed.plans import dashboard
+
+    raw = tables.readings(spark, small)
+    out = str(tmp_path / "dash")
+    summary = {r.dataset: r for r in dashboard.build_dashboard(raw, out).collect()}
+    assert set(summary) == {"map_points", "timeseries", "weekday_box_stats", "weekday_box_outliers"}
+    clean = cleaning.clean_readings(raw)
+    day = daily.daily_stats(clean)
+    expected = {
+        "map_points": latest.map_points(latest.latest_pivot(latest.latest_per_parameter(clean))),
+        "timeseries": reports.parameter_timeseries(day),
+        "weekday_box_stats": reports.weekday_box_stats(day),
+        "weekday_box_outliers": reports.weekday_box_outliers(day),
+    }
+    for name, want in expected.items():
+        got = spark.read.parquet(summary[name].path)
+        assert summary[name].row_count == want.count()
+        assert_same_frames(got.select(*want.columns), want)
