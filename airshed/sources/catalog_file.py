@@ -32,8 +32,24 @@ def write_catalog_json(current: DataFrame, path: str) -> None:
     lines.orderBy("_section", "_id").coalesce(1).select("value").write.text(path)
 
 
+def _members_by_line(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-brace line read as one member; NULL where a line is not a whole member."""
+    lines = spark.read.text(path).select(F.trim(F.col("value")).alias("_l"))
+    lines = lines.where(~F.col("_l").isin("", "{", "}"))
+    member = F.regexp_extract("_l", r"^,?\s*(.*?)\s*,?$", 1)
+    return lines.select(F.from_json(F.concat(F.lit("{"), member, F.lit("}")), "map<string,string>").alias("_m"))
+
+
 def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a catalog JSON object back as (location_key, name) rows."""
+    """Reads a catalog JSON object back as (location_key, name) rows.
+
+    A file with one member per line (as written by :func:`write_catalog_json`
+    or any pretty printer) is parsed line by line in parallel; any other
+    layout is parsed whole, as one JSON value must be.
+    """
+    by_line = _members_by_line(spark, path)
+    if by_line.where(F.col("_m").isNull() | (F.size("_m") != 1)).limit(1).count() == 0:
+        return by_line.select(F.explode("_m").alias("location_key", "name"))
     text = spark.read.text(path, wholetext=True)
     parsed = text.select(F.from_json("value", "map<string,string>").alias("_m"))
     return parsed.select(F.explode("_m").alias("location_key", "name"))

@@ -94,3 +94,17 @@ def test_dashboard_tables_equal_the_operators(spark, small, tmp_path):
         got = spark.read.parquet(summary[name].path)
         assert summary[name].row_count == want.count()
         assert_same_frames(got.select(*want.columns), want)
+
+
+def test_catalog_reader_layouts(spark, tmp_path):
+    # Made-up catalog entries in three layouts: pretty printed, one line, and members spanning lines.
+    pretty = '{\n    "2009": "Harbour, \\"East\\" Gate",\n    "17": "Caf\\u00e9 \\u2019s",\n    "5": "ends with comma,"\n}\n'
+    one_line = '{"2009": "Harbour, \\"East\\" Gate", "17": "Café ’s", "5": "ends with comma,"}'
+    spanning = '{"2009":\n "Harbour, \\"East\\" Gate", "17": "Café ’s",\n "5": "ends with comma,"}'
+    want = {"2009": 'Harbour, "East" Gate', "17": "Café ’s", "5": "ends with comma,"}
+    for i, text in enumerate((pretty, one_line, spanning)):
+        folder = tmp_path / f"c{i}"
+        folder.mkdir()
+        (folder / "catalog.json").write_text(text, encoding="utf-8")
+        got = {r.location_key: r.name for r in catalog_file.read_catalog_json(spark, str(folder)).collect()}
+        assert got == want
