@@ -60,11 +60,13 @@ def colocated_location_groups(snapshots: DataFrame, max_iterations: int = 100) -
     """Connected components of sites linked by identical names or identical coordinates.
 
     Each round every site takes the smallest group id among the sites that
-    share its name or its coordinates, which is one hop through the
-    site-name-site and site-coordinate-site links; rounds repeat until no id
-    changes, so chains of any length merge. Links are never listed pairwise:
-    a name shared by thousands of sites costs one aggregate row per round.
-    Each round's state is checkpointed to cut the lineage.
+    share its name or its coordinates (one hop through the site-name-site
+    and site-coordinate-site links), then the group id of the site its own
+    id points to (pointer jumping, which halves long chains each round).
+    Rounds repeat until no id changes, so chains of any length merge. Links
+    are never listed pairwise: a name shared by thousands of sites costs one
+    aggregate row per round. Each round's state is checkpointed to cut the
+    lineage.
     """
     from airshed.session import shared_folder
 
@@ -85,7 +87,14 @@ def colocated_location_groups(snapshots: DataFrame, max_iterations: int = 100) -
         step = state.join(by_name, "name", "left").join(by_place, ["latitude", "longitude"], "left")
         step = step.withColumn(
             "_g", F.least("group_id", F.coalesce("_gn", "group_id"), F.coalesce("_gp", "group_id"))
-        ).checkpoint(eager=True)
+        )
+        pointers = state.select(F.col("location_id").alias("_pid"), F.col("group_id").alias("_pg"))
+        step = (
+            step.join(pointers, step["_g"] == pointers["_pid"], "left")
+            .withColumn("_g", F.least("_g", F.coalesce("_pg", "_g")))
+            .drop("_pid", "_pg")
+            .checkpoint(eager=True)
+        )
         changed = step.where(F.col("_g") < F.col("group_id")).count()
         state = step.select("location_id", "name", "latitude", "longitude", F.col("_g").alias("group_id"))
         if changed == 0:

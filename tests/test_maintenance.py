@@ -108,3 +108,21 @@ def test_catalog_reader_layouts(spark, tmp_path):
         (folder / "catalog.json").write_text(text, encoding="utf-8")
         got = {r.location_key: r.name for r in catalog_file.read_catalog_json(spark, str(folder)).collect()}
         assert got == want
+
+
+def test_colocated_groups_long_chain(spark):
+    from airshed.schema import CATALOG_SCHEMA
+
+    # A made-up chain: sites alternately share a name and a coordinate with the next one.
+    rows = []
+    for i in range(1, 41):
+        name = f"site-{(i + 1) // 2}"
+        lat = float(i // 2)
+        rows.append((i, name, None, "UTC", "XX", "p", False, True, lat, 0.0, None, None, None,
+                     dt.datetime(2024, 1, 1)))
+    rows.append((100, "alone", None, "UTC", "XX", "p", False, True, None, None, None, None, None,
+                 dt.datetime(2024, 1, 1)))
+    snapshots = spark.createDataFrame(rows, CATALOG_SCHEMA)
+    got = {r.location_id: (r.group_id, r.group_size) for r in catalog.colocated_location_groups(snapshots).collect()}
+    assert all(got[i] == (1, 40) for i in range(1, 41))
+    assert got[100] == (100, 1)
