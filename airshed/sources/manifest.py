@@ -122,7 +122,8 @@ def present_partitions(manifest: DataFrame, listing: DataFrame) -> DataFrame:
 def pending_partitions(manifest: DataFrame, listing: DataFrame, readings: DataFrame) -> DataFrame:
     """Requested partitions with archive data but no rows yet in the readings table."""
     loaded = readings.select("location_id", "year", "month").distinct()
-    return present_partitions(manifest, listing).join(loaded, ["location_id", "year", "month"], "left_anti")
+    pending = present_partitions(manifest, listing).join(loaded, ["location_id", "year", "month"], "left_anti")
+    return pending.select(*MANIFEST_COLUMNS)
 
 
 def requested_files(manifest: DataFrame, listing: DataFrame, delivered: DataFrame) -> DataFrame:
