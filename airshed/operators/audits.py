@@ -189,7 +189,7 @@ def sensor_recency_rank(clean: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for the audits, over tables or views named as the project's tables.
+# The same results as standalone SQL (used by the tests), over tables or views named as the project's tables.
 
 LOAD_HISTORY_SQL = """
 SELECT ingestion_datetime, count(*) AS row_count, count(DISTINCT location_id) AS location_count,

@@ -103,7 +103,7 @@ def colocated_location_groups(snapshots: DataFrame, max_iterations: int = 100) -
     raise RuntimeError(f"location groups did not settle within {max_iterations} rounds")
 
 
-# Reference SQL for the catalog queries, over a table or view named location_catalog.
+# The same results as standalone SQL (used by the tests), over a table or view named location_catalog.
 
 _CURRENT_CTE = """cur AS (
   SELECT location_id, name, latitude, longitude, fetched_at FROM (

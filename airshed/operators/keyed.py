@@ -123,7 +123,7 @@ def row_hash(table: DataFrame) -> DataFrame:
     return table.select("id", "station_id", "timestamp", key_md5("station_id", "timestamp").alias("data_hash"))
 
 
-# Reference SQL for the station queries, over tables or views station_readings and station_updates.
+# The same results as standalone SQL (used by the tests), over station_readings and station_updates.
 
 KEY_VIOLATIONS_SQL = """
 SELECT CASE WHEN station_id IS NULL OR timestamp IS NULL THEN 'not_null' ELSE 'unique' END AS rule,

@@ -338,7 +338,7 @@ __all__ = [
 ]
 
 
-# Reference SQL for the audits, over tables or views named as the project's tables.
+# The same results as standalone SQL (used by the tests), over tables or views named as the project's tables.
 
 COUNTS_BY_PARAMETER_SQL = """
 SELECT parameter,

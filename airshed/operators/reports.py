@@ -137,7 +137,7 @@ def approx_weekday_box_stats(daily: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-# Reference SQL for the chart tables (parameter 'nox'), over the project's tables.
+# The same results as standalone SQL (used by the tests; parameter 'nox'), over the project's tables.
 
 _DAILY = "WITH daily AS (" + DAILY_STATS_SQL + ")"
 

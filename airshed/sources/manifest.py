@@ -139,7 +139,7 @@ def requested_files(manifest: DataFrame, listing: DataFrame, delivered: DataFram
     return month_folders(paths).join(folders.distinct(), "folder", "left_semi").select("path").distinct()
 
 
-# Reference SQL over tables or views backfill_requests, location_catalog, archive_listing, air_quality_raw.
+# The same results as standalone SQL (used by the tests), over backfill_requests, location_catalog, archive_listing and air_quality_raw.
 
 _REQUESTS_CTE = """req AS (
   SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_id) AS rn FROM backfill_requests)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every job that has standalone SQL of its own returns the same rows as that SQL run in DuckDB."""
 
 import os
 
