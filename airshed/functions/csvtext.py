@@ -19,7 +19,8 @@ LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
 FIELDS_PATTERN = rf"(?:^|,)({_FIELD})"
 
 INTEGER_PATTERN = r"^-?[0-9]+\z"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# A number in decimal notation, with an optional exponent (9.2e-05); not NaN or Infinity.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # ISO-8601 local date-time with a UTC offset, e.g. 2024-04-01T00:00:00+01:00.
 DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"

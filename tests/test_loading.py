@@ -16,7 +16,7 @@ from airshed.sources.readings_table import read_readings_table
 
 FIELDS = ["location_id", "sensors_id", "location", "datetime", "lat", "lon", "parameter", "units", "value"]
 INT = re.compile(r"-?[0-9]+")
-DEC = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+DEC = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})")
 FIELD = re.compile(r'"(?:[^"]|"")*"|[^,"]*')
 LINE = re.compile(rf"(?:{FIELD.pattern})(?:,(?:{FIELD.pattern}))*")
@@ -89,7 +89,10 @@ HANDMADE = {
         "2,21,Café Étoile ,2024-04-01T00:00:00+01:00,7.5,44.75,no2,ppm,0.012",
         "2,21,Café Étoile ,2024-04-01T00:00:00+01:00,7.5,44.75,no2,ppm,0.012",
     ],
-    BASE.format(loc=3, day="20240401"): [HEADER, "3,31,X,2024-04-01T00:00:00+01:00,44.0,7.0,o3,ppm,1O.5"],
+    BASE.format(loc=3, day="20240401"): [HEADER, "3,31,X,2024-04-01T00:00:00+01:00,44.0,7.0,o3,ppm,1O.5",
+                                         "3,31,X,2024-04-01T01:00:00+01:00,44.0,7.0,o3,ppm,NaN"],
+    BASE.format(loc=9, day="20240401"): [HEADER, "9,91,V,2024-04-01T00:00:00+01:00,44.0,7.0,o3,ppm,9.27e-05",
+                                         "9,91,V,2024-04-01T01:00:00+01:00,4.4E+1,7.,o3,ppm,-.5"],
     BASE.format(loc=4, day="20240401"): ["location_id,sensors_id,location,datetime,lat,lat,parameter,units,value",
                                          "4,41,Y,2024-04-01T00:00:00+01:00,44.0,7.0,o3,ppm,1.5"],
     BASE.format(loc=5, day="20240401"): [HEADER, "5,51,Z,2024-04-01T00:00:00,44.0,7.0,o3,ppm,1.5",
@@ -124,8 +127,10 @@ def test_handmade_files(spark):
     assert status[BASE.format(loc=3, day="20240401")] == "bad_line"
     assert status[BASE.format(loc=4, day="20240401")] == "bad_header"
     assert status[BASE.format(loc=5, day="20240401")] == "bad_line"
-    got = {(r.location_id, r.lat, r.lon) for r in archive.file_readings(lines_df, dt.datetime(2024, 5, 1)).collect()}
-    assert (2, 44.75, 7.5) in got
+    assert status[BASE.format(loc=9, day="20240401")] == "ok"
+    got = {(r.location_id, r.lat, r.lon, r.value) for r in archive.file_readings(lines_df, dt.datetime(2024, 5, 1)).collect()}
+    assert (2, 44.75, 7.5, 0.012) in got
+    assert (9, 44.0, 7.0, 9.27e-05) in got and (9, 44.0, 7.0, -0.5) in got
 
 
 def test_delivered_files_match_brute_force(spark, medium):
@@ -139,11 +144,11 @@ def test_archive_ingest_appends_and_quarantines(spark, tmp_path):
     stamp = dt.datetime(2024, 5, 2, 8, 30)
     table, quarantine = str(tmp_path / "readings"), str(tmp_path / "quarantine")
     first = loading.ingest_files(spark, lines_df, table, quarantine, stamp)
-    assert first.appended.count() == 5
+    assert first.appended.count() == 7
     assert {r.status for r in first.quarantined.collect()} == {"bad_line", "bad_header"}
     again = loading.ingest_files(spark, lines_df, table, quarantine, dt.datetime(2024, 5, 3))
-    assert again.appended.count() == 5
-    assert read_readings_table(spark, table).count() == 10
+    assert again.appended.count() == 7
+    assert read_readings_table(spark, table).count() == 14
     assert "year=2024" in os.listdir(table)
 
 
