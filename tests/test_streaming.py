@@ -85,3 +85,18 @@ def test_archive_stream_matches_batch_ingest(spark, small, tmp_path):
     bad = {r.path for r in archive_stream.read_quarantine(spark, str(tmp_path / "q")).collect()}
     assert bad == {r.path for r in archive.judge_files(lines).where("status != 'ok'").collect()}
     assert os.path.isdir(str(tmp_path / "t"))
+
+
+def test_archive_stream_restart(spark, small, tmp_path):
+    lines = tables.archive_lines(spark, small)
+    landing = str(tmp_path / "landing")
+    bucket = F.pmod(F.xxhash64("path"), F.lit(2))
+    lines.where(bucket == 0).write.parquet(f"{landing}/first")
+    args = (f"{landing}/*", str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck"))
+    archive_stream.ingest_file_stream(spark, *args)
+    lines.where(bucket == 1).write.parquet(f"{landing}/second")
+    archive_stream.ingest_file_stream(spark, *args)
+    got = archive_stream.ingest_file_stream(spark, *args)
+    cols = [c for c in RAW_COLUMNS if c != "ingestion_datetime"]
+    want = archive.file_readings(lines, F.lit("2024-05-01").cast("timestamp")).select(*cols)
+    assert as_text(got.select(*cols)) == as_text(want)
