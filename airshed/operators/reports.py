@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.daily import DAILY_STATS_SQL
 from airshed.operators.ordinal import exact_quantiles
+from airshed.session import shared_folder
 
 # English day names by weekday_number (Sunday = 0).
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -69,8 +70,12 @@ def _whiskers(
 
 def weekday_box_stats(daily: DataFrame, parameter: str = "nox", method: str = "hazen") -> DataFrame:
     """Per weekday: n, quartiles (``hazen`` or ``linear``) and whiskers of one pollutant's daily averages."""
-    values = _usable(daily.where(F.col("parameter") == F.lit(parameter))).select(
-        "weekday_number", F.col("average_value").alias("_v")
+    # One pollutant's daily values feed both the ranking and the whiskers: compute them once.
+    shared_folder(daily.sparkSession)
+    values = (
+        _usable(daily.where(F.col("parameter") == F.lit(parameter)))
+        .select("weekday_number", F.col("average_value").alias("_v"))
+        .checkpoint(eager=True)
     )
     quartiles = exact_quantiles(
         values, "_v", [0.25, 0.5, 0.75], ["weekday_number"], method, ["q1", "median", "q3"]
