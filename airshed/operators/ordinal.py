@@ -19,10 +19,16 @@ from airshed.functions.ordering import null_safe_on
 from airshed.session import shared_folder
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _range_partition(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Range partitions ``df`` on ``order``.
+
+    Without an explicit count, adaptive execution sizes the partitions from the
+    data; merging adjacent ranges keeps them in order, which is all the
+    numbering needs.
+    """
     if partitions:
-        return partitions
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def with_ordinal(
@@ -46,7 +52,7 @@ def with_ordinal(
     salted = df.withColumn("_tie", F.monotonically_increasing_id())
     full_order = [*group_order, *order, F.col("_tie").asc()]
     ranged = (
-        salted.repartitionByRange(_partitions(df, partitions), *full_order)
+        _range_partition(salted, full_order, partitions)
         .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
@@ -90,7 +96,7 @@ def with_running_total(
     shared_folder(df.sparkSession)
     group_order = [F.col(c).asc_nulls_first() for c in group]
     ranged = (
-        df.repartitionByRange(_partitions(df, partitions), *group_order, *order)
+        _range_partition(df, [*group_order, *order], partitions)
         .sortWithinPartitions(*group_order, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
