@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.ordering import desc_last
 from airshed.operators.cleaning import keep_first
+from airshed.operators.components import connected_components
 
 CURRENT_COLUMNS = ("location_id", "name", "latitude", "longitude", "fetched_at")
 
@@ -56,51 +57,25 @@ def catalog_name_issues(snapshots: DataFrame) -> DataFrame:
     return edge.unionByName(shared).unionByName(renamed).select("location_id", "name", "issue")
 
 
-def colocated_location_groups(snapshots: DataFrame, max_iterations: int = 100) -> DataFrame:
+def colocated_location_groups(snapshots: DataFrame) -> DataFrame:
     """Connected components of sites linked by identical names or identical coordinates.
 
-    Each round every site takes the smallest group id among the sites that
-    share its name or its coordinates (one hop through the site-name-site
-    and site-coordinate-site links), then the group id of the site its own
-    id points to (pointer jumping, which halves long chains each round).
-    Rounds repeat until no id changes, so chains of any length merge. Links
-    are never listed pairwise: a name shared by thousands of sites costs one
-    aggregate row per round. Each round's state is checkpointed to cut the
-    lineage.
+    Sites that share a name, or a place, are each linked to the smallest id
+    among them, so a name shared by thousands of sites costs one link per site.
     """
-    from airshed.session import shared_folder
-
-    shared_folder(snapshots.sparkSession)
     cur = current_catalog(snapshots)
-    state = cur.select("location_id", "name", "latitude", "longitude", F.col("location_id").alias("group_id"))
-    for _ in range(max_iterations):
-        by_name = (
-            state.where(F.col("name").isNotNull())
-            .groupBy("name")
-            .agg(F.min("group_id").alias("_gn"))
-        )
-        by_place = (
-            state.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-            .groupBy("latitude", "longitude")
-            .agg(F.min("group_id").alias("_gp"))
-        )
-        step = state.join(by_name, "name", "left").join(by_place, ["latitude", "longitude"], "left")
-        step = step.withColumn(
-            "_g", F.least("group_id", F.coalesce("_gn", "group_id"), F.coalesce("_gp", "group_id"))
-        )
-        pointers = state.select(F.col("location_id").alias("_pid"), F.col("group_id").alias("_pg"))
-        step = (
-            step.join(pointers, step["_g"] == pointers["_pid"], "left")
-            .withColumn("_g", F.least("_g", F.coalesce("_pg", "_g")))
-            .drop("_pid", "_pg")
-            .checkpoint(eager=True)
-        )
-        changed = step.where(F.col("_g") < F.col("group_id")).count()
-        state = step.select("location_id", "name", "latitude", "longitude", F.col("_g").alias("group_id"))
-        if changed == 0:
-            sizes = state.groupBy("group_id").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
-            return state.join(sizes, "group_id").select("location_id", "group_id", "group_size")
-    raise RuntimeError(f"location groups did not settle within {max_iterations} rounds")
+    links = None
+    for key in (["name"], ["latitude", "longitude"]):
+        present = cur.where(" AND ".join(f"{c} IS NOT NULL" for c in key))
+        lowest = present.groupBy(*key).agg(F.min("location_id").alias("_low"))
+        found = present.join(lowest, key).select("location_id", "_low")
+        links = found if links is None else links.union(found)
+    groups = connected_components(links)
+    state = cur.join(groups, F.col("location_id") == F.col("node"), "left").select(
+        "location_id", F.coalesce("component", "location_id").alias("group_id")
+    )
+    sizes = state.groupBy("group_id").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
+    return state.join(sizes, "group_id").select("location_id", "group_id", "group_size")
 
 
 # The same results as standalone SQL (used by the tests), over a table or view named location_catalog.
