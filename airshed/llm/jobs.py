@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import line_runs, near_duplicates, secrets, target_ratio
+from airshed.llm import (
+    decontaminate,
+    language,
+    line_runs,
+    mixing,
+    near_duplicates,
+    quality_model,
+    repeats,
+    secrets,
+    target_ratio,
+)
 from airshed.session import run_folder
 from airshed.sources.tables import table_path
 
@@ -51,3 +61,60 @@ def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle=4, percent=80)
+
+
+def _remainder(divisor: int):
+    """The document's fold: a checksum of its id, which splits documents the same way everywhere."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language per document; one fold in four is held out from training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    model = language.fit_languages(docs.where(~held_out))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and benchmark items found per document, with a digest of the item ids."""
+    found = decontaminate.find_benchmark_text(
+        _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_places").cast("long").alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
+        (F.size("hit_places") > 0).alias("contaminated"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages of 50 words or more that other documents have too; no row for the others."""
+    return repeats.repeated_passages(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned quality score per document; one fold in three is held out from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    model = quality_model.fit_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = quality_model.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_weight(place: int) -> int:
+    """Every first source weighs 3, every second 1, every third 2."""
+    return (3, 1, 2)[place % 3]
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times all sizes takes."""
+    small = run_folder(spark, "sizes")
+    docs = _table(spark, folder, "documents")
+    docs.select("doc_id", "source", mixing.word_count().alias("size")).write.parquet(small)
+    planned = mixing.plan_mix(spark.read.parquet(small), source_weight)
+    return planned.select("doc_id", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"))
