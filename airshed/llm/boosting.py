@@ -68,10 +68,19 @@ class BoostedTrees:
             steps = self.rate * np.bincount(leaf, g, leaves) / (np.bincount(leaf, h, leaves) + RIDGE)
             score += steps[leaf]
             self.trees.append((levels, steps))
+        self._keep_asked_features()
         return self
 
+    def _keep_asked_features(self) -> None:
+        """Drops the features that no tree asks about, so that scoring does not bin them."""
+        self.used = np.unique(np.concatenate([f for levels, _ in self.trees for f, _ in levels]))
+        self.edges = [self.edges[i] for i in self.used]
+        self.trees = [
+            ([(np.searchsorted(self.used, f), cuts) for f, cuts in levels], steps) for levels, steps in self.trees
+        ]
+
     def log_odds(self, values: np.ndarray) -> np.ndarray:
-        binned = to_bins(values, self.edges)
+        binned = to_bins(values[:, self.used], self.edges)
         rows, score = np.arange(len(binned)), np.zeros(len(binned))
         for levels, steps in self.trees:
             leaf = np.zeros(len(binned), np.intp)

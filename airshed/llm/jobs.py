@@ -13,6 +13,7 @@ from airshed.llm import (
     decontaminate,
     language,
     line_runs,
+    main_text,
     mixing,
     near_duplicates,
     quality_model,
@@ -118,3 +119,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs.select("doc_id", "source", mixing.word_count().alias("size")).write.parquet(small)
     planned = mixing.plan_mix(spark.read.parquet(small), source_weight)
     return planned.select("doc_id", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page and its length in characters."""
+    pages = _table(spark, folder, "pages")
+    trees = main_text.fit_layouts(main_text.sample_sentences(pages))
+    found = main_text.extract_main_text(pages.select("page_id", "url", "html"), trees)
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
