@@ -131,7 +131,8 @@ def drop_repeated_lines(
     entries = spark.read.parquet(f"{folder}/entries")
     runs = LineRuns(spark, f"{folder}/runs", least_docs)
     # Largest ids first: their lines settle early, and later batches leave them out.
-    cuts = entries.approxQuantile("id", [i / batches for i in range(1, batches)], 0.01)
+    parts = [i / batches for i in range(1, batches)]
+    cuts = entries.approxQuantile("id", parts, 0.01) if parts else []
     bounds = [None, *sorted({int(c) for c in cuts}), None]
     for low, high in reversed(list(zip(bounds, bounds[1:]))):
         part = entries if low is None else entries.where(F.col("id") >= low)

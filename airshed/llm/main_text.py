@@ -128,9 +128,9 @@ class PageParser(HTMLParser):
                 self.link_chars += len(data.strip())
 
 
-def page_nodes(html: str) -> list[Node]:
+def page_nodes(html: str, parser: PageParser | None = None) -> list[Node]:
     """The page's block-level nodes, parents before their children."""
-    parser = PageParser()
+    parser = parser or PageParser()
     parser.feed(html)
     parser.close()
     parser.end_block()
@@ -305,21 +305,20 @@ class _MarkedParser(PageParser):
             self.marked.add(id(self.node))
 
 
+def marked_nodes(html: str) -> tuple[list[Node], set[int]]:
+    """The nodes of a page and the ids of those marked as article text."""
+    parser = _MarkedParser()
+    return page_nodes(html, parser), parser.marked
+
+
 def fit_layouts(sentences: list[str], layouts: int = LAYOUTS, seed: int = 5) -> BoostedTrees:
     """Trains on ``layouts`` random pages built from ``sentences``."""
     maker = Layout(sorted(sentences) or ["Some words of text."], seed)
     values, labels = [], []
     for _ in range(layouts):
-        parser = _MarkedParser()
-        parser.feed(maker.page())
-        parser.close()
-        parser.end_block()
-        nodes, todo = [], [parser.root]
-        while todo:
-            nodes.append(node := todo.pop())
-            todo.extend(reversed(node.children))
+        nodes, marked = marked_nodes(maker.page())
         values.append(node_features(nodes)[1:])
-        labels += [id(n) in parser.marked for n in nodes[1:]]
+        labels += [id(n) in marked for n in nodes[1:]]
     return BoostedTrees(rounds=40, depth=5, rate=0.3, bins=16).fit(np.vstack(values), np.array(labels, float))
 
 
