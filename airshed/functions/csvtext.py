@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-# A whole line of well-formed fields. Patterns end in \z: Java's $ would also
-# accept a trailing line terminator.
-LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
-# Each field, captured with the comma before it (or the line start).
-FIELDS_PATTERN = rf"(?:^|,)({_FIELD})"
+# Possessive repeats need no stack, so a field may have any length.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+# Both patterns expect a comma before every field, the first one included.
+# They end in \z: Java's $ would also accept a trailing line terminator.
+LINE_PATTERN = rf"^(?:,(?:{_FIELD}))++\z"
+FIELDS_PATTERN = rf",({_FIELD})"
 
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A number in decimal notation, with an optional exponent (9.2e-05); not NaN or Infinity.
@@ -31,7 +31,7 @@ DATETIME_PATTERN = (
 def without_cr(line: str | Column) -> Column:
     """The line without one trailing carriage return."""
     col = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -40,8 +40,9 @@ def split_fields(line: Column) -> Column:
     A line without quotes is always well formed and is split on commas
     directly; only quoted lines go through the full field pattern.
     """
+    led = F.concat(F.lit(","), line)
     return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(LINE_PATTERN), F.regexp_extract_all(line, F.lit(FIELDS_PATTERN), 1)
+        led.rlike(LINE_PATTERN), F.regexp_extract_all(led, F.lit(FIELDS_PATTERN), 1)
     )
 
 

@@ -98,11 +98,16 @@ def weekday_box_outliers(
 ) -> DataFrame:
     """The daily averages beyond their weekday's whiskers, drawn as single points.
 
-    Pass ``stats`` from :func:`weekday_box_stats` when they are already computed.
+    Pass ``stats`` from :func:`weekday_box_stats` when they are already computed
+    from the very rows of ``daily``, stored or checkpointed.
     """
-    stats = weekday_box_stats(daily, parameter, method) if stats is None else stats
-    stats = stats.select("weekday_number", "lower_whisker", "upper_whisker")
     rows = _usable(daily.where(F.col("parameter") == F.lit(parameter)))
+    if stats is None:
+        # Averages summed in another order may differ in the last digit, so both sides use the same ones.
+        shared_folder(daily.sparkSession)
+        rows = rows.checkpoint(eager=True)
+        stats = weekday_box_stats(rows, parameter, method)
+    stats = stats.select("weekday_number", "lower_whisker", "upper_whisker")
     return (
         rows.join(F.broadcast(stats), "weekday_number")
         .where(

@@ -7,8 +7,9 @@ pollutant for daily rows). Both are functions of a reading's key, so every
 load of a reading, and every daily group, lives in one partition: a merge
 rewrites only the (month, bucket) partitions new loads touch, and a busy
 site is spread over many buckets. The rewrite is staged first and then
-swapped in with a dynamic partition overwrite, because Spark cannot
-overwrite a table it is reading in the same job.
+swapped in with a dynamic partition overwrite. A run that stops while it
+swaps leaves its staging folder complete; repeating the same merge with the
+same staging folder then only finishes the swap.
 """
 
 from __future__ import annotations
@@ -71,6 +72,20 @@ def _swap_in(spark: SparkSession, changed: DataFrame, path: str, staging: str) -
     remove_own_folder(spark, staging)
 
 
+def _finish_swap(spark: SparkSession, schema: T.StructType, path: str, staging: str) -> bool:
+    """Finishes the swap of an earlier run of the same merge; False if none was left."""
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        return False
+    _write_partitioned(spark.read.schema(schema).parquet(staging), path)
+    return True
+
+
+def _in_months(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The touched partitions of a stored table; other months are not listed or read."""
+    months = [r[0] for r in touched.select(MONTH_PARTITION).distinct().collect()]
+    return stored.where(F.col(MONTH_PARTITION).isin(months)).join(touched, list(PARTITIONS), "left_semi")
+
+
 def store_clean_table(raw: DataFrame, path: str, parameters: Sequence[str] = POLLUTANTS) -> None:
     """Writes clean readings of ``raw`` as the stored clean table at ``path``."""
     _write_partitioned(with_partitions(clean_readings(raw, parameters), "datetime", CLEAN_BUCKET_KEY), path)
@@ -94,6 +109,8 @@ def merge_clean_table(
     Only the reading months the new loads touch are rewritten, and merging
     the same loads again changes nothing.
     """
+    if _finish_swap(spark, CLEAN_TABLE_SCHEMA, path, staging):
+        return
     candidates = latest_load(non_negative_filter(parameter_filter(new_rows, parameters))).select(*RAW_COLUMNS)
     candidates = with_partitions(candidates, "datetime", CLEAN_BUCKET_KEY)
     if not path_exists(spark, path):
@@ -101,7 +118,7 @@ def merge_clean_table(
         return
     touched = candidates.select(*PARTITIONS).distinct()
     stored = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
-    affected = stored.join(touched, list(PARTITIONS), "left_semi")
+    affected = _in_months(stored, touched)
     merged = latest_load(affected.select(*RAW_COLUMNS, *PARTITIONS).unionByName(candidates))
     _swap_in(spark, merged, path, staging)
 
@@ -146,6 +163,8 @@ def refresh_daily_table(
     pollutant) groups are cleaned and averaged again. Each reading's loads
     share one such group, so cleaning that subset is exact.
     """
+    if _finish_swap(spark, DAILY_TABLE_SCHEMA, path, staging):
+        return
     triples = touched_groups(new_rows)
     keys = ["location_id", "measurement_date", "parameter"]
     subset = source.withColumn("measurement_date", F.to_date("datetime")).join(triples, keys, "left_semi")
@@ -156,7 +175,7 @@ def refresh_daily_table(
         _write_partitioned(fresh, path)
         return
     touched = with_partitions(triples, "measurement_date", DAILY_BUCKET_KEY).select(*PARTITIONS).distinct()
-    stored = spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path).join(touched, list(PARTITIONS), "left_semi")
+    stored = _in_months(spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path), touched)
     kept = stored.join(triples, keys, "left_anti").select(*DAILY_COLUMNS, *PARTITIONS)
     _swap_in(spark, kept.unionByName(fresh.select(*DAILY_COLUMNS, *PARTITIONS)), path, staging)
 

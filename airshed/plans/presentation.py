@@ -80,6 +80,8 @@ def register_readings_table(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        if partitioned:
+            spark.sql(f"MSCK REPAIR TABLE {name}")  # finds partitions added since
         spark.sql(f"REFRESH TABLE {name}")
         return
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)

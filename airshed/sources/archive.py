@@ -22,7 +22,6 @@ from airshed.functions.csvtext import (
     without_cr,
 )
 from airshed.schema import ARCHIVE_FIELDS, LINES_SCHEMA, RAW_COLUMNS
-from airshed.sources.tables import spread
 
 STATUS_COLUMNS = ("path", "status", "bad_lines")
 STATUS_SCHEMA = "path string, status string, bad_lines bigint"
@@ -49,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``_header_ok`` and ``_ok``. Parsing is the costly step of a load, so
     callers that both judge and load reuse one parse.
     """
-    text = spread(lines).where(F.col("line_number") > 1).select(
+    text = lines.where(F.col("line_number") > 1).select(
         "path", "line_number", without_cr("line").alias("_t")
     )
     text = text.where(F.col("_t") != "")

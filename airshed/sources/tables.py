@@ -20,19 +20,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a DataFrame with fewer partitions than the cluster has cores.
-
-    Meant for CPU-heavy per-row work on inputs stored as a few large row
-    groups: a round-robin shuffle lets every core take part. Inputs already
-    split into enough partitions are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

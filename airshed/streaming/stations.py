@@ -29,6 +29,16 @@ def read_station_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*TABLE_COLUMNS)
 
 
+def _seed(spark: SparkSession, initial: DataFrame, table: str) -> None:
+    """Writes ``initial`` unless a completed write did so; adds what an interrupted one left out."""
+    if path_exists(spark, f"{table}/_SUCCESS"):
+        return
+    if path_exists(spark, table):
+        stored = spark.read.schema(TABLE_SCHEMA).parquet(table).select(*STATION_KEY)
+        initial = initial.join(stored, list(STATION_KEY), "left_anti")
+    _key_month(initial.select(*TABLE_COLUMNS)).write.mode("append").partitionBy("key_month").parquet(table)
+
+
 def capture_station_batches(
     spark: SparkSession,
     initial: DataFrame,
@@ -39,8 +49,7 @@ def capture_station_batches(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streams station batches from ``source`` into the table at ``table`` (seeded from ``initial``)."""
-    if not path_exists(spark, table):
-        _key_month(initial.select(*TABLE_COLUMNS)).write.partitionBy("key_month").parquet(table)
+    _seed(spark, initial, table)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         first = _key_month(keep_first(with_key(batch), STATION_KEY, arrival_order())).persist()

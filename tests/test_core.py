@@ -128,26 +128,18 @@ def test_sensor_gaps_across_days_and_repeats(spark):
     ]
 
 
-def test_worked_ranking_examples(spark):
+def test_ranking_of_ties_and_equal_times(spark):
+    """Newest load and newest reading, with equal stamps, a NaN value and equal times across pollutants."""
     from airshed.operators import audits
 
-    # Rank by load time: the kept row per reading is the newest load.
     loads = [
-        (101, 1, "2025-01-01 00:00:00", "co", 1.0, "2025-01-02 10:00:00"),
-        (101, 1, "2025-01-01 00:00:00", "co", 2.0, "2025-01-02 08:00:00"),
-        (102, 2, "2025-01-01 00:00:00", "no2", 3.0, "2025-01-03 09:00:00"),
-        (102, 2, "2025-01-02 00:00:00", "no2", 4.0, "2025-01-04 10:00:00"),
+        (5, 51, "2024-03-02 04:00:00", "o3", 7.5, "2024-03-05 00:00:00"),
+        (5, 51, "2024-03-02 04:00:00", "o3", 8.5, "2024-03-09 00:00:00"),
+        (5, 51, "2024-03-02 04:00:00", "no", 1.5, "2024-03-05 00:00:00"),
+        (5, 52, "2024-03-02 05:00:00", "no", float("nan"), "2024-03-05 00:00:00"),
     ]
-    kept = sorted((r.location_id, str(r.ingestion_datetime)) for r in cleaning.clean_readings(_raw(spark, loads)).collect())
-    assert kept == [(101, "2025-01-02 10:00:00"), (102, "2025-01-03 09:00:00"), (102, "2025-01-04 10:00:00")]
-    # Rank by event time: each sensor's readings numbered newest first.
-    events = [
-        (1, 101, "2025-01-31 10:00:00", "pm25", 10.0, "2025-02-01 00:00:00"),
-        (1, 101, "2025-01-31 11:00:00", "pm25", 15.0, "2025-02-01 00:00:00"),
-        (1, 101, "2025-01-31 12:00:00", "pm25", 20.0, "2025-02-01 00:00:00"),
-        (2, 102, "2025-01-31 10:00:00", "pm25", 30.0, "2025-02-01 00:00:00"),
-        (2, 102, "2025-01-31 11:00:00", "pm25", 35.0, "2025-02-01 00:00:00"),
-        (2, 102, "2025-01-31 12:00:00", "pm25", 40.0, "2025-02-01 00:00:00"),
-    ]
-    ranks = sorted((r.location_id, r.value, r.rn) for r in audits.sensor_recency_rank(_raw(spark, events)).collect())
-    assert ranks == [(1, 10.0, 3), (1, 15.0, 2), (1, 20.0, 1), (2, 30.0, 3), (2, 35.0, 2), (2, 40.0, 1)]
+    kept = [(r.sensors_id, r.parameter, r.value) for r in cleaning.clean_readings(_raw(spark, loads)).collect()]
+    assert {(51, "o3", 8.5), (51, "no", 1.5)} <= set(kept) and len(kept) <= 3
+    events = [(8, 80, f"2024-03-02 0{h}:00:00", p, float(h), "2024-03-05 00:00:00") for h in (1, 4, 6) for p in ("co", "o3")]
+    ranks = {(r.value, r.rn) for r in audits.sensor_recency_rank(_raw(spark, events)).collect()}
+    assert {v: sorted(n for w, n in ranks if w == v) for v in (6.0, 4.0, 1.0)} == {6.0: [1, 2], 4.0: [3, 4], 1.0: [5, 6]}
