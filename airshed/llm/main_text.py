@@ -170,7 +170,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
             depth[i], np.log1p(chars[i]), chars[i] / total, linked[i] / max(chars[i], 1), marks[i] / max(chars[i], 1),
             chars[i] / below[i], np.log(below[i]), nth / len(family), len(family),
             chars[i] / max(chars[p], 1) if i else 1, len(node.blocks), bool(above[i] & {"article", "main"}),
-        )
+        )
         if node.tag in _TAG_PLACE:
             rows[i, _TAG_PLACE[node.tag]] = 1
         for hint, column in _HINT_PLACE.items():
@@ -252,7 +252,7 @@ class Layout:
                 lambda: self.wrap("form", "newsletter search login subscribe signup form", f"<label>{self.text(1)}</label><input><p>{self.words()}</p>", bare=0.6),
                 lambda: self.wrap("div ul", "share social tags", self.links()),
             ]
-        )()
+        )()
 
     def article(self) -> str:
         def block() -> str:

@@ -25,7 +25,7 @@ ROUNDS, RATE = 150, 0.1
 FEATURES = (
     "log words", "word length", "upper share", "digit share", "symbol share", "space share", "mark share",
     "distinct words", "distinct runs", "commonest byte", "log lines", "distinct lines",
-)
+)
 _KIND = np.zeros(256, np.intp)  # 0 letters and others, then upper case, digits, symbols, space, marks
 for _i, _chars in enumerate(("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "#*$%&|<>{}[]\\^~=_@", " \t\n\r", ".,;:!?"), 1):
     _KIND[list(_chars.encode())] = _i

@@ -79,7 +79,7 @@ def test_quality_measures(spark):
         r = got[i]
         assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines, r.n_symbols) == (
             len(words), sum(map(len, words)), len(hit), len(lines) - len(set(lines)), len(re.findall(r"[#*$%&|<>]", text)),
-        )
+        )
         assert r.base_failed == (len(words) < 50 or 100 * len(hit) > 50 * len(words))
         assert not (r.base_failed and r.kept)
 
