@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import audits, catalog, cleaning, daily, keyed, latest, quality, reports
+from airshed.operators import audits, catalog, cleaning, daily, exposure, keyed, latest, quality, reports, site_details
 from airshed.plans import dashboard, loading, maintenance, presentation
 from airshed.schema import RAW_COLUMNS
 from airshed.session import run_folder, use_utc
@@ -231,6 +231,33 @@ def sensor_catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audits.sensor_catalog_coverage(_raw(spark, folder), catalog.current_sensors(_catalog(spark, folder)))
 
 
+def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which a sensor repeats one value hour after hour."""
+    return audits.stuck_sensor_runs(_clean(spark, folder))
+
+
+def readings_with_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean reading with the site details that the catalog listed at its time."""
+    return site_details.readings_with_site(_clean(spark, folder), _catalog(spark, folder))
+
+
+# Health limits and neighbors.
+
+def exceedance_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a location's average of a pollutant is above the limit for its unit."""
+    return exposure.exceedance_days(_clean(spark, folder))
+
+
+def eight_hour_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's highest eight-hour mean of ozone and carbon monoxide per location."""
+    return exposure.eight_hour_peaks(_clean(spark, folder))
+
+
+def neighbor_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location's daily average beside the median of locations within 25 km."""
+    return exposure.neighbor_comparison(_clean(spark, folder), catalog.current_catalog(_catalog(spark, folder)))
+
+
 # Charts.
 
 def parameter_timeseries(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from airshed.functions.calendar import measurement_date
 from airshed.functions.ordering import differs
 from airshed.operators.cleaning import CLEAN_CTE
-from airshed.operators.ordinal import with_ordinal
 from airshed.schema import READING_KEY
 
 
@@ -175,17 +174,41 @@ def approx_distinct_sensors(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
 def sensor_recency_rank(clean: DataFrame) -> DataFrame:
     """Numbers each sensor's readings from newest (rn = 1) to oldest, keeping every row.
 
-    Equal times are ordered by value (NaN first) and then parameter. The
-    numbering is range-partitioned, so a busy sensor spans many tasks.
+    Equal times are ordered by value (NaN first) and then parameter. A sensor
+    has one reading per pollutant and hour, which bounds its window.
     """
-    rows = clean.select("location_id", "sensors_id", "datetime", "parameter", "value")
-    order = [
-        F.col("datetime").desc_nulls_last(),
-        F.col("value").desc_nulls_last(),
-        F.col("parameter").asc_nulls_last(),
-    ]
-    return with_ordinal(rows, order, ["location_id", "sensors_id"], name="rn").select(
-        "location_id", "sensors_id", "datetime", "parameter", "value", "rn"
+    newest = Window.partitionBy("location_id", "sensors_id").orderBy(
+        F.col("datetime").desc_nulls_last(), F.col("value").desc_nulls_last(), F.col("parameter").asc_nulls_last()
+    )
+    return clean.select("location_id", "sensors_id", "datetime", "parameter", "value").withColumn(
+        "rn", F.row_number().over(newest).cast("long")
+    )
+
+
+def stuck_sensor_runs(clean: DataFrame, min_readings: int = 3) -> DataFrame:
+    """Stretches in which a sensor reports one value at least ``min_readings`` times in a row.
+
+    Successive readings lie at most an hour apart. NaN ends a run and is never
+    part of one; changes of label, coordinates or units do not matter.
+    """
+    series = ["location_id", "sensors_id", "parameter"]
+    in_time = Window.partitionBy(*series).orderBy("datetime")
+    step = F.unix_micros("datetime") - F.unix_micros(F.lag("datetime").over(in_time))
+    goes_on = (F.col("value") == F.lag("value").over(in_time)) & (step <= 3_600_000_000)
+    return (
+        clean.select(*series, "datetime", "value")
+        .withColumn("_starts", F.when(goes_on, 0).otherwise(1))
+        .withColumn("_run", F.sum("_starts").over(in_time))
+        .where(~F.isnan("value"))
+        .groupBy(*series, "_run")
+        .agg(
+            F.min("datetime").alias("run_start"),
+            F.max("datetime").alias("run_end"),
+            F.min("value").alias("value"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+        .where(F.col("readings") >= min_readings)
+        .drop("_run")
     )
 
 
@@ -374,3 +397,20 @@ SELECT coalesce(seen.location_id, listed.location_id) AS location_id,
        coalesce(seen.n, 0) AS row_count, listed_parameter, listed_units
 FROM seen FULL OUTER JOIN listed ON seen.location_id = listed.location_id AND seen.sensors_id = listed.sensors_id
 """
+
+STUCK_SENSOR_RUNS_SQL = (
+    "WITH "
+    + CLEAN_CTE
+    + """, steps AS (
+  SELECT *, lag(value) OVER series AS v, lag(datetime) OVER series AS t FROM clean
+  WINDOW series AS (PARTITION BY location_id, sensors_id, parameter ORDER BY datetime)
+), runs AS (
+  SELECT *, sum(CASE WHEN v = value AND datetime - t <= INTERVAL 1 HOUR THEN 0 ELSE 1 END) OVER (
+    PARTITION BY location_id, sensors_id, parameter ORDER BY datetime) AS run
+  FROM steps
+)
+SELECT location_id, sensors_id, parameter, min(datetime) AS run_start, max(datetime) AS run_end,
+       min(value) AS value, count(*) AS readings
+FROM runs WHERE CAST(value AS VARCHAR) <> 'nan' GROUP BY location_id, sensors_id, parameter, run HAVING count(*) >= 3
+"""
+)

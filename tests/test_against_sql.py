@@ -5,7 +5,7 @@ import os
 import pytest
 
 from airshed import jobs
-from airshed.operators import audits, catalog, cleaning, daily, keyed, latest, quality, reports
+from airshed.operators import audits, catalog, cleaning, daily, exposure, keyed, latest, quality, reports, site_details
 from airshed.sources import manifest
 from tests.helpers import assert_same_rows, duck
 
@@ -55,6 +55,11 @@ CASES = [
     ("backfill_pending_partitions", manifest.BACKFILL_PENDING_PARTITIONS_SQL),
     ("hourly_profile", audits.HOURLY_PROFILE_SQL),
     ("sensor_catalog_coverage", audits.SENSOR_CATALOG_COVERAGE_SQL),
+    ("stuck_sensor_runs", audits.STUCK_SENSOR_RUNS_SQL),
+    ("readings_with_site", site_details.READINGS_WITH_SITE_SQL),
+    ("exceedance_days", exposure.EXCEEDANCE_DAYS_SQL),
+    ("eight_hour_peaks", exposure.EIGHT_HOUR_PEAKS_SQL),
+    ("neighbor_comparison", exposure.NEIGHBOR_COMPARISON_SQL),
 ]
 
 ORDERED = [
