@@ -9,6 +9,8 @@ write them to a fresh folder under the shared checkpoint folder (see
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import audits, catalog, cleaning, daily, exposure, keyed, latest, quality, reports, site_details
@@ -17,10 +19,14 @@ from airshed.schema import RAW_COLUMNS
 from airshed.session import run_folder, use_utc
 from airshed.sources import catalog_file, manifest, tables
 from airshed.sources.archive import judge_files
+from airshed.sources.readings_table import append_readings
 from airshed.streaming import archive as archive_stream
 from airshed.streaming import readings as readings_stream
 from airshed.streaming import stations as station_stream
 
+# Root folder of the source archive's CSV files.
+ARCHIVE_BASE = "/data/aq-archive/records/csv.gz"
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return tables.readings(use_utc(spark), folder)
@@ -78,10 +84,35 @@ def sensor_recency_rank(spark: SparkSession, folder: str) -> DataFrame:
 def presentation_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the three presentation views over the readings table; returns their row counts."""
     use_utc(spark)
-    presentation.register_readings_table(
-        spark, "raw.air_quality", tables.table_path(folder, "air_quality_raw"), partitioned=False
+    path = tables.table_path(folder, "air_quality_raw")
+    table = f"raw.air_quality_{zlib.crc32(path.encode()):08x}"  # each folder's table has its own name
+    presentation.register_readings_table(spark, table, path, partitioned=False)
+    return presentation.publish_views(spark, table, "presentation")
+
+
+def load_and_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the archive months of the sites in a catalog file into a copy of the readings table.
+
+    The views are published before the load; returned are the daily statistics
+    that their view then shows.
+    """
+    run = run_folder(use_utc(spark), "load-and-publish")
+    name = f"run_{run.rsplit('-', 1)[1]}"
+    catalog_path, readings = f"{run}/locations", f"{run}/readings"
+    catalog_file.write_catalog_json(catalog.current_catalog(_catalog(spark, folder)), catalog_path)
+    append_readings(_raw(spark, folder), readings)
+    presentation.register_readings_table(spark, f"raw.{name}", readings)
+    presentation.publish_views(spark, f"raw.{name}", f"presentation_{name}")
+    loading.backfill(
+        spark,
+        loading.requests_from_catalog_file(spark, catalog_path, "2024-01", "2024-04", ARCHIVE_BASE),
+        _catalog(spark, folder),
+        tables.archive_listing(spark, folder),
+        tables.archive_lines(spark, folder),
+        f"raw.{name}",
+        f"{run}/report",
     )
-    return presentation.publish_views(spark, "raw.air_quality", "presentation")
+    return spark.table(f"presentation_{name}.daily_air_quality_stats")
 
 
 # Stored tables kept current.

@@ -7,6 +7,8 @@ republishing. Their SQL is tested equal to the DataFrame operators.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.schema import RAW_SCHEMA
@@ -67,21 +69,28 @@ GROUP BY location_id, location, to_date(datetime), CAST(dayofweek(datetime) - 1
 """
 
 
+def _plain(path: str) -> str:
+    """A path without its scheme's empty authority and final slash, to compare two spellings."""
+    return re.sub(r"^file:/*", "/", path).rstrip("/")
+
+
 def register_readings_table(
     spark: SparkSession, name: str, path: str, partitioned: bool = True
 ) -> None:
     """Names the readings stored at ``path`` as table ``name`` (its namespace created if absent).
 
-    An existing table of that name is pointed at ``path``; no data is moved
-    or removed either way.
+    A table already registered for ``path`` picks up partitions written by path
+    since; one that holds other data is left alone and raises a ValueError.
     """
     namespace = name.rsplit(".", 1)[0] if "." in name else None
     if namespace:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        if _plain(described["data_type"]) != _plain(path):
+            raise ValueError(f"table {name} holds the data at {described['data_type']}, not at {path}")
         if partitioned:
-            spark.sql(f"MSCK REPAIR TABLE {name}")  # finds partitions added since
+            spark.sql(f"MSCK REPAIR TABLE {name}")
         spark.sql(f"REFRESH TABLE {name}")
         return
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)

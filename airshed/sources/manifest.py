@@ -126,17 +126,21 @@ def pending_partitions(manifest: DataFrame, listing: DataFrame, readings: DataFr
     return pending.select(*MANIFEST_COLUMNS)
 
 
-def requested_files(manifest: DataFrame, listing: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Distinct delivered paths lying in (or below) a requested partition folder that has data.
+def requested_files(manifest: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Distinct delivered paths in (or below) a requested partition folder.
 
-    ``delivered`` holds the paths whose contents are at hand. Partitions
-    without a listed data file are skipped; inside the others every
-    delivered file counts, also one delivered after the listing was taken,
-    as a read of the folder would see it.
+    The archive's listing is not asked: it may be older than the delivery.
     """
-    folders = present_partitions(manifest, listing).select(partition_folder(F.col("path")).alias("folder"))
+    folders = manifest.select(partition_folder(F.col("path")).alias("folder")).distinct()
     paths = delivered.select("path").distinct()
-    return month_folders(paths).join(folders.distinct(), "folder", "left_semi").select("path").distinct()
+    return month_folders(paths).join(folders, "folder", "left_semi").select("path").distinct()
+
+
+def undelivered_partitions(manifest: DataFrame, listing: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Manifest rows whose partition has no data file, neither listed nor delivered."""
+    missing = missing_partitions(manifest, listing).withColumn("folder", partition_folder(F.col("path")))
+    found = month_folders(delivered.select("path").distinct()).select("folder").distinct()
+    return missing.join(found, "folder", "left_anti").select(*MANIFEST_COLUMNS)
 
 
 # The same results as standalone SQL (used by the tests), over backfill_requests, location_catalog, archive_listing and air_quality_raw.

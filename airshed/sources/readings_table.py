@@ -1,6 +1,8 @@
 """The append-only readings table, stored as Parquet partitioned by year and month.
 
-Paths may be any Hadoop URI. Appends are rebalanced by partition before
+A table is named by its path (any Hadoop URI, so it holds a slash) or by its
+catalog name. Loads through the catalog name register new partitions, so views
+over the table see the rows at once. Appends are rebalanced by partition before
 writing: Spark's adaptive execution splits a very large month into several
 writer tasks and merges small ones, so files stay near the advisory size.
 """
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.schema import RAW_COLUMNS, RAW_SCHEMA
+from airshed.schema import RAW_SCHEMA
 from airshed.sources.tables import conform
 
 PARTITION_COLUMNS = ("year", "month")
@@ -34,40 +36,30 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def create_readings_table(spark: SparkSession, path: str) -> None:
-    """Creates an empty readings table at ``path`` unless one exists; existing rows stay."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], RAW_SCHEMA).write.partitionBy(*PARTITION_COLUMNS).parquet(path)
+def create_readings_table(spark: SparkSession, table: str) -> None:
+    """Creates an empty readings table at path ``table`` unless one exists; existing rows stay.
+
+    A catalog table must exist already (see ``register_readings_table``).
+    """
+    if "/" in table and not path_exists(spark, table):
+        spark.createDataFrame([], RAW_SCHEMA).write.partitionBy(*PARTITION_COLUMNS).parquet(table)
 
 
-def read_readings_table(spark: SparkSession, path: str) -> DataFrame:
-    """The readings table at ``path`` with its columns in the canonical order."""
-    return conform(spark.read.schema(RAW_SCHEMA).parquet(path), RAW_SCHEMA)
+def read_readings_table(spark: SparkSession, table: str) -> DataFrame:
+    """The readings table with its columns in the canonical order."""
+    return conform(spark.read.schema(RAW_SCHEMA).parquet(table) if "/" in table else spark.table(table), RAW_SCHEMA)
 
 
-def append_readings(rows: DataFrame, path: str) -> None:
-    """Appends rows to the table at ``path``, partitioned by year and month."""
-    (
-        conform(rows, RAW_SCHEMA)
-        .hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("append")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+def append_readings(rows: DataFrame, table: str) -> None:
+    """Appends rows to the table, partitioned by year and month."""
+    rows = conform(rows, RAW_SCHEMA).hint("rebalance", *PARTITION_COLUMNS)
+    if "/" in table:
+        rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table)
+    else:
+        rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
 
 
-def rows_of_load(spark: SparkSession, path: str, ingested_at) -> DataFrame:
+def rows_of_load(spark: SparkSession, table: str, ingested_at) -> DataFrame:
     """The rows of one load, identified by its load stamp."""
     stamp = F.lit(ingested_at).cast("timestamp")
-    return read_readings_table(spark, path).where(F.col("ingestion_datetime") == stamp).select(*RAW_COLUMNS)
-
-
-def append_to_table(rows: DataFrame, table: str) -> None:
-    """Appends rows to a catalog readings table (see ``register_readings_table``).
-
-    Writing through the catalog registers new partitions and invalidates
-    cached file listings, so views over the table see the rows at once.
-    """
-    spark = rows.sparkSession
-    columns = spark.table(table).columns
-    conform(rows, RAW_SCHEMA).select(*columns).write.insertInto(table)
+    return read_readings_table(spark, table).where(F.col("ingestion_datetime") == stamp)

@@ -9,10 +9,13 @@ import re
 import pytest
 
 from airshed import jobs
+from airshed.operators.cleaning import clean_readings
+from airshed.operators.daily import daily_stats
 from airshed.plans import loading
 from airshed.schema import LINES_SCHEMA, LISTING_SCHEMA, REQUEST_SCHEMA
 from airshed.sources import archive, manifest, tables
 from airshed.sources.readings_table import read_readings_table
+from tests.helpers import assert_same_frames
 
 FIELDS = ["location_id", "sensors_id", "location", "datetime", "lat", "lon", "parameter", "units", "value"]
 INT = re.compile(r"-?[0-9]+")
@@ -208,11 +211,8 @@ def test_backfill_job_matches_brute_force(spark, medium):
     lines = tables.archive_lines(spark, medium)
     expected = brute_force_files([tuple(r) for r in lines.collect()])
     man = manifest.partition_manifest(tables.backfill_requests(spark, medium), tables.catalog(spark, medium))
-    listed = [r.path for r in tables.archive_listing(spark, medium).collect() if r.path.endswith(".csv.gz")]
     folders = {r.path[:-1] for r in man.collect()}
-    with_data = {f for f in folders if any(p.startswith(f) for p in listed)}
-    delivered = {r.path for r in lines.select("path").distinct().collect()}
-    wanted = {p for p in delivered if any(p.startswith(f) for f in with_data)}
+    wanted = {p for p in expected if any(p.startswith(f) for f in folders)}
     want = sorted((row for p, v in expected.items() if p in wanted for row in v[2]), key=repr)
     got = sorted((tuple(r)[:11] for r in jobs.backfill(spark, medium).collect()), key=repr)
     assert got == want
@@ -264,3 +264,29 @@ def test_file_round_trip(spark, tmp_path):
         (7, 71, 'Quay, "Old" Dock', "2024-02-01 07:00:00", 44.5, 7.5, 14.0, "01", 2024),
         (7, 72, "Quay", "2024-02-01 00:00:00", 44.5, 7.5, 0.5, "02", 2024),
     ]
+
+
+def test_load_shows_in_published_views(spark, medium):
+    """The view gives the daily statistics of the stored and the loaded rows together."""
+    raw = tables.readings(spark, medium)
+    lines = tables.archive_lines(spark, medium)
+    sites = {r.location_id for r in tables.catalog(spark, medium).collect()}
+    month = re.compile(re.escape(jobs.ARCHIVE_BASE) + r"/locationid=([0-9]+)/year=2024/month=0[1-4]/")
+    wanted = [p for (p,) in lines.select("path").distinct().collect() if (m := month.match(p)) and int(m[1]) in sites]
+    loaded = archive.file_readings(lines.where(lines["path"].isin(wanted)), dt.datetime(2030, 1, 1))
+    want = daily_stats(clean_readings(raw.unionByName(loaded)))
+    got = jobs.load_and_publish(spark, medium)
+    assert loaded.count() > 0 and got.count() > 0
+    assert_same_frames(got, want)
+
+
+def test_late_delivery_is_loaded_and_not_missing(spark, tmp_path):
+    """A listing older than the delivery names none of the files that load."""
+    req = _requests(spark, [(1, "2024-04", "2024-05", [1, 8])])
+    sites = spark.createDataFrame([(1,)], "location_id long")
+    lines_df, _ = _lines_df(spark, HANDMADE)
+    result = loading.backfill(spark, req, sites, spark.createDataFrame([], LISTING_SCHEMA), lines_df,
+                              str(tmp_path / "t"), str(tmp_path / "r"))
+    assert result.appended.count() == 2
+    missing = sorted((r.location_id, r.month) for r in result.missing.collect())
+    assert missing == [(1, "05"), (8, "04"), (8, "05")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airshed.operators import catalog, cleaning, daily
 from airshed.plans import maintenance, presentation
 from airshed.sources import catalog_file, tables
-from airshed.sources.readings_table import append_readings, append_to_table, create_readings_table
+from airshed.sources.readings_table import append_readings, create_readings_table
 from tests.helpers import assert_same_frames
 from tests.test_core import as_text
 
@@ -54,7 +54,7 @@ def test_views_follow_appends(spark, small, tmp_path):
     presentation.register_readings_table(spark, "rawtest.air_quality", path)
     counts = {r.view_name: r.row_count for r in presentation.publish_views(spark, "rawtest.air_quality", "prestest").collect()}
     assert counts["air_quality"] == cleaning.clean_readings(first).count()
-    append_to_table(raw.where(F.col("ingestion_datetime") >= F.lit("2024-01-10").cast("timestamp")), "rawtest.air_quality")
+    append_readings(raw.where(F.col("ingestion_datetime") >= F.lit("2024-01-10").cast("timestamp")), "rawtest.air_quality")
     assert as_text(spark.table("prestest.air_quality")) == as_text(cleaning.clean_readings(raw))
     assert_same_frames(spark.table("prestest.daily_air_quality_stats"), daily.daily_stats(cleaning.clean_readings(raw)))
 
