@@ -10,10 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.ordering import asc_first, null_safe_on
+from airshed.functions.ordering import asc_first
 from airshed.operators.cleaning import (
     CLEAN_CTE,
     keep_first,
@@ -169,44 +169,19 @@ def content_order() -> list[Column]:
     return asc_first("ingestion_datetime", "sensors_id", "location", "lat", "lon", "month", "year")
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
-    """Each row repeated ``times`` times, generated in chunks of at most ``chunk`` rows.
-
-    The chunks of one heavily repeated row are shuffled apart first, so no
-    single task has to emit all of its copies.
-    """
-    cols = [c for c in rows.columns if c != times]
-    chunks = rows.where(F.col(times) > 0).select(
-        *cols,
-        F.col(times).alias("_times"),
-        F.explode(F.sequence(F.lit(0), F.ceil(F.col(times) / F.lit(chunk)).cast("long") - 1)).alias("_chunk"),
-    )
-    spread = chunks.repartition(F.xxhash64(*cols, "_chunk"))
-    size = F.least(F.lit(chunk), F.col("_times") - F.col("_chunk") * F.lit(chunk)).cast("int")
-    return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size)).alias("_one")).select(*cols)
-
-
 def duplicate_rows(
     df: DataFrame, keys: Sequence[str] = CONTENT_KEY, order: Sequence[Column] | None = None
 ) -> DataFrame:
     """Every row repeating the key of an earlier row (by default the reading content).
 
-    Rows are ordered within a key by ``order`` (default: earliest load,
-    then sensor and the other columns, NULLs first); all but the first are
-    returned, repeated rows staying repeated. Copies are counted per
-    distinct row with partial aggregation, each key's first row gives back
-    one copy, and the remaining copies are regenerated in bounded chunks,
-    so a key held by a third of the table is never gathered in one task.
+    Rows are ordered within a key by ``order`` (default: earliest load, then
+    sensor and the other columns, NULLs first); all but the first are returned,
+    repeated rows staying repeated. A key's rows are the loads of one reading;
+    its window sorts on disk if they should be very many.
     """
-    columns = df.columns
     order = content_order() if order is None else list(order)
-    firsts = keep_first(df, keys, order).withColumn("_first", F.lit(1))
-    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    marked = copies.join(firsts, null_safe_on(copies, firsts, columns), "left").select(
-        *[copies[c] for c in columns],
-        (F.col("_copies") - F.coalesce(F.col("_first"), F.lit(0))).alias("_extra"),
-    )
-    return repeat_rows(marked, "_extra")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") > 1).drop("_place")
 
 
 def drop_duplicate_rows(
@@ -254,37 +229,30 @@ def _passing(raw: DataFrame, parameters: Sequence[str]) -> DataFrame:
 def quality_audit_report(raw: DataFrame, parameters: Sequence[str] = POLLUTANTS) -> DataFrame:
     """How many rows each standard check flags, one row per check.
 
-    The table is read and shuffled once: rows are counted per distinct row
-    (copies combine before the shuffle), and every check is a sum over that
-    smaller table or over a coarser regrouping of it. Spark computes the
-    shared aggregation once for all branches.
+    The table is read once: rows are counted per distinct row (copies combine
+    before the shuffle), and every check is a sum over that smaller table or over
+    a coarser regrouping of it. Spark computes the shared aggregation once.
     """
     copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    listed = F.col("parameter").isin(list(parameters))
+    listed = F.coalesce(F.col("parameter").isin(list(parameters)), F.lit(False))
     n = F.col("_n")
-    simple = copies.agg(
-        F.sum(F.when(F.col("value").isNull(), n)).alias("null_value"),
-        F.sum(F.when(F.isnan("value"), n)).alias("nan_value"),
-        F.sum(F.when(F.col("value") < 0, n)).alias("negative_value"),
-        F.sum(F.when(F.col("parameter").isNull() | ~listed, n)).alias("unlisted_parameter"),
-        F.sum(n - 1).alias("exact_repeat"),
-    )
-    simple = simple.select(
-        F.expr(
-            "stack(5, 'null_value', null_value, 'nan_value', nan_value, "
-            "'negative_value', negative_value, 'unlisted_parameter', unlisted_parameter, "
-            "'exact_repeat', exact_repeat) AS (check, row_count)"
-        )
-    )
-    content = (
-        copies.groupBy(*CONTENT_KEY).agg(F.sum("_n").alias("_k"))
-        .agg(F.sum(F.col("_k") - 1).alias("row_count"))
-        .select(F.lit("content_duplicate").alias("check"), "row_count")
-    )
-    superseded = (
-        _passing(copies, parameters).groupBy(*READING_KEY).agg(F.sum("_n").alias("_k"))
-        .agg(F.sum(F.col("_k") - 1).alias("row_count"))
-        .select(F.lit("superseded").alias("check"), "row_count")
+
+    def surplus(keys: Sequence[str], counted: Column) -> DataFrame:
+        """Counted rows beyond the first of each key. No filter, which would split the shared aggregation."""
+        per_key = copies.groupBy(*keys).agg(F.sum(F.when(counted, n).otherwise(0)).alias("_k"))
+        return per_key.agg(F.sum(F.greatest(F.col("_k") - 1, F.lit(0))).alias("row_count"))
+
+    checks = {
+        "null_value": F.when(F.col("value").isNull(), n),
+        "nan_value": F.when(F.isnan("value"), n),
+        "negative_value": F.when(F.col("value") < 0, n),
+        "unlisted_parameter": F.when(~listed, n),
+        "exact_repeat": n - 1,
+    }
+    simple = copies.agg(*[F.sum(v).alias(k) for k, v in checks.items()]).unpivot([], list(checks), "check", "row_count")
+    content = surplus(CONTENT_KEY, F.lit(True)).select(F.lit("content_duplicate").alias("check"), "row_count")
+    superseded = surplus(READING_KEY, listed & (F.col("value") >= 0)).select(
+        F.lit("superseded").alias("check"), "row_count"
     )
     return (
         simple.unionByName(content)

@@ -46,3 +46,15 @@ def test_column_pruning(spark, small):
     plan = _plan(jobs.load_history(spark, small))
     read = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "value" not in read and "location:" not in read and "ingestion_datetime" in read
+
+
+def test_audit_report_reads_the_table_once(spark, small):
+    report = jobs.quality_audit_report(spark, small)
+    report.collect()
+    final = _plan(report).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+
+
+def test_duplicates_take_one_shuffle(spark, small):
+    plan = _plan(jobs.duplicate_rows(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1

@@ -31,12 +31,6 @@ def test_duplicate_split_with_hot_key(spark):
     assert quality.duplicate_rows(firsts).count() == 0
 
 
-def test_repeat_rows_in_chunks(spark):
-    df = spark.createDataFrame([("a", 25), ("b", 0), ("c", 7)], "k string, n long")
-    got = Counter(r.k for r in quality.repeat_rows(df, "n", chunk=4).collect())
-    assert got == Counter({"a": 25, "c": 7})
-
-
 def test_ordinal_splits_identical_rows(spark):
     same = (1, dt.datetime(2024, 3, 1), "ST1", dt.datetime(2024, 1, 1), 1.0, 2.0)
     batch = spark.createDataFrame([same] * 4000 + [(2, dt.datetime(2024, 3, 2), "ST2", None, None, None)],

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from airshed.operators import cleaning, daily, keyed, latest
@@ -100,3 +101,24 @@ def test_archive_stream_restart(spark, small, tmp_path):
     cols = [c for c in RAW_COLUMNS if c != "ingestion_datetime"]
     want = archive.file_readings(lines, F.lit("2024-05-01").cast("timestamp")).select(*cols)
     assert as_text(got.select(*cols)) == as_text(want)
+
+
+def test_archive_stream_interrupted_while_appending(spark, small, tmp_path, monkeypatch):
+    """A run that stops after part of a batch is stored adds only the rest when it resumes."""
+    landing = str(tmp_path / "landing")
+    tables.archive_lines(spark, small).write.parquet(f"{landing}/first")
+    args = (f"{landing}/*", str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck"))
+    append = archive_stream.append_readings
+
+    def stop(rows, table):
+        append(rows.where("pmod(xxhash64(location_id, datetime), 2) = 0"), table)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped for the test"):
+        patched.setattr(archive_stream, "append_readings", stop)
+        archive_stream.ingest_file_stream(spark, *args)
+    got = archive_stream.ingest_file_stream(spark, *args)
+    cols = [c for c in RAW_COLUMNS if c != "ingestion_datetime"]
+    want = archive.file_readings(tables.archive_lines(spark, small), F.lit("2024-05-01").cast("timestamp"))
+    assert as_text(got.select(*cols)) == as_text(want.select(*cols))
+    assert got.select("ingestion_datetime").distinct().count() == 1
