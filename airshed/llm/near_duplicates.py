@@ -5,16 +5,18 @@ function splits the set into bins and keeps each bin's smallest value; an
 empty bin borrows from a bin that a fixed random sequence picks for it. Bands
 of bins put similar sets into common buckets. In each bucket every set is
 compared with two hubs only, so a bucket of n sets yields at most 2n pairs, and
-each pair is confirmed on the full sets.
+each pair is confirmed on the full sets. Buckets that still hold sets of several
+groups then get new hubs, until a turn finds no further link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.words import mix, runs_of, word_hashes
@@ -107,14 +109,14 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (member, hub) from buckets, each set with the bucket's two hubs.
+def _candidates(entries: DataFrame, percent: int, *varied: str | Column) -> DataFrame:
+    """Pairs (member, hub) of different groups: each set of a bucket with the bucket's two hubs.
 
-    Hubs are the sets with the lowest and the highest hashed id, so most
-    buckets of a group agree on them and few distinct pairs remain.
+    Hubs are the sets with the lowest and the highest hashed id. ``varied`` is
+    hashed with it; without it, most buckets of a group agree on their hubs and
+    few distinct pairs remain.
     """
-    entries = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    me = F.struct(F.xxhash64("doc_id").alias("rank"), "doc_id", "n_shingles")
+    me = F.struct(F.xxhash64("doc_id", *varied).alias("rank"), "doc_id", "n_shingles", "component")
     hubs = (
         entries.groupBy("bucket")
         .agg(F.min(me).alias("low"), F.max(me).alias("high"))
@@ -124,12 +126,43 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     small, large = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
     return (
         entries.join(hubs, "bucket")
-        .where((F.col("doc_id") != F.col("hub.doc_id")) & (100 * small >= percent * large))
+        .where((F.col("component") != F.col("hub.component")) & (100 * small >= percent * large))
         .select(F.col("doc_id").alias("member"), F.col("hub.doc_id").alias("hub"))
         .distinct()
     )
 
 
+def _unsettled(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries of buckets with several groups; in up to three sets, two hubs have met all others."""
+    named = (
+        entries.drop("component")
+        .join(groups, F.col("doc_id") == F.col("node"), "left")
+        .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    )
+    open_buckets = (
+        named.groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("n > 3 AND low != high")
+    )
+    return named.join(open_buckets, "bucket", "left_semi")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough; a hub's text goes with at most STAR_CHUNK others."""
+    chunks = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / STAR_CHUNK).alias("chunks"))
+    pairs = pairs.join(chunks, "hub").withColumn("chunk", F.pmod(F.xxhash64("member"), "chunks"))
+    stars = pairs.select("hub", "chunk", "member").union(
+        pairs.select("hub", "chunk", F.col("hub").alias("member")).distinct()
+    )
+    return (
+        stars.join(docs, F.col("member") == F.col("doc_id"))
+        .select("hub", "chunk", "member", "text", (F.col("member") != F.col("hub")).alias("leaf"))
+        .repartition("hub", "chunk")
+        .sortWithinPartitions("hub", "chunk", "leaf")
+        .mapInPandas(_confirm_batches(shingle, percent), "member long, hub long")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -154,23 +187,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     same = ["set_a", "set_b", "n_shingles"]
     lowest = linkable.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     copies = linkable.join(lowest, same).where("doc_id != first_id").select("doc_id", "first_id")
-    sets = linkable.join(lowest, same).where("doc_id = first_id").select("doc_id", "n_shingles", "buckets")
-
-    _candidates(sets, percent).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    chunks = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / STAR_CHUNK).alias("chunks"))
-    pairs = pairs.join(chunks, "hub").withColumn("chunk", F.pmod(F.xxhash64("member"), "chunks"))
-    stars = pairs.select("hub", "chunk", "member").union(
-        pairs.select("hub", "chunk", F.col("hub").alias("member")).distinct()
-    )
-    links = (
-        stars.join(docs, F.col("member") == F.col("doc_id"))
-        .select("hub", "chunk", "member", "text", (F.col("member") != F.col("hub")).alias("leaf"))
-        .repartition("hub", "chunk")
-        .sortWithinPartitions("hub", "chunk", "leaf")
-        .mapInPandas(_confirm_batches(shingle, percent), "member long, hub long")
+    entries = (
+        linkable.join(lowest, same)
+        .where("doc_id = first_id")
+        .select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles", F.col("doc_id").alias("component"))
     )
-    groups = connected_components(links.union(copies))
+    groups = None
+    for turn in count():
+        candidates = _candidates(entries, percent, *([F.lit(turn), "bucket"] if turn else []))
+        candidates.write.parquet(f"{folder}/pairs-{turn}")
+        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
+        _confirmed(pairs, docs, shingle, percent).write.parquet(f"{folder}/links-{turn}")
+        links = spark.read.parquet(f"{folder}/links-{turn}")
+        if turn and links.isEmpty():
+            break
+        groups = connected_components(links.union(groups if turn else copies))
+        _unsettled(entries, groups).write.parquet(f"{folder}/entries-{turn}")
+        entries = spark.read.parquet(f"{folder}/entries-{turn}")
     return prints.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         "n_shingles",

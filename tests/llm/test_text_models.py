@@ -61,6 +61,25 @@ def test_near_duplicate_groups(spark):
     assert got[None].component_id is None and got[None].kept
 
 
+def test_copies_that_are_near_only_to_their_original(spark):
+    """Each copy changes its own words, so copies are linked by the original alone."""
+    rng = random.Random(4)
+    original = _text(rng, 400).split()
+    texts = []
+    for _ in range(60):
+        copy = original[:]
+        for at in rng.sample(range(5, 395), 9):
+            copy[at] = f"own{rng.random()}"
+        texts.append(" ".join(copy))
+    # The original's hashed id lies in the middle, so no bucket begins with it as a hub.
+    middle = sorted(spark.range(61).selectExpr("xxhash64(id)", "id").collect())[30][1]
+    texts.insert(middle, " ".join(original))
+    first, second = (set(near_duplicates.shingle_set(t, 4).tolist()) for t in [t for i, t in enumerate(texts) if i != middle][:2])
+    assert 100 * len(first & second) < 80 * len(first | second)
+    found = near_duplicates.near_duplicates(_docs(spark, [(i, t, None) for i, t in enumerate(texts)]), 4, 80)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_shared_passages(spark):
     rng = random.Random(5)
     shared, short = _text(rng, 70), _text(rng, 40)
