@@ -16,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.words import mix, runs_of, word_hashes
@@ -109,14 +109,13 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def _candidates(entries: DataFrame, percent: int, *varied: str | Column) -> DataFrame:
+def _candidates(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (member, hub) of different groups: each set of a bucket with the bucket's two hubs.
 
-    Hubs are the sets with the lowest and the highest hashed id. ``varied`` is
-    hashed with it; without it, most buckets of a group agree on their hubs and
-    few distinct pairs remain.
+    Hubs are the sets with the lowest and the highest hashed id, so most buckets
+    of a group agree on them and few distinct pairs remain. Each turn hashes anew.
     """
-    me = F.struct(F.xxhash64("doc_id", *varied).alias("rank"), "doc_id", "n_shingles", "component")
+    me = F.struct(F.xxhash64(*([F.lit(turn)] if turn else []), "doc_id").alias("rank"), "doc_id", "n_shingles", "component")
     hubs = (
         entries.groupBy("bucket")
         .agg(F.min(me).alias("low"), F.max(me).alias("high"))
@@ -194,8 +193,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     )
     groups = None
     for turn in count():
-        candidates = _candidates(entries, percent, *([F.lit(turn), "bucket"] if turn else []))
-        candidates.write.parquet(f"{folder}/pairs-{turn}")
+        _candidates(entries, percent, turn).write.parquet(f"{folder}/pairs-{turn}")
         pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
         _confirmed(pairs, docs, shingle, percent).write.parquet(f"{folder}/links-{turn}")
         links = spark.read.parquet(f"{folder}/links-{turn}")
