@@ -5,8 +5,9 @@ function splits the set into bins and keeps each bin's smallest value; an
 empty bin borrows from a bin that a fixed random sequence picks for it. Bands
 of bins put similar sets into common buckets. In each bucket every set is
 compared with two hubs only, so a bucket of n sets yields at most 2n pairs, and
-each pair is confirmed on the full sets. Buckets that still hold sets of several
-groups then get new hubs, until a turn finds no further link.
+each pair is confirmed on the full sets. The first hub is the set with the fullest
+buckets: an original shares more of them than its copies do. Buckets that still hold
+sets of several groups then get new hubs, until a turn finds no further link.
 """
 
 from __future__ import annotations
@@ -109,18 +110,32 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
+def _shared_entries(sets: DataFrame) -> DataFrame:
+    """One row per set and bucket that holds other sets too."""
+    entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
+    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return entries.join(shared, "bucket")
+
+
+def _with_fullness(entries: DataFrame) -> DataFrame:
+    """Adds how full a set's buckets are; a whole number, so that equal runs pick equal hubs."""
+    fullness = entries.groupBy("doc_id").agg(F.sum((16 * F.log2("n")).cast("long")).alias("fullness"))
+    return entries.join(fullness, "doc_id").withColumn("component", F.col("doc_id"))
+
+
 def _candidates(entries: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (member, hub) of different groups: each set of a bucket with the bucket's two hubs.
 
-    Hubs are the sets with the lowest and the highest hashed id, so most buckets
-    of a group agree on them and few distinct pairs remain. Each turn hashes anew.
+    Hubs are the sets with the lowest and the highest hashed id, in the first turn
+    that with the fullest buckets in place of the latter. So most buckets of a group
+    agree on them and few distinct pairs remain. Each turn hashes anew.
     """
-    me = F.struct(F.xxhash64(*([F.lit(turn)] if turn else []), "doc_id").alias("rank"), "doc_id", "n_shingles", "component")
+    rank = F.xxhash64(F.lit(turn), "doc_id")
+    hub = F.struct("doc_id", "n_shingles", "component")
     hubs = (
         entries.groupBy("bucket")
-        .agg(F.min(me).alias("low"), F.max(me).alias("high"))
-        .where("low.doc_id != high.doc_id")
-        .select("bucket", F.explode(F.array("low", "high")).alias("hub"))
+        .agg(F.min_by(hub, rank).alias("low"), F.max_by(hub, F.struct("fullness", rank) if turn == 0 else rank).alias("high"))
+        .select("bucket", F.explode(F.array_distinct(F.array("low", "high"))).alias("hub"))
     )
     small, large = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
     return (
@@ -134,7 +149,7 @@ def _candidates(entries: DataFrame, percent: int, turn: int) -> DataFrame:
 def _unsettled(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries of buckets with several groups; in up to three sets, two hubs have met all others."""
     named = (
-        entries.drop("component")
+        entries.select("bucket", "doc_id", "n_shingles")
         .join(groups, F.col("doc_id") == F.col("node"), "left")
         .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     )
@@ -186,11 +201,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     same = ["set_a", "set_b", "n_shingles"]
     lowest = linkable.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     copies = linkable.join(lowest, same).where("doc_id != first_id").select("doc_id", "first_id")
-    entries = (
-        linkable.join(lowest, same)
-        .where("doc_id = first_id")
-        .select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles", F.col("doc_id").alias("component"))
-    )
+    _shared_entries(linkable.join(lowest, same).where("doc_id = first_id")).write.parquet(f"{folder}/entries")
+    entries = _with_fullness(spark.read.parquet(f"{folder}/entries"))
     groups = None
     for turn in count():
         _candidates(entries, percent, turn).write.parquet(f"{folder}/pairs-{turn}")

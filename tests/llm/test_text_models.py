@@ -72,7 +72,7 @@ def test_copies_that_are_near_only_to_their_original(spark):
             copy[at] = f"own{rng.random()}"
         texts.append(" ".join(copy))
     # The original's hashed id lies in the middle, so no bucket begins with it as a hub.
-    middle = sorted(spark.range(61).selectExpr("xxhash64(id)", "id").collect())[30][1]
+    middle = sorted(spark.range(61).selectExpr("xxhash64(0, id)", "id").collect())[30][1]
     texts.insert(middle, " ".join(original))
     first, second = (set(near_duplicates.shingle_set(t, 4).tolist()) for t in [t for i, t in enumerate(texts) if i != middle][:2])
     assert 100 * len(first & second) < 80 * len(first | second)
