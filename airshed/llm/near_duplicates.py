@@ -4,10 +4,10 @@ A document's set holds the hashes of its distinct word shingles. One hash
 function splits the set into bins and keeps each bin's smallest value; an
 empty bin borrows from a bin that a fixed random sequence picks for it. Bands
 of bins put similar sets into common buckets. In each bucket every set is
-compared with two hubs only, so a bucket of n sets yields at most 2n pairs, and
-each pair is confirmed on the full sets. The first hub is the set with the fullest
-buckets: an original shares more of them than its copies do. Buckets that still hold
-sets of several groups then get new hubs, until a turn finds no further link.
+compared with few hubs only, and each pair is confirmed on the full sets. In the
+first turn each set meets one hub, the one with the fullest buckets: an original
+shares more of them than its copies do. Buckets that still hold sets of several
+groups then get two hubs, new ones in each turn, until a turn finds no further link.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
 # Bins that an empty bin tries in turn.
 _PICKS = (mix(np.arange(512 * BINS, dtype=np.uint64)) % np.uint64(BINS)).astype(np.intp).reshape(512, BINS)
+# Size of the filter that keeps texts without candidates out of the shuffle: 8 MB in all.
+FILTER_BITS = 1 << 26
 # Documents compared with one copy of a hub's text.
 STAR_CHUNK = 256
 
@@ -124,43 +126,64 @@ def _with_fullness(entries: DataFrame) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs (member, hub) of different groups: each set of a bucket with the bucket's two hubs.
+    """Pairs (member, hub) of different groups that share a bucket.
 
-    Hubs are the sets with the lowest and the highest hashed id, in the first turn
-    that with the fullest buckets in place of the latter. So most buckets of a group
-    agree on them and few distinct pairs remain. Each turn hashes anew.
+    A bucket's hubs are the sets with the lowest and the highest hashed id; in the
+    first two turns the latter is the set with the fullest buckets. So most buckets
+    of a group agree on their hubs and few distinct pairs remain. In the first turn
+    each set keeps only the fullest of its hubs, in later ones all of them.
     """
     rank = F.xxhash64(F.lit(turn), "doc_id")
-    hub = F.struct("doc_id", "n_shingles", "component")
+    hub = F.struct("fullness", "doc_id", "n_shingles", "component")
+    high = F.max(hub) if turn < 2 else F.max_by(hub, rank)
     hubs = (
         entries.groupBy("bucket")
-        .agg(F.min_by(hub, rank).alias("low"), F.max_by(hub, F.struct("fullness", rank) if turn == 0 else rank).alias("high"))
-        .select("bucket", F.explode(F.array_distinct(F.array("low", "high"))).alias("hub"))
+        .agg(F.array_distinct(F.array(high, *([F.min_by(hub, rank)] if turn else []))).alias("hubs"))
+        .select("bucket", F.explode("hubs").alias("hub"))
     )
     small, large = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
-    return (
-        entries.join(hubs, "bucket")
-        .where((F.col("component") != F.col("hub.component")) & (100 * small >= percent * large))
-        .select(F.col("doc_id").alias("member"), F.col("hub.doc_id").alias("hub"))
-        .distinct()
+    met = entries.join(hubs, "bucket").where(
+        (F.col("component") != F.col("hub.component")) & (100 * small >= percent * large)
     )
+    if turn:
+        return met.select(F.col("doc_id").alias("member"), F.col("hub.doc_id").alias("hub")).distinct()
+    fullest = met.groupBy(F.col("doc_id").alias("member")).agg(F.max("hub").alias("hub"))
+    return fullest.select("member", F.col("hub.doc_id").alias("hub"))
 
 
-def _unsettled(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Entries of buckets with several groups; in up to three sets, two hubs have met all others."""
+def _unsettled(entries: DataFrame, groups: DataFrame, settled: int) -> DataFrame:
+    """Entries of buckets with several groups and more sets than ``settled``."""
     named = (
-        entries.select("bucket", "doc_id", "n_shingles")
+        entries.drop("component")
         .join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+        .select("bucket", "doc_id", "n_shingles", "fullness", F.coalesce("component", "doc_id").alias("component"))
     )
     open_buckets = (
         named.groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("n > 3 AND low != high")
+        .where((F.col("n") > settled) & (F.col("low") != F.col("high")))
     )
     return named.join(open_buckets, "bucket", "left_semi")
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with an id of ``ids`` and few others, found without a shuffle of texts.
+
+    Hashed ids set bits of a bitmap of fixed size, which is broadcast in blocks.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
+    blocks = ids.groupBy(F.bitmap_bucket_number(place(ids.columns[0])).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place(ids.columns[0]))).alias("bits")
+    )
+    at = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        docs.join(F.broadcast(blocks), F.bitmap_bucket_number(place("doc_id")) == F.col("block"))
+        .where(F.getbit(byte, (at % 8).cast("int")) == 1)
+        .select(*docs.columns)
+    )
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough; a hub's text goes with at most STAR_CHUNK others."""
     chunks = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / STAR_CHUNK).alias("chunks"))
@@ -169,7 +192,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
         pairs.select("hub", "chunk", F.col("hub").alias("member")).distinct()
     )
     return (
-        stars.join(docs, F.col("member") == F.col("doc_id"))
+        stars.join(_texts_of(docs, stars.select("member")), F.col("member") == F.col("doc_id"))
         .select("hub", "chunk", "member", "text", (F.col("member") != F.col("hub")).alias("leaf"))
         .repartition("hub", "chunk")
         .sortWithinPartitions("hub", "chunk", "leaf")
@@ -205,14 +228,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     entries = _with_fullness(spark.read.parquet(f"{folder}/entries"))
     groups = None
     for turn in count():
-        _candidates(entries, percent, turn).write.parquet(f"{folder}/pairs-{turn}")
+        found = _candidates(entries, percent, turn)
+        if turn:
+            tried = spark.read.parquet(*[f"{folder}/pairs-{t}" for t in range(turn)])
+            found = found.join(tried, ["member", "hub"], "left_anti")
+        found.write.parquet(f"{folder}/pairs-{turn}")
         pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
         _confirmed(pairs, docs, shingle, percent).write.parquet(f"{folder}/links-{turn}")
         links = spark.read.parquet(f"{folder}/links-{turn}")
         if turn and links.isEmpty():
             break
         groups = connected_components(links.union(groups if turn else copies))
-        _unsettled(entries, groups).write.parquet(f"{folder}/entries-{turn}")
+        # Two hubs have met all others in a bucket of up to three sets; in the second turn they may be one.
+        _unsettled(entries, groups, min(turn + 1, 3)).write.parquet(f"{folder}/entries-{turn}")
         entries = spark.read.parquet(f"{folder}/entries-{turn}")
     return prints.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
