@@ -3,17 +3,16 @@
 A document's set holds the hashes of its distinct word shingles. One hash
 function splits the set into bins and keeps each bin's smallest value; an
 empty bin borrows from a bin that a fixed random sequence picks for it. Bands
-of bins put similar sets into common buckets. In each bucket every set is
-compared with few hubs only, and each pair is confirmed on the full sets. In the
-first turn each set meets one hub, the one with the fullest buckets: an original
-shares more of them than its copies do. Buckets that still hold sets of several
-groups then get two hubs, new ones in each turn, until a turn finds no further link.
+of bins put similar sets into common buckets. First each set is compared with one
+hub, the one with the fullest buckets: an original shares more of them than its
+copies do, so large groups are linked by few comparisons. Buckets that still hold
+sets of several groups are then compared fully, so that every two sets with a
+common bucket are either in one group already or compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -32,6 +31,10 @@ _PICKS = (mix(np.arange(512 * BINS, dtype=np.uint64)) % np.uint64(BINS)).astype(
 FILTER_BITS = 1 << 26
 # Documents compared with one copy of a hub's text.
 STAR_CHUNK = 256
+# Shingles of the sets of a bucket that are compared at a time, and what each set counts on top of its own.
+CELL_SHINGLES, SET_SHINGLES = 1 << 19, 1 << 9
+# Shingles counted by one matrix product.
+PRODUCT_SHINGLES = 1 << 11
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -112,6 +115,65 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets are similar enough to which; common values are counted by matrix products."""
+    sizes = np.array([len(s) for s in sets])
+    if len(sets) == 2:
+        common = np.diag(sizes)
+        common[0, 1] = common[1, 0] = _common(*sets)
+    else:
+        values = np.concatenate(sets)
+        order = np.argsort(values, kind="stable")
+        values, row = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        again = np.concatenate([[False], values[1:] == values[:-1]])
+        shared = again | np.append(again[1:], False)
+        row, column = row[shared], np.cumsum(~again[shared]) - 1
+        common = np.zeros((len(sets), len(sets)))
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, PRODUCT_SHINGLES):
+            low, high = np.searchsorted(column, [start, start + PRODUCT_SHINGLES])
+            held = np.zeros((len(sets), int(column[high - 1]) - start + 1), np.float32)
+            held[row[low:high], column[low:high] - start] = 1
+            common += held @ held.T
+    return 100 * common >= percent * (sizes[:, None] + sizes - common)
+
+
+def _links_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """One link from each set to the first one of its group."""
+    near, links = similar_sets(sets, percent), []
+    left = np.ones(len(sets), bool)
+    for first in range(len(sets)):
+        todo = [first] if left[first] else []
+        left[first] = False
+        while todo:
+            reached = np.flatnonzero(near[todo.pop()] & left)
+            left[reached] = False
+            links += [(ids[i], ids[first]) for i in reached]
+            todo += reached.tolist()
+    return links
+
+
+def _cell_batches(size: int, percent: int):
+    """Compares all texts of each cell with each other; a cell's rows follow each other."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cell, ids, sets = None, [], []
+        for batch in batches:
+            found = []
+            for *at, doc_id, text in batch[["bucket", "one", "two", "doc_id", "text"]].itertuples(index=False):
+                if at != cell:
+                    found += _links_within(ids, sets, percent) if len(sets) > 1 else []
+                    cell, ids, sets = at, [], []
+                own = shingle_set(text, size)
+                if len(own):
+                    ids.append(doc_id)
+                    sets.append(own)
+            yield pd.DataFrame(found, columns=["member", "hub"]).astype("int64")
+        if len(sets) > 1:
+            yield pd.DataFrame(_links_within(ids, sets, percent), columns=["member", "hub"]).astype("int64")
+
+    return compare
+
+
 def _shared_entries(sets: DataFrame) -> DataFrame:
     """One row per set and bucket that holds other sets too."""
     entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
@@ -122,48 +184,61 @@ def _shared_entries(sets: DataFrame) -> DataFrame:
 def _with_fullness(entries: DataFrame) -> DataFrame:
     """Adds how full a set's buckets are; a whole number, so that equal runs pick equal hubs."""
     fullness = entries.groupBy("doc_id").agg(F.sum((16 * F.log2("n")).cast("long")).alias("fullness"))
-    return entries.join(fullness, "doc_id").withColumn("component", F.col("doc_id"))
-
+    return entries.join(fullness, "doc_id")
 
-def _candidates(entries: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs (member, hub) of different groups that share a bucket.
 
-    A bucket's hubs are the sets with the lowest and the highest hashed id; in the
-    first two turns the latter is the set with the fullest buckets. So most buckets
-    of a group agree on their hubs and few distinct pairs remain. In the first turn
-    each set keeps only the fullest of its hubs, in later ones all of them.
-    """
-    rank = F.xxhash64(F.lit(turn), "doc_id")
-    hub = F.struct("fullness", "doc_id", "n_shingles", "component")
-    high = F.max(hub) if turn < 2 else F.max_by(hub, rank)
-    hubs = (
-        entries.groupBy("bucket")
-        .agg(F.array_distinct(F.array(high, *([F.min_by(hub, rank)] if turn else []))).alias("hubs"))
-        .select("bucket", F.explode("hubs").alias("hub"))
-    )
+def _candidates(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (member, hub) that share a bucket: each set with the fullest of its buckets' hubs."""
+    hub = F.struct("fullness", "doc_id", "n_shingles")
+    hubs = entries.groupBy("bucket").agg(F.max(hub).alias("hub"))
     small, large = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
-    met = entries.join(hubs, "bucket").where(
-        (F.col("component") != F.col("hub.component")) & (100 * small >= percent * large)
-    )
-    if turn:
-        return met.select(F.col("doc_id").alias("member"), F.col("hub.doc_id").alias("hub")).distinct()
+    met = entries.join(hubs, "bucket").where((F.col("doc_id") != F.col("hub.doc_id")) & (100 * small >= percent * large))
     fullest = met.groupBy(F.col("doc_id").alias("member")).agg(F.max("hub").alias("hub"))
     return fullest.select("member", F.col("hub.doc_id").alias("hub"))
 
 
-def _unsettled(entries: DataFrame, groups: DataFrame, settled: int) -> DataFrame:
-    """Entries of buckets with several groups and more sets than ``settled``."""
+def _open_cells(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets of buckets with several groups, as (bucket, one, two, doc_id), dealt to cells of bounded size.
+
+    Any two sets of different groups in a bucket meet in a cell. A large bucket is cut
+    into parts and each cell holds two of them; parts of its largest group meet only
+    those of other groups. Buckets that hold the same sets are taken once.
+    """
     named = (
-        entries.drop("component")
+        entries.groupBy("bucket", "doc_id").agg((F.max("n_shingles") + SET_SHINGLES).alias("size"))
         .join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("bucket", "doc_id", "n_shingles", "fullness", F.coalesce("component", "doc_id").alias("component"))
+        .select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    )
+    held = named.groupBy("bucket", "component").agg(
+        F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("mark")
+    )
+    buckets = (
+        held.groupBy("bucket")
+        .agg(
+            F.max(F.struct("size", "component")).alias("main"),
+            F.sum("size").alias("total"), F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"),
+            F.count(F.lit(1)).alias("groups"),
+        )
+        .where("groups > 1")
+        .groupBy("mark", "n").agg(F.min(F.struct("bucket", "main", "total")).alias("b"))
+        .select(
+            "b.bucket", F.col("b.main.component").alias("main"), (F.col("b.total") <= CELL_SHINGLES).alias("whole"),
+            F.ceil(F.col("b.main.size") / CELL_SHINGLES).alias("mains"),
+            F.ceil((F.col("b.total") - F.col("b.main.size")) / CELL_SHINGLES).alias("others"),
+        )
+    )
+    in_main, at = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    part = F.when(in_main, F.pmod(at, "mains")).otherwise(F.col("mains") + F.pmod(at, "others"))
+    met = F.sequence(F.when(in_main, F.col("mains")).otherwise(F.lit(0)), F.col("mains") + F.col("others") - 1)
+    pair = lambda one, two: F.struct(one.cast("long").alias("one"), two.cast("long").alias("two"))
+    cells = F.when(F.col("whole"), F.array(pair(F.lit(0), F.lit(0)))).otherwise(
+        F.transform(F.filter(met, lambda i: i != F.col("part")), lambda i: pair(F.least(i, "part"), F.greatest(i, "part")))
     )
-    open_buckets = (
-        named.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where((F.col("n") > settled) & (F.col("low") != F.col("high")))
+    return (
+        named.join(buckets, "bucket").withColumn("part", part)
+        .select("bucket", "doc_id", F.explode(cells).alias("cell"))
+        .select("bucket", "cell.one", "cell.two", "doc_id")
     )
-    return named.join(open_buckets, "bucket", "left_semi")
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -200,6 +275,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     )
 
 
+def _compared(cells: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between the texts of each cell."""
+    cell = ["bucket", "one", "two"]
+    return (
+        cells.join(_texts_of(docs, cells.select("doc_id")), "doc_id")
+        .select(*cell, "doc_id", "text")
+        .repartition(*cell)
+        .sortWithinPartitions(*cell)
+        .mapInPandas(_cell_batches(shingle, percent), "member long, hub long")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -226,22 +313,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     copies = linkable.join(lowest, same).where("doc_id != first_id").select("doc_id", "first_id")
     _shared_entries(linkable.join(lowest, same).where("doc_id = first_id")).write.parquet(f"{folder}/entries")
     entries = _with_fullness(spark.read.parquet(f"{folder}/entries"))
-    groups = None
-    for turn in count():
-        found = _candidates(entries, percent, turn)
-        if turn:
-            tried = spark.read.parquet(*[f"{folder}/pairs-{t}" for t in range(turn)])
-            found = found.join(tried, ["member", "hub"], "left_anti")
-        found.write.parquet(f"{folder}/pairs-{turn}")
-        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
-        _confirmed(pairs, docs, shingle, percent).write.parquet(f"{folder}/links-{turn}")
-        links = spark.read.parquet(f"{folder}/links-{turn}")
-        if turn and links.isEmpty():
-            break
-        groups = connected_components(links.union(groups if turn else copies))
-        # Two hubs have met all others in a bucket of up to three sets; in the second turn they may be one.
-        _unsettled(entries, groups, min(turn + 1, 3)).write.parquet(f"{folder}/entries-{turn}")
-        entries = spark.read.parquet(f"{folder}/entries-{turn}")
+    _candidates(entries, percent).write.parquet(f"{folder}/pairs")
+    _confirmed(spark.read.parquet(f"{folder}/pairs"), docs, shingle, percent).write.parquet(f"{folder}/links")
+    groups = connected_components(spark.read.parquet(f"{folder}/links").union(copies))
+    _open_cells(spark.read.parquet(f"{folder}/entries"), groups).write.parquet(f"{folder}/cells")
+    _compared(spark.read.parquet(f"{folder}/cells"), docs, shingle, percent).write.parquet(f"{folder}/more-links")
+    groups = connected_components(spark.read.parquet(f"{folder}/more-links").union(groups))
     return prints.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         "n_shingles",

@@ -80,6 +80,26 @@ def test_copies_that_are_near_only_to_their_original(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_near_copies_among_texts_from_one_template(spark):
+    """All texts share 73 % of their shingles, pairs 84 %: only the pairs are near-duplicates."""
+    rng = random.Random(8)
+    form = _text(rng, 204)
+    rows = []
+    for pair in range(600):
+        common = " ".join(f"c{pair}x{i}" for i in range(16))
+        rows += [(2 * pair + k, " ".join([form, common, *(f"o{pair}x{k}x{i}" for i in range(21))]), None) for k in (0, 1)]
+    sets = [near_duplicates.shingle_set(t, 5) for _, t, _ in rows]
+    near = lambda a, b: len(np.intersect1d(sets[a], sets[b])) / len(np.union1d(sets[a], sets[b]))
+    assert near(0, 1) > 0.82 and near(0, 2) < 0.76
+    found = near_duplicates.near_duplicates(_docs(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(rows))}
+
+
+def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 150_000)
+    test_near_copies_among_texts_from_one_template(spark)
+
+
 def test_shared_passages(spark):
     rng = random.Random(5)
     shared, short = _text(rng, 70), _text(rng, 40)
