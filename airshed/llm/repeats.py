@@ -6,6 +6,10 @@ wherever it stands. The suffixes of all documents are sorted by the hashes of
 their next blocks of words; sorted neighbours of different documents that start
 alike are candidates, and both texts are then compared word by word in both
 directions to find where the match begins and ends.
+
+Where three or more suffixes start alike, others may lie between two that match
+longest. There all runs of 50 words are sorted too, so that each run that several
+documents share has an equal neighbour.
 """
 
 from __future__ import annotations
@@ -25,6 +29,14 @@ LEAST_WORDS = 50
 KEYS = ["key_a", "key_b", "key_c"]
 SUFFIX = "key_a long, key_b long, key_c long, doc_id long, place int"
 PAIR = "low long, high long, shift int"
+# Size of the filter for starts that three or more suffixes share: 8 MB.
+FILTER_BITS = 1 << 26
+
+
+def _lowest_places(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each run of ``window`` hashes, the place of the smallest."""
+    lowest = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
+    return lowest + np.arange(len(lowest))
 
 
 def sampled_suffixes(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,8 +46,7 @@ def sampled_suffixes(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     window = least - block + 1
     if len(hashes) < window:
         return np.zeros(0, np.intp), np.zeros((0, 3), np.int64)
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
-    places = np.unique(lowest + np.arange(len(lowest)))
+    places = np.unique(_lowest_places(hashes, window))
     padded = np.concatenate([hashes, np.zeros(2 * block, np.uint64)])
     return places, np.stack([padded[places + i * block] for i in range(3)], axis=1).view(np.int64)
 
@@ -58,6 +69,38 @@ def _suffix_batches(least: int):
     return suffixes
 
 
+def _run_batches(least: int, crowded):
+    """All runs of ``least`` words whose kept suffix starts like two others, by the bitmap ``crowded``."""
+    block = least // 2
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = crowded.value
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                words = word_hashes(text)
+                if len(words) < least:
+                    continue
+                hashes = runs_of(words, block)
+                start = hashes[_lowest_places(hashes, least - block + 1)] & np.uint64(FILTER_BITS - 1)
+                places = np.flatnonzero(bits[start >> np.uint64(3)] >> (start & np.uint64(7)).astype(np.uint8) & 1)
+                keys = runs_of(words, least)[places].view(np.int64)
+                yield pd.DataFrame({"key_a": keys, "doc_id": doc_id, "place": places.astype(np.int32)})
+
+    return runs
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of each ``key`` set."""
+    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    blocks = keys.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for block, bits in blocks.toLocalIterator():
+        out[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
 def _pairs_of_neighbours(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pd.DataFrame:
     """Pairs each sorted suffix with the nearest one before and after it that starts alike in another document."""
     start = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])]))
@@ -76,6 +119,9 @@ def _pairs_of_neighbours(key: np.ndarray, doc: np.ndarray, place: np.ndarray) ->
 def _neighbour_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of neighbours in one sorted partition, and its first and last suffix with no ``high``.
 
+    Rows with ``nth`` -2 name the keys of three or more suffixes, and those that a
+    border of batches may part.
+
     The rows of the last document seen and one row before them are kept for the
     next batch, so the memory needed is bounded by one document.
     """
@@ -87,6 +133,9 @@ def _neighbour_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         key, doc, place = (rows[c].to_numpy() for c in ("key_a", "doc_id", "place"))
         ends = [ends[0] if ends else (key[0], doc[0], place[0]), (key[-1], doc[-1], place[-1])]
         yield _pairs_of_neighbours(key, doc, place).assign(key=0, nth=-1)
+        names, n = np.unique(key, return_counts=True)
+        crowded = names[(n > 2) | (names == key[0]) | (names == key[-1])]
+        yield pd.DataFrame({"low": 0, "high": None, "shift": 0, "key": crowded, "nth": -2}).astype({"high": "Int64"})
         other = np.flatnonzero((key != key[-1]) | (doc != doc[-1]))
         kept = rows.iloc[other[-1] if len(other) else 0 :]
     if ends:
@@ -123,6 +172,24 @@ def _extend(least: int):
     return extend
 
 
+def _neighbours(rows: DataFrame, order: list[str], path: str) -> tuple[DataFrame, DataFrame]:
+    """Pairs of neighbours among the sorted rows, and the keys that three or more rows share."""
+    spark = rows.sparkSession
+    (
+        rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInPandas(_neighbour_batches, f"{PAIR}, key long, nth long")
+        .write.parquet(path)
+    )
+    neighbours = spark.read.parquet(path)
+    # Two rows per partition: neighbours that a partition border parts.
+    border = neighbours.where("nth >= 0").orderBy("nth").toPandas()
+    across = _pairs_of_neighbours(*(border[c].to_numpy() for c in ("key", "low", "shift"))) if len(border) else border
+    pairs = neighbours.where("high IS NOT NULL").select("low", "high", "shift")
+    if len(across):
+        pairs = pairs.union(spark.createDataFrame(across, PAIR))
+    return pairs, neighbours.where("nth = -2").select("key")
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Documents (doc_id, text) with passages of at least ``least_words`` words that other documents have too.
 
@@ -137,20 +204,11 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     spark = docs.sparkSession
     folder = run_folder(spark, "repeats")
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    order = [*KEYS, "doc_id", "place"]
-    (
-        docs.mapInPandas(_suffix_batches(least_words), SUFFIX)
-        .repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInPandas(_neighbour_batches, f"{PAIR}, key long, nth long")
-        .write.parquet(f"{folder}/neighbours")
-    )
-    neighbours = spark.read.parquet(f"{folder}/neighbours")
-    # Two rows per partition: neighbours that a partition border parts.
-    border = neighbours.where("high IS NULL").orderBy("nth").toPandas()
-    across = _pairs_of_neighbours(*(border[c].to_numpy() for c in ("key", "low", "shift"))) if len(border) else border
-    pairs = neighbours.where("high IS NOT NULL").select("low", "high", "shift")
-    if len(across):
-        pairs = pairs.union(spark.createDataFrame(across, PAIR))
+    suffixes = docs.mapInPandas(_suffix_batches(least_words), SUFFIX)
+    pairs, crowded = _neighbours(suffixes, [*KEYS, "doc_id", "place"], f"{folder}/neighbours")
+    shared = spark.sparkContext.broadcast(_bitmap(crowded))
+    runs = docs.mapInPandas(_run_batches(least_words, shared), "key_a long, doc_id long, place int")
+    pairs = pairs.union(_neighbours(runs, ["key_a", "doc_id", "place"], f"{folder}/runs")[0])
     side = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     spans = (
         pairs.groupBy("low", "high").agg(F.collect_set("shift").alias("shifts"))

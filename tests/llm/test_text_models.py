@@ -114,6 +114,18 @@ def test_shared_passages(spark):
         assert [(s.start, s.end) for s in got[100 + i].passages] == [(10 * i, 10 * i + 70)] and got[100 + i].n_repeated == 70
 
 
+def test_shared_passages_around_a_frequent_phrase(spark):
+    rng = random.Random(6)
+    phrase = _text(rng, 45)
+    rows = [(1000 + i, f"{_text(rng, 20)} {phrase} {_text(rng, 40)}", None) for i in range(300)]
+    for pair in range(60):
+        shared = f"{_text(rng, 8)} {phrase} {_text(rng, 7)}"
+        rows += [(2 * pair + k, f"{_text(rng, 30)} {shared} {_text(rng, 30)}", None) for k in (0, 1)]
+    got = {r.doc_id: r for r in repeats.repeated_passages(_docs(spark, rows)).collect()}
+    assert set(got) == set(range(120))
+    assert all([(s.start, s.end) for s in r.passages] == [(30, 90)] for r in got.values())
+
+
 def test_languages(spark):
     rng = random.Random(6)
     spoken = {"aa": "the of and with from this".split(), "bb": "der die und mit von ist".split()}
