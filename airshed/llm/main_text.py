@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import escape
 from html.parser import HTMLParser
@@ -33,7 +34,9 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Never text of a page.
-HIDDEN = set("script style noscript template head title svg canvas iframe object select option datalist textarea button".split())
+HIDDEN = set("script style noscript template title svg canvas iframe object select option datalist textarea button".split())
+# Hidden elements that may lack an end tag; they then end where a block starts or their parent ends.
+LEFT_OPEN = {"option", "button"}
 CLOSES_PARAGRAPH = set("li dt dd tr td th option".split())
 TAGS = (
     "p h1 h2 h3 h4 h5 h6 div section article main nav header footer aside ul ol li form table td blockquote pre figure "
@@ -78,6 +81,9 @@ class PageParser(HTMLParser):
         self.parts: list[str] = []
         self.n_blocks = self.hidden = self.links = self.link_chars = 0
         self.hidden_tag = ""
+        # What follows the first block inside a hidden element that may lack its end tag.
+        self.held: list[tuple] = []
+        self.inside: Counter = Counter()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -87,8 +93,33 @@ class PageParser(HTMLParser):
             self.n_blocks += 1
         self.parts, self.link_chars = [], 0
 
+    def end_hidden(self) -> None:
+        """Ends a hidden element without an end tag; what was held back is read as part of the page."""
+        held, self.held, self.hidden = self.held, [], 0
+        self.inside.clear()
+        for handle, *given in held:
+            handle(*given)
+
+    def is_open(self, tag: str) -> bool:
+        node = self.node
+        while node and node.tag != tag:
+            node = node.parent
+        return node is not None
+
+    def close(self) -> None:
+        super().close()
+        while self.hidden and self.held:
+            self.end_hidden()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.hidden:
+        if self.hidden and tag == self.hidden_tag and tag in LEFT_OPEN:
+            self.end_hidden()
+        if self.hidden and self.hidden_tag in LEFT_OPEN:
+            block = tag not in INLINE and tag not in HIDDEN and tag not in VOID
+            self.inside[tag] += block
+            if self.held or block:
+                self.held.append((self.handle_starttag, tag, attrs))
+        elif self.hidden:
             self.hidden += tag == self.hidden_tag and tag not in VOID
         elif tag in HIDDEN:
             self.hidden, self.hidden_tag = 1, tag
@@ -101,7 +132,7 @@ class PageParser(HTMLParser):
             self.links = 0
             if self.node.tag == "p" or self.node.tag == tag and tag in CLOSES_PARAGRAPH:
                 self.node = self.node.parent or self.node
-            if tag not in VOID and tag not in ("html", "body"):
+            if tag not in VOID and tag not in ("html", "head", "body"):
                 self.node = Node(tag, " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")), self.node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -109,8 +140,17 @@ class PageParser(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.hidden and self.hidden_tag in LEFT_OPEN and tag != self.hidden_tag:
+            if not self.inside[tag] and tag not in INLINE and self.is_open(tag):
+                self.end_hidden()
+            elif self.held:
+                self.held.append((self.handle_endtag, tag))
+            self.inside[tag] -= self.inside[tag] > 0
         if self.hidden:
-            self.hidden -= tag == self.hidden_tag
+            if tag == self.hidden_tag:
+                self.hidden -= 1
+                self.held = []
+                self.inside.clear()
         elif tag in INLINE:
             self.links -= tag == "a" and self.links > 0
         else:
@@ -126,6 +166,8 @@ class PageParser(HTMLParser):
             self.parts.append(data)
             if self.links:
                 self.link_chars += len(data.strip())
+        elif self.held:
+            self.held.append((self.handle_data, data))
 
 
 def page_nodes(html: str, parser: PageParser | None = None) -> list[Node]:

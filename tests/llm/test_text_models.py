@@ -194,6 +194,18 @@ on.<p>Second <b>one</b>.</article>
 <footer>&copy; Someone</footer></body></html>"""
 
 
+def test_hidden_elements_without_end_tags():
+    texts = lambda html: [t for _, t in sorted(b for n in main_text.page_nodes(html) for b in n.blocks)]
+    assert texts("<html><head><title>A <b>t</b></title><meta charset=utf-8><body><p>One<p>Two") == ["One", "Two"]
+    assert texts("<head><title>T</title><style>p{}</style><p>One</p>") == ["One"]
+    assert texts("<div><button>Menu</div><p>One</p>") == ["One"]
+    assert texts("<button>Menu<p>One</p><button>More<div>Two</div>") == ["One", "Two"]
+    assert texts("<div><option>A<option>B</div><p>One</p>") == ["One"]
+    assert texts("<option>A<p>One</p><script>x</script><p>Two</p>") == ["One", "Two"]
+    assert texts("<p>One</p><button><div>Menu</div> more</button><p>Two</p>") == ["One", "Two"]
+    assert texts("<select><option>A<option>B</select><p>One</p>") == ["One"]
+
+
 def test_page_text(spark):
     rng = random.Random(3)
     sentences = [_text(rng, rng.randint(2, 25)).capitalize() + "." for _ in range(300)]
