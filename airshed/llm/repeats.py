@@ -31,6 +31,8 @@ SUFFIX = "key_a long, key_b long, key_c long, doc_id long, place int"
 PAIR = "low long, high long, shift int"
 # Size of the filter for starts that three or more suffixes share: 8 MB.
 FILTER_BITS = 1 << 26
+# Runs of words that are passed on together.
+RUN_ROWS = 1 << 16
 
 
 def _lowest_places(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -76,6 +78,7 @@ def _run_batches(least: int, crowded):
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = crowded.value
         for batch in batches:
+            found, n = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = word_hashes(text)
                 if len(words) < least:
@@ -84,7 +87,14 @@ def _run_batches(least: int, crowded):
                 start = hashes[_lowest_places(hashes, least - block + 1)] & np.uint64(FILTER_BITS - 1)
                 places = np.flatnonzero(bits[start >> np.uint64(3)] >> (start & np.uint64(7)).astype(np.uint8) & 1)
                 keys = runs_of(words, least)[places].view(np.int64)
-                yield pd.DataFrame({"key_a": keys, "doc_id": doc_id, "place": places.astype(np.int32)})
+                if len(places):
+                    found.append(pd.DataFrame({"key_a": keys, "doc_id": doc_id, "place": places.astype(np.int32)}))
+                    n += len(places)
+                if n >= RUN_ROWS:
+                    yield pd.concat(found)
+                    found, n = [], 0
+            if found:
+                yield pd.concat(found)
 
     return runs
 
