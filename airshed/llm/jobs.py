@@ -16,7 +16,10 @@ from airshed.llm import (
     main_text,
     mixing,
     near_duplicates,
+    phrases,
+    pitman_yor,
     quality_model,
+    ranked_search,
     repeats,
     secrets,
     target_ratio,
@@ -127,3 +130,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     trees = main_text.fit_layouts(main_text.sample_sentences(pages))
     found = main_text.extract_main_text(pages.select("page_id", "url", "html"), trees)
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a language model; one fold in seven is held out from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
+    return pitman_yor.score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out")).drop("text")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, searched among all."""
+    return ranked_search.search_ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

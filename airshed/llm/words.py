@@ -37,8 +37,14 @@ class _Powers:
         return cls.up, cls.down
 
 
-_SPACE = np.zeros(256, bool)
-_SPACE[list(WHITE_SPACE)] = True
+def byte_table(values: bytes) -> np.ndarray:
+    """A table that is True for the given bytes."""
+    out = np.zeros(256, bool)
+    out[list(values)] = True
+    return out
+
+
+_SPACE = byte_table(WHITE_SPACE)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -51,26 +57,36 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _pieces(raw: bytes):
-    """Cuts at white space near every PIECE bytes; a word is never cut."""
+def _pieces(raw: bytes, gaps: np.ndarray = _SPACE):
+    """Cuts at gaps near every PIECE bytes; a word is never cut."""
     at = 0
     while len(raw) - at > PIECE:
         end = at + PIECE
-        while end < len(raw) and not _SPACE[raw[end]]:
+        while end < len(raw) and not gaps[raw[end]]:
             end += 1
         yield raw[at:end]
         at = end
     yield raw[at:]
 
 
-def _hash_piece(raw: bytes) -> np.ndarray:
+def _hash_spans(raw: bytes, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     b = np.frombuffer(raw, np.uint8)
-    edge = np.flatnonzero(np.diff(~_SPACE[b], prepend=False, append=False))
+    edge = np.flatnonzero(np.diff(~gaps[b], prepend=False, append=False))
     starts, ends = edge[::2], edge[1::2]
     up, down = _Powers.upto(len(b) + 1)
     total = np.zeros(len(b) + 1, np.uint64)
     np.cumsum((b.astype(np.uint64) + np.uint64(1)) * up[: len(b)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    return mix((total[ends] - total[starts]) * down[starts]), starts, ends
+
+
+def hashed_spans(raw: bytes, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the runs of bytes that ``gaps`` doesn't mark."""
+    found, at = [], 0
+    for piece in _pieces(raw, gaps):
+        hashes, starts, ends = _hash_spans(piece, gaps)
+        found.append((hashes, starts + at, ends + at))
+        at += len(piece)
+    return found[0] if len(found) == 1 else tuple(np.concatenate(x) for x in zip(*found))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -78,9 +94,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     if not text:
         return np.zeros(0, np.uint64)
     raw = text.encode("utf-8", "surrogatepass").lower()
-    if len(raw) <= PIECE:
-        return _hash_piece(raw)
-    return np.concatenate([_hash_piece(x) for x in _pieces(raw)])
+    return hashed_spans(raw)[0]
 
 
 def runs_of(hashes: np.ndarray, n: int) -> np.ndarray:
