@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.bitmaps import bitmap, bits_for, contains
 from airshed.llm.words import runs_of, word_hashes
 from airshed.session import run_folder
 
@@ -29,8 +30,6 @@ LEAST_WORDS = 50
 KEYS = ["key_a", "key_b", "key_c"]
 SUFFIX = "key_a long, key_b long, key_c long, doc_id long, place int"
 PAIR = "low long, high long, shift int"
-# Size of the filter for starts that three or more suffixes share: 8 MB.
-FILTER_BITS = 1 << 26
 # Runs of words that are passed on together.
 RUN_ROWS = 1 << 16
 
@@ -76,7 +75,6 @@ def _run_batches(least: int, crowded):
     block = least // 2
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = crowded.value
         for batch in batches:
             found, n = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -84,8 +82,7 @@ def _run_batches(least: int, crowded):
                 if len(words) < least:
                     continue
                 hashes = runs_of(words, block)
-                start = hashes[_lowest_places(hashes, least - block + 1)] & np.uint64(FILTER_BITS - 1)
-                places = np.flatnonzero(bits[start >> np.uint64(3)] >> (start & np.uint64(7)).astype(np.uint8) & 1)
+                places = np.flatnonzero(contains(crowded.value, hashes[_lowest_places(hashes, least - block + 1)]))
                 keys = runs_of(words, least)[places].view(np.int64)
                 if len(places):
                     found.append(pd.DataFrame({"key_a": keys, "doc_id": doc_id, "place": places.astype(np.int32)}))
@@ -99,18 +96,6 @@ def _run_batches(least: int, crowded):
     return runs
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap with the bit of each ``key`` set."""
-    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
-    blocks = keys.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for block, bits in blocks.toLocalIterator():
-        out[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
-
-
 def _pairs_of_neighbours(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pd.DataFrame:
     """Pairs each sorted suffix with the nearest one before and after it that starts alike in another document."""
     start = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])]))
@@ -183,8 +168,13 @@ def _extend(least: int):
 
 
 def _neighbours(rows: DataFrame, order: list[str], path: str) -> tuple[DataFrame, DataFrame]:
-    """Pairs of neighbours among the sorted rows, and the keys that three or more rows share."""
+    """Pairs of neighbours among the sorted rows, and the keys that three or more rows share.
+
+    The rows are stored first, as sorting them by range reads them twice.
+    """
     spark = rows.sparkSession
+    rows.write.parquet(f"{path}-unsorted")
+    rows = spark.read.parquet(f"{path}-unsorted")
     (
         rows.repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInPandas(_neighbour_batches, f"{PAIR}, key long, nth long")
@@ -216,7 +206,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     suffixes = docs.mapInPandas(_suffix_batches(least_words), SUFFIX)
     pairs, crowded = _neighbours(suffixes, [*KEYS, "doc_id", "place"], f"{folder}/neighbours")
-    shared = spark.sparkContext.broadcast(_bitmap(crowded))
+    bits = bits_for(spark.read.parquet(f"{folder}/neighbours-unsorted").count() // 4)
+    cells = crowded.select(F.pmod("key", F.lit(bits)).alias("cell"))
+    shared = spark.sparkContext.broadcast(bitmap(cells, bits))
     runs = docs.mapInPandas(_run_batches(least_words, shared), "key_a long, doc_id long, place int")
     pairs = pairs.union(_neighbours(runs, ["key_a", "doc_id", "place"], f"{folder}/runs")[0])
     side = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
