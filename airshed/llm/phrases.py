@@ -27,7 +27,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _ENDS = byte_table(PIECE_ENDS)
 _GAPS = byte_table(PIECE_ENDS + b" \t")
 # Bytes of text whose phrases are counted together in a task.
-CHUNK = 1 << 23
+CHUNK = 1 << 21
 # Parts in which each language is ranked before the last ranking.
 PARTS = 64
 KEY = ["lang", "phrase"]
