@@ -100,7 +100,7 @@ def _search_column(spark, items: list[tuple[str, str]], window: int):
 def _blocks(benchmark: DataFrame, chars: int):
     """The benchmark's items in lists of bounded length; one list is in memory at a time."""
     block, size = [], 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").toLocalIterator():
+    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator():
         block.append((item, text))
         size += len(text)
         if size >= chars:
@@ -118,7 +118,7 @@ def find_benchmark_text(
     of an item; a shorter item is one window. hit_places lists the words of the
     document (from 0) that lie in any occurrence of a window, hit_items the items
     whose windows occur, as strings in order. Null and wordless texts have no
-    words and hit nothing. Equal items are all listed. Other columns pass through;
+    words and hit nothing, and items without an id are left out. Equal items are all listed. Other columns pass through;
     incoming columns with the three names are replaced.
 
     The benchmark is searched in blocks of ``block_chars`` characters, so the

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
+# A finding in the ledger names the rule and its version, as the rules in use may change.
+FINDING = "struct<start:int,rule:string,end:int>"
 
 
 @dataclass(frozen=True)
@@ -69,17 +71,17 @@ def _scan(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         .where("at.length IS NOT NULL")  # the last gap has no match after it
     )
     end = "sum(at.gap + at.length) OVER (PARTITION BY blob, rank ORDER BY nth)"
-    span = F.struct((F.col("end") - F.col("at.length")).alias("start"), "rank", of_rule([r.kind for r in rules]).alias("kind"), "end")
+    finding = F.struct((F.col("end") - F.col("at.length")).alias("start"), of_rule([r.name for r in rules]).alias("rule"), "end")
     return (
         matches.withColumn("end", F.expr(end).cast("int"))
         .where(F.col("at.tested") >= of_rule([r.least for r in rules]))
         .groupBy("blob")
-        .agg(F.array_sort(F.collect_list(span)).alias("spans"))
+        .agg(F.collect_list(finding).alias("spans"))
     )
 
 
 def _read_ledger(spark, ledger: str) -> DataFrame:
-    schema = f"blob string, rules array<string>, spans array<{SPAN}>"
+    schema = f"blob string, rules array<string>, spans array<{FINDING}>"
     try:
         return spark.read.schema(schema).parquet(f"{ledger}/scans")
     except AnalysisException:  # no scan has been recorded yet
@@ -92,7 +94,8 @@ def find_secrets(rows: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     ``spans`` holds struct(start, rank, kind, end) in order: code points from
     0, end exclusive; rank is the rule's place in ``rules``. Matches of one rule
     do not overlap. A null text counts as an empty one and has no spans. Other
-    columns pass through; an incoming ``blob`` or ``spans`` is replaced.
+    columns pass through; an incoming ``blob`` or ``spans`` is replaced. Only what the
+    given versions of ``rules`` have found counts, whatever others the ledger holds.
     ``ledger`` is a folder for the record of scans; it may not exist yet.
     """
     spark = rows.sparkSession
@@ -122,13 +125,14 @@ def find_secrets(rows: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     done = spark.read.parquet(batch)
     spans = _scan(done.where("text IS NOT NULL"), rules)
     done.join(spans, "blob", "left").select("blob", "rules", "spans").write.mode("append").parquet(f"{ledger}/scans")
-    kinds = F.array(*[F.lit(r.kind) for r in rules])
+    kinds, rank = F.array(*[F.lit(r.kind) for r in rules]), lambda s: F.array_position(current, s["rule"]).cast("int") - 1
+    span = lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), F.get(kinds, rank(s)).alias("kind"), s["end"].alias("end"))
+    of_current = F.filter(F.flatten(F.collect_list("spans")), lambda s: F.array_contains(current, s["rule"]))
     findings = (
         _read_ledger(spark, ledger)
         .where("spans IS NOT NULL")
         .groupBy("blob")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
-        .withColumn("spans", F.filter("spans", lambda s: F.array_contains(kinds, s["kind"])))
+        .agg(F.array_sort(F.array_distinct(F.transform(of_current, span))).alias("spans"))
     )
     return named.join(findings, "blob", "left").withColumn(
         "spans", F.coalesce("spans", F.array().cast(f"array<{SPAN}>"))

@@ -65,6 +65,19 @@ def test_ledger_scans_each_content_and_rule_once(spark, tmp_path):
     assert [r.rules for r in scans()].count(["hex:1"]) == 2
 
 
+def test_ledger_after_rules_change(spark, tmp_path):
+    docs = _docs(spark, ["id " + "ab12" * 8, "AKIA" + "Z" * 12])  # made up for the test
+    ledger, (access, long_hex) = str(tmp_path / "ledger"), secrets.RULES[1:3]
+    found = lambda *rules: [
+        [(s.kind, s.rank) for s in r.spans] for r in secrets.find_secrets(docs, ledger, rules).orderBy("doc_id").collect()
+    ]
+    assert found(access, long_hex) == [[("hex", 1)], [("access", 0)]]
+    assert found(long_hex, access) == [[("hex", 0)], [("access", 1)]]
+    stricter = secrets.Rule("hex", "[0-9a-f]{40,}", 40, version=2)
+    assert found(access, stricter) == [[], [("access", 0)]]
+    assert found(access, long_hex) == [[("hex", 1)], [("access", 0)]]
+
+
 def test_quality_measures(spark):
     texts = _random_texts()
     docs = _docs(spark, texts)
@@ -118,7 +131,7 @@ def test_repeated_lines(spark, tmp_path, batches):
 def test_benchmark_search(spark):
     rng = random.Random(2)
     word = lambda: rng.choice("ab cd ef é1".split())
-    items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([12, 10, 15, 3, 1, 11])] + [(9, None), (10, "...")]
+    items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([12, 10, 15, 3, 1, 11])] + [(9, None), (10, "..."), (None, "ab cd")]
     texts = ["-".join(word().upper() for _ in range(rng.randint(0, 80))) for _ in range(80)]
     texts += [f"x {t}, y" for _, t in items if t] + [None, "", "?!"]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -127,7 +140,7 @@ def test_benchmark_search(spark):
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(lower))
     for i, text in enumerate(texts):
         words, hit, found = words_of(text), set(), set()
-        for item, t in items:
+        for item, t in items[:-1]:  # the last has no id
             own = words_of(t)
             size = min(10, len(own))
             windows = {tuple(own[k : k + size]) for k in range(len(own) - size + 1)} if size else set()
