@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 # Permuted blocks per source and length class, from which extra copies are chosen.
 CHOICE_BLOCKS = 4096
 LENGTH_CLASSES = 40
-# Blocks that each shard receives from all sources together.
+# Blocks that each shard receives from all sources together, and its size: about 100 MB of text.
 SHARD_BLOCKS = 64
+SHARD_WORDS = 1 << 24
 WHITE_SPACE_WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -76,7 +77,7 @@ def plan_mix(
     weight_of: Callable[[int], float],
     share: float = 1.5,
     repeats: int = 2,
-    shards: int = 16,
+    shards: int | None = None,
     seed: int = 7,
 ) -> DataFrame:
     """``docs`` (doc_id, source, size) plus source_size, target and ``shards``.
@@ -84,7 +85,8 @@ def plan_mix(
     ``weight_of(i)`` weighs the i-th source by code point; null is a source of its
     own and comes last. The mix holds ``share`` times all sizes, and no source more
     than ``repeats`` times its own. ``shards`` has the shard of each copy of the
-    document, so its length is how often the document is taken. Rows with the same
+    document, so its length is how often the document is taken; there is one shard for
+    every SHARD_WORDS of the mix unless their number is given. Rows with the same
     doc_id are taken together; documents without words are never worth a copy but
     may be taken. The result is the same on every run. Other columns pass through;
     incoming columns with the new names are replaced.
@@ -106,6 +108,8 @@ def plan_mix(
     sizes = [float(totals[s]) for s in sources]
     targets = target_sizes(sizes, [weight_of(i) for i in range(len(sources))], share * sum(sizes), repeats)
 
+    shards = shards or int(sum(targets) // SHARD_WORDS) + 1
+
     known = spark.createDataFrame(
         [(s, int(z), t) for s, z, t in zip(sources, sizes, targets)], "source string, source_size long, target double"
     )
