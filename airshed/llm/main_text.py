@@ -84,6 +84,12 @@ class PageParser(HTMLParser):
         # What follows the first block inside a hidden element that may lack its end tag.
         self.held: list[tuple] = []
         self.inside: Counter = Counter()
+        self.open: Counter = Counter()  # tags of the open elements
+
+    def end_element(self) -> None:
+        if self.node.parent:
+            self.open[self.node.tag] -= 1
+            self.node = self.node.parent
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -100,12 +106,6 @@ class PageParser(HTMLParser):
         for handle, *given in held:
             handle(*given)
 
-    def is_open(self, tag: str) -> bool:
-        node = self.node
-        while node and node.tag != tag:
-            node = node.parent
-        return node is not None
-
     def close(self) -> None:
         super().close()
         while self.hidden and self.held:
@@ -131,9 +131,10 @@ class PageParser(HTMLParser):
             self.end_block()
             self.links = 0
             if self.node.tag == "p" or self.node.tag == tag and tag in CLOSES_PARAGRAPH:
-                self.node = self.node.parent or self.node
+                self.end_element()
             if tag not in VOID and tag not in ("html", "head", "body"):
                 self.node = Node(tag, " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")), self.node)
+                self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag not in HIDDEN:  # a hidden element closed at once hides nothing
@@ -141,7 +142,7 @@ class PageParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden and self.hidden_tag in LEFT_OPEN and tag != self.hidden_tag:
-            if not self.inside[tag] and tag not in INLINE and self.is_open(tag):
+            if not self.inside[tag] and tag not in INLINE and self.open[tag]:
                 self.end_hidden()
             elif self.held:
                 self.held.append((self.handle_endtag, tag))
@@ -155,11 +156,9 @@ class PageParser(HTMLParser):
             self.links -= tag == "a" and self.links > 0
         else:
             self.end_block()
-            node = self.node
-            while node and node.tag != tag:
-                node = node.parent
-            if node and node.parent:
-                self.node = node.parent
+            still_open = self.open[tag] - 1
+            while self.open[tag] > max(still_open, 0):
+                self.end_element()
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -353,12 +352,18 @@ def marked_nodes(html: str) -> tuple[list[Node], set[int]]:
     return page_nodes(html, parser), parser.marked
 
 
+def _plain_page(maker: Layout) -> str:
+    """A page of a few paragraphs and nothing else."""
+    heading = f"<h1 data-main>{maker.words()}</h1>" * (maker.rng.random() < 0.3)
+    return heading + "".join(f"<p data-main>{maker.text(4)}</p>" for _ in range(maker.rng.choice([1, 1, 2, 3])))
+
+
 def fit_layouts(sentences: list[str], layouts: int = LAYOUTS, seed: int = 5) -> BoostedTrees:
-    """Trains on ``layouts`` random pages built from ``sentences``."""
+    """Trains on ``layouts`` random pages built from ``sentences``, and a twentieth as many plain ones."""
     maker = Layout(sorted(sentences) or ["Some words of text."], seed)
     values, labels = [], []
-    for _ in range(layouts):
-        nodes, marked = marked_nodes(maker.page())
+    for i in range(layouts + layouts // 20):
+        nodes, marked = marked_nodes(maker.page() if i < layouts else _plain_page(maker))
         values.append(node_features(nodes)[1:])
         labels += [id(n) in marked for n in nodes[1:]]
     return BoostedTrees(rounds=40, depth=5, rate=0.3, bins=16).fit(np.vstack(values), np.array(labels, float))
@@ -368,7 +373,7 @@ def sample_sentences(pages: DataFrame) -> list[str]:
     """Texts of the blocks of at most SAMPLE_PAGES pages."""
     chosen = pages.where("html IS NOT NULL").select("html").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
     blocks = (t for r in chosen.toLocalIterator() for n in page_nodes(r["html"]) for _, t in n.blocks)
-    return list(dict.fromkeys(s.strip() for t in blocks for s in re.findall(r"[^.!?]+[.!?]?", t[:5000]) if s.strip()))
+    return list(dict.fromkeys(s.strip() for t in blocks for s in re.findall(r"[^.!?]+[.!?]?", t) if s.strip()))
 
 
 def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:

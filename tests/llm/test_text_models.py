@@ -227,3 +227,15 @@ def test_empty_tables(spark):
     assert repeats.repeated_passages(none).count() == 0
     assert language.identify_languages(none, language.fit_languages(none)).count() == 0
     assert quality_model.score_quality(none, None).count() == 0
+
+
+def test_plain_and_deep_pages():
+    words = "river stone winter garden letter window market silver".split()
+    rng = random.Random(2)
+    trees = main_text.fit_layouts([" ".join(rng.choices(words, k=rng.randint(4, 15))).capitalize() + "." for _ in range(300)])
+    text = lambda html: main_text.texts_of([main_text.page_nodes(html)], trees)[0]
+    assert text("<p>A lone paragraph of plain words.</p>") == "A lone paragraph of plain words."
+    assert text("no element at all") == "no element at all"
+    n = 50_000  # never closed, with as many end tags that close nothing
+    nodes = main_text.page_nodes("<div>" * n + "</section></p>" * n + "deep")
+    assert len(nodes) == n + 1 and nodes[-1].blocks == [(0, "deep")]
