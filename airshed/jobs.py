@@ -87,7 +87,8 @@ def presentation_refresh(spark: SparkSession, folder: str) -> DataFrame:
     path = tables.table_path(folder, "air_quality_raw")
     table = f"raw.air_quality_{zlib.crc32(path.encode()):08x}"  # each folder's table has its own name
     presentation.register_readings_table(spark, table, path, partitioned=False)
-    return presentation.publish_views(spark, table, "presentation")
+    presentation.publish_views(spark, table, "presentation")
+    return presentation.count_views(spark, "presentation")
 
 
 def load_and_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,7 @@ def load_and_publish(spark: SparkSession, folder: str) -> DataFrame:
         f"raw.{name}",
         f"{run}/report",
     )
-    return spark.table(f"presentation_{name}.daily_air_quality_stats")
+    return tables.table_scan(spark, f"presentation_{name}.daily_air_quality_stats")
 
 
 # Stored tables kept current.

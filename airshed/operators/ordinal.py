@@ -19,6 +19,15 @@ from airshed.functions.ordering import null_safe_on
 from airshed.session import shared_folder
 
 
+# Rows of a table that may be broadcast: a few megabytes.
+SMALL_ROWS = 50_000
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, broadcast in joins if it has at most SMALL_ROWS rows, so that the ranked rows stay where they are."""
+    return F.broadcast(df) if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else df
+
+
 def _range_partition(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
     """Range partitions ``df`` on ``order``.
 
@@ -73,7 +82,7 @@ def with_ordinal(
     cond = ranged["_part"] == stats["_s_part"]
     for c in group:
         cond = cond & ranged[c].eqNullSafe(stats[f"_s_{c}"])
-    numbered = ranged.join(stats, cond).withColumn(
+    numbered = ranged.join(_small(stats), cond).withColumn(
         name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long")
     )
     return numbered.drop("_part", "_pos", "_s_part", "_before", "_first", *[f"_s_{c}" for c in group])
@@ -112,7 +121,7 @@ def with_running_total(
     cond = ranged["_part"] == stats["_s_part"]
     for c in group:
         cond = cond & ranged[c].eqNullSafe(stats[f"_s_{c}"])
-    totals = ranged.join(stats, cond).withColumn(name, (F.col("_before") + F.col("_run")).cast("long"))
+    totals = ranged.join(_small(stats), cond).withColumn(name, (F.col("_before") + F.col("_run")).cast("long"))
     return totals.drop("_part", "_pos", "_run", "_s_part", "_before", *[f"_s_{c}" for c in group])
 
 
@@ -168,7 +177,7 @@ def exact_quantiles(
     cond = (ranked["_start"] <= wanted["_r"]) & (wanted["_r"] <= ranked["_end"])
     for c in group:
         cond = cond & ranked[c].eqNullSafe(wanted[f"_w_{c}"])
-    picked = ranked.join(wanted, cond).select(*group, "_r", "_v")
+    picked = ranked.join(_small(wanted), cond).select(*group, "_r", "_v")
     at_rank = picked.groupBy(*group).agg(
         F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_at")
     )

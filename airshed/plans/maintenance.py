@@ -8,13 +8,15 @@ load of a reading, and every daily group, lives in one partition: a merge
 rewrites only the (month, bucket) partitions new loads touch, and a busy
 site is spread over many buckets. The rewrite is staged first and then
 swapped in with a dynamic partition overwrite. A run that stops while it
-swaps leaves its staging folder complete; repeating the same merge with the
-same staging folder then only finishes the swap.
+swaps leaves its rewrite complete in the staging folder; the next merge
+finishes that swap before it adds its own loads. All merges into one table
+therefore share one staging folder, and run one at a time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +26,15 @@ from pyspark.sql import types as T
 from airshed.operators.cleaning import clean_readings, latest_load, non_negative_filter, parameter_filter
 from airshed.operators.daily import daily_stats
 from airshed.schema import DAILY_COLUMNS, DAILY_SCHEMA, POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA, READING_KEY
-from airshed.sources.readings_table import path_exists, remove_own_folder
+from airshed.sources.readings_table import create_marker, folders_in, path_exists, remove_own_folder
 from airshed.sources.tables import conform
 
 MONTH_PARTITION = "reading_month"
 BUCKET_PARTITION = "key_bucket"
 PARTITIONS = (MONTH_PARTITION, BUCKET_PARTITION)
 KEY_BUCKETS = 32
+SWAPPED = ".swapped"  # ends the name of the marker beside a staged rewrite that is in the table
+MOST_SPANS = 32
 CLEAN_BUCKET_KEY = ("location_id", "sensors_id")
 DAILY_BUCKET_KEY = ("location_id", "parameter")
 CLEAN_TABLE_SCHEMA = T.StructType(
@@ -66,18 +70,20 @@ def _write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 def _swap_in(spark: SparkSession, changed: DataFrame, path: str, staging: str) -> None:
     """Stages ``changed`` and then replaces exactly its partitions in the table at ``path``."""
-    changed.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
-    staged = spark.read.schema(changed.schema).parquet(staging)
-    _write_partitioned(staged, path)
-    remove_own_folder(spark, staging)
+    own = f"{staging}/{uuid.uuid4().hex}"
+    changed.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(own)
+    _write_partitioned(spark.read.schema(changed.schema).parquet(own), path)
+    create_marker(spark, f"{own}{SWAPPED}")
+    for made in (own, f"{own}{SWAPPED}"):
+        remove_own_folder(spark, made)
 
 
-def _finish_swap(spark: SparkSession, schema: T.StructType, path: str, staging: str) -> bool:
-    """Finishes the swap of an earlier run of the same merge; False if none was left."""
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        return False
-    _write_partitioned(spark.read.schema(schema).parquet(staging), path)
-    return True
+def _finish_swap(spark: SparkSession, schema: T.StructType, path: str, staging: str) -> None:
+    """Finishes the swap of an earlier run that stopped in it, and marks it as done."""
+    for left in folders_in(spark, staging):
+        if path_exists(spark, f"{left}/_SUCCESS") and not path_exists(spark, f"{left}{SWAPPED}"):
+            _write_partitioned(spark.read.schema(schema).parquet(left), path)
+            create_marker(spark, f"{left}{SWAPPED}")
 
 
 def _in_months(stored: DataFrame, touched: DataFrame) -> DataFrame:
@@ -109,8 +115,7 @@ def merge_clean_table(
     Only the reading months the new loads touch are rewritten, and merging
     the same loads again changes nothing.
     """
-    if _finish_swap(spark, CLEAN_TABLE_SCHEMA, path, staging):
-        return
+    _finish_swap(spark, CLEAN_TABLE_SCHEMA, path, staging)
     candidates = latest_load(non_negative_filter(parameter_filter(new_rows, parameters))).select(*RAW_COLUMNS)
     candidates = with_partitions(candidates, "datetime", CLEAN_BUCKET_KEY)
     if not path_exists(spark, path):
@@ -145,6 +150,25 @@ def touched_groups(new_rows: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def spans_of_days(days: Sequence[_dt.date], most: int = MOST_SPANS) -> list[tuple[_dt.date, _dt.date]]:
+    """At most ``most`` spans (first day, day after the last) that cover ``days``; the narrowest gaps are bridged."""
+    days = sorted(set(days))
+    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])[: most - 1]
+    cuts = [0, *sorted(i for i in gaps if (days[i] - days[i - 1]).days > 1), len(days)]
+    return [(days[a], days[b - 1] + _dt.timedelta(days=1)) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def _on_days(source: DataFrame, days: Sequence[_dt.date]) -> DataFrame:
+    """The rows of ``source`` on or near the given UTC days, by filters that reach the files."""
+    day = lambda d: F.lit(_dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc))
+    near = F.lit(False)
+    for first, end in spans_of_days(days):
+        near = near | ((F.col("datetime") >= day(first)) & (F.col("datetime") < day(end)))
+    if MONTH_PARTITION in source.columns:
+        source = source.where(F.col(MONTH_PARTITION).isin(sorted({f"{d:%Y-%m}" for d in days})))
+    return source.where(near)
+
+
 def store_daily_table(clean: DataFrame, path: str) -> None:
     _write_partitioned(with_partitions(daily_stats(clean), "measurement_date", DAILY_BUCKET_KEY), path)
 
@@ -161,13 +185,14 @@ def refresh_daily_table(
     ``source`` holds all readings (raw, or already cleaned when
     ``source_is_clean``); only its rows in touched (location, day,
     pollutant) groups are cleaned and averaged again. Each reading's loads
-    share one such group, so cleaning that subset is exact.
+    share one such group, so cleaning that subset is exact. Of ``source``, only
+    the touched days are read, and only their months if it has that partition.
     """
-    if _finish_swap(spark, DAILY_TABLE_SCHEMA, path, staging):
-        return
+    _finish_swap(spark, DAILY_TABLE_SCHEMA, path, staging)
     triples = touched_groups(new_rows)
     keys = ["location_id", "measurement_date", "parameter"]
-    subset = source.withColumn("measurement_date", F.to_date("datetime")).join(triples, keys, "left_semi")
+    days = [r[0] for r in triples.select("measurement_date").distinct().collect() if r[0]]
+    subset = _on_days(source, days).withColumn("measurement_date", F.to_date("datetime")).join(triples, keys, "left_semi")
     subset = subset.select(*RAW_COLUMNS)
     fresh = daily_stats(subset if source_is_clean else clean_readings(subset))
     fresh = with_partitions(fresh, "measurement_date", DAILY_BUCKET_KEY)

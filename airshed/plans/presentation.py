@@ -12,6 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.schema import RAW_SCHEMA
+from airshed.sources.tables import table_scan
 
 VIEW_NAMES = ("air_quality", "latest_param_values_per_location", "daily_air_quality_stats")
 
@@ -100,15 +101,14 @@ def register_readings_table(
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
-def publish_views(
-    spark: SparkSession, table: str = "raw.air_quality", namespace: str = "presentation"
-) -> DataFrame:
-    """Creates or replaces the three presentation views over ``table``.
-
-    Returns one row per view with the number of rows it yields now.
-    """
+def publish_views(spark: SparkSession, table: str = "raw.air_quality", namespace: str = "presentation") -> None:
+    """Creates or replaces the three presentation views over ``table``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     for sql in (CLEAN_VIEW_SQL, LATEST_VIEW_SQL, DAILY_VIEW_SQL):
         spark.sql(sql.format(ns=namespace, table=table))
-    counts = [(v, spark.table(f"{namespace}.{v}").count()) for v in VIEW_NAMES]
+
+
+def count_views(spark: SparkSession, namespace: str = "presentation") -> DataFrame:
+    """One row per presentation view with the number of rows it yields now."""
+    counts = [(v, table_scan(spark, f"{namespace}.{v}").count()) for v in VIEW_NAMES]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")

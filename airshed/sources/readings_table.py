@@ -29,8 +29,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders in ``path``, oldest first; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    found = [f for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+    return [f.getPath().toString() for f in sorted(found, key=lambda f: f.getModificationTime())]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Creates an empty file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a folder this process created earlier in the same run (staging output)."""
+    """Deletes a folder or marker this process created earlier in the same run (staging output)."""
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)

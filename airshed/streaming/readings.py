@@ -2,9 +2,9 @@
 
 * Capture: append each distinct row once; exact replays vanish, corrections
   (new value or stamp) survive. The target table itself is the memory of
-  what was seen: each micro-batch is anti-joined with only the target
-  partitions (year, month) it touches, so no second copy of the table is
-  kept as streaming state, and a replayed batch appends nothing twice.
+  what was seen: each micro-batch is anti-joined with the target's rows from
+  the same months, loads and hours, so no second copy of the table is kept as
+  streaming state, and a replayed batch appends nothing twice.
 * Daily statistics: each micro-batch is merged into a stored clean table and
   the daily groups it touches are recomputed; both steps are idempotent,
   so a replayed batch changes nothing.
@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.ordering import null_safe_on
 from airshed.operators.cleaning import non_negative_filter, parameter_filter
 from airshed.operators.latest import LATEST_COLUMNS
-from airshed.plans.maintenance import merge_clean_table, read_clean_table, read_daily_table, refresh_daily_table
+from airshed.plans.maintenance import CLEAN_TABLE_SCHEMA, merge_clean_table, read_daily_table, refresh_daily_table
 from airshed.schema import POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA
 from airshed.sources.readings_table import append_readings, create_readings_table, read_readings_table
 
@@ -39,12 +39,33 @@ def _value_key(c: str = "value") -> Column:
     return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c))
 
 
-def _same_partitions(pairs: list[tuple]) -> Column:
-    """True for rows in one of the (year, month) partitions listed (NULL matching NULL)."""
-    cond = F.lit(False)
-    for year, month in pairs:
-        cond = cond | (F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month)))
-    return cond
+def _within(name: str, row: Row) -> Column:
+    """True where ``name`` lies in the batch's range; where it is NULL, if the batch has a NULL."""
+    low, high = (F.timestamp_micros(F.lit(row[f"{end}_{name}"])) for end in ("min", "max"))
+    return F.col(name).between(low, high) | (F.col(name).isNull() & F.lit(row[f"nulls_{name}"] > 0))
+
+
+def may_repeat(batch: DataFrame) -> Column:
+    """A filter for stored rows that can equal one of ``batch``: same partition, load stamps and times in range.
+
+    It has one term for each (year, month) of the batch and reaches the files: other
+    partitions aren't listed, and row groups of other loads aren't read.
+    """
+    ranged = ("ingestion_datetime", "datetime")
+    ends = [
+        end
+        for c in ranged
+        for end in (
+            F.min(F.unix_micros(c)).alias(f"min_{c}"),
+            F.max(F.unix_micros(c)).alias(f"max_{c}"),
+            F.count_if(F.col(c).isNull()).alias(f"nulls_{c}"),
+        )
+    ]
+    found = F.lit(False)
+    for row in batch.groupBy("year", "month").agg(*ends).collect():
+        same = F.col("year").eqNullSafe(F.lit(row["year"])) & F.col("month").eqNullSafe(F.lit(row["month"]))
+        found = found | (same & _within(ranged[0], row) & _within(ranged[1], row))
+    return found
 
 
 def capture_readings(
@@ -61,9 +82,7 @@ def capture_readings(
 
     def apply(batch: DataFrame, epoch: int) -> None:
         rows = batch.withColumn("_vkey", _value_key()).dropDuplicates(columns).persist()
-        # A micro-batch spans few (year, month) partitions; only those are read back.
-        pairs = [tuple(r) for r in rows.select("year", "month").distinct().collect()]
-        seen = read_readings_table(spark, target).where(_same_partitions(pairs))
+        seen = read_readings_table(spark, target).where(may_repeat(rows))
         seen = seen.withColumn("_vkey", _value_key())
         append_readings(rows.join(seen, null_safe_on(rows, seen, columns), "left_anti").drop("_vkey"), target)
         rows.unpersist()
@@ -86,9 +105,9 @@ def maintain_daily_stats(
 
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        merge_clean_table(spark, clean_path, batch, f"{state}/staging/clean-{epoch}")
-        clean = read_clean_table(spark, clean_path)
-        refresh_daily_table(spark, daily_path, clean, batch, f"{state}/staging/daily-{epoch}", source_is_clean=True)
+        merge_clean_table(spark, clean_path, batch, f"{state}/staging/clean")
+        clean = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(clean_path)
+        refresh_daily_table(spark, daily_path, clean, batch, f"{state}/staging/daily", source_is_clean=True)
         batch.unpersist()
 
     stream = file_stream(spark, source, RAW_SCHEMA, glob, max_files_per_trigger)

@@ -52,7 +52,8 @@ def test_views_follow_appends(spark, small, tmp_path):
     first = raw.where(F.col("ingestion_datetime") < F.lit("2024-01-10").cast("timestamp"))
     append_readings(first, path)
     presentation.register_readings_table(spark, "rawtest.air_quality", path)
-    counts = {r.view_name: r.row_count for r in presentation.publish_views(spark, "rawtest.air_quality", "prestest").collect()}
+    presentation.publish_views(spark, "rawtest.air_quality", "prestest")
+    counts = {r.view_name: r.row_count for r in presentation.count_views(spark, "prestest").collect()}
     assert counts["air_quality"] == cleaning.clean_readings(first).count()
     append_readings(raw.where(F.col("ingestion_datetime") >= F.lit("2024-01-10").cast("timestamp")), "rawtest.air_quality")
     assert as_text(spark.table("prestest.air_quality")) == as_text(cleaning.clean_readings(raw))

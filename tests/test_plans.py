@@ -1,8 +1,16 @@
 """Physical plans: work stays in the JVM, filters reach the scan, shuffles stay few."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from airshed import jobs
+from airshed.operators.ordinal import exact_quantiles
+from airshed.plans import maintenance
+from airshed.sources.readings_table import append_readings, read_readings_table
+from airshed.sources.tables import readings
+from airshed.streaming.readings import may_repeat
 
 LAZY_JOBS = [
     "clean_readings", "dedup_readings", "latest_per_parameter", "latest_pivot", "map_points", "daily_stats",
@@ -58,3 +66,52 @@ def test_audit_report_reads_the_table_once(spark, small):
 def test_duplicates_take_one_shuffle(spark, small):
     plan = _plan(jobs.duplicate_rows(spark, small))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
+
+
+def _scans(df):
+    """The scans of the plan with all their filters."""
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        return [line for line in _plan(df).split("\n") if "FileScan parquet" in line]
+    finally:
+        df.sparkSession.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_capture_reads_only_rows_that_can_repeat(spark, small, tmp_path):
+    target, raw = str(tmp_path / "target"), readings(spark, small)
+    append_readings(raw, target)
+    load = raw.groupBy("ingestion_datetime").count().orderBy("count", "ingestion_datetime").first()["ingestion_datetime"]
+    batch = raw.where(F.col("ingestion_datetime") == F.lit(load))
+    seen = read_readings_table(spark, target).where(may_repeat(batch))
+    (scan,) = _scans(seen)
+    assert "GreaterThanOrEqual(ingestion_datetime," in scan and "LessThanOrEqual(datetime," in scan
+    assert "year" in scan[scan.index("PartitionFilters") : scan.index("PushedFilters")]
+    assert seen.count() == batch.count()  # other loads of the same month aren't read
+
+
+def test_refresh_reads_only_touched_days(spark, small, tmp_path):
+    maintenance.store_clean_table(readings(spark, small), str(tmp_path / "clean"))
+    stored = spark.read.schema(maintenance.CLEAN_TABLE_SCHEMA).parquet(str(tmp_path / "clean"))
+    days = [dt.date(2024, 1, 5), dt.date(2024, 1, 6), dt.date(2024, 2, 29)]
+    near = maintenance._on_days(stored, days)
+    (scan,) = _scans(near)
+    assert "reading_month" in scan[scan.index("PartitionFilters") : scan.index("PushedFilters")]
+    assert "GreaterThanOrEqual(datetime,2024-02-29" in scan and "LessThan(datetime,2024-01-07" in scan
+    assert near.count() == stored.where(F.to_date("datetime").isin(days)).count() > 0
+
+
+def test_spans_of_days():
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    assert maintenance.spans_of_days([]) == []
+    days = [day(n) for n in (9, 0, 1, 5, 30, 31)]
+    assert maintenance.spans_of_days(days) == [(day(0), day(2)), (day(5), day(6)), (day(9), day(10)), (day(30), day(32))]
+    assert maintenance.spans_of_days(days, 2) == [(day(0), day(10)), (day(30), day(32))]
+
+
+def test_ranked_values_are_not_shuffled_again(spark):
+    values = spark.range(2000).selectExpr("id % 7 AS g", "double(id) AS v")
+    plan = _plan(exact_quantiles(values, "v", [0.5], ["g"]))
+    ranked = plan[plan.index("BroadcastHashJoin") :]
+    assert "Scan ExistingRDD" in ranked
+    for part in ranked.split("Scan ExistingRDD")[0].split("BroadcastHashJoin")[-1:]:
+        assert "Exchange hashpartitioning" not in part

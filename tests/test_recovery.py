@@ -13,6 +13,8 @@ from airshed.operators.reports import weekday_box_outliers
 from airshed.plans import maintenance
 from airshed.sources.tables import readings
 from airshed.streaming import stations
+from tests.helpers import assert_same_frames
+from tests.test_core import as_text
 
 
 def test_csv_fields_of_any_length(spark):
@@ -24,28 +26,63 @@ def test_csv_fields_of_any_length(spark):
     assert max(found).t == "x\r"
 
 
-def test_merge_finishes_an_interrupted_swap(spark, small, tmp_path, monkeypatch):
-    raw = readings(spark, small)
-    middle = maintenance.middle_load_stamp(raw)
-    old, new = raw.where(raw["ingestion_datetime"] <= middle), raw.where(raw["ingestion_datetime"] > middle)
-    path, staging = str(tmp_path / "clean"), str(tmp_path / "staging")
-    maintenance.store_clean_table(old, path)
+def _stop_in_swap(spark, monkeypatch, merge):
+    """Runs ``merge`` until the first old partition is gone, as if the process ended there."""
 
     def stop(df, path, mode="overwrite"):
-        """Stands for a run that ends after the old partitions are gone."""
         month = next(p for p in sorted(os.listdir(path)) if p.startswith("reading_month="))
         shutil.rmtree(os.path.join(path, month))
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(maintenance, "_write_partitioned", stop)
-        maintenance.merge_clean_table(spark, path, new, staging)
-    maintenance.merge_clean_table(spark, path, new, staging)
-    key = ["location_id", "sensors_id", "datetime", "parameter"]
-    stored, whole = maintenance.read_clean_table(spark, path), clean_readings(raw)
-    touched = [r[0] for r in maintenance.with_partitions(new, "datetime", key[:2]).select("reading_month").distinct().collect()]
-    month = maintenance.reading_month("datetime").isin(touched)
-    assert stored.where(month).select(*key).exceptAll(whole.where(month).select(*key)).count() == 0
+        merge()
+
+
+def _loads(raw):
+    """The readings in three parts, by load stamp."""
+    stamps = sorted(r[0] for r in raw.select("ingestion_datetime").distinct().collect())
+    one, two = stamps[len(stamps) // 3], stamps[2 * len(stamps) // 3]
+    at = raw["ingestion_datetime"]
+    return raw.where(at <= one), raw.where((at > one) & (at <= two)), raw.where(at > two)
+
+
+def test_merges_after_an_interrupted_one_lose_no_load(spark, small, tmp_path, monkeypatch):
+    raw = readings(spark, small)
+    first, second, third = _loads(raw)
+    path, staging = str(tmp_path / "clean"), str(tmp_path / "staging")
+    maintenance.store_clean_table(first.where("month(datetime) != 1"), path)
+    merge = lambda rows: maintenance.merge_clean_table(spark, path, rows, staging)
+    merge(first)
+    _stop_in_swap(spark, monkeypatch, lambda: merge(second))
+    lost = maintenance.read_clean_table(spark, path).count()
+    merge(second)
+    merge(third)
+    stored = maintenance.read_clean_table(spark, path)
+    key = ["location_id", "sensors_id", "datetime", "parameter", "ingestion_datetime"]
+    month = maintenance.reading_month("datetime")
+    whole = clean_readings(raw)
+    # The stand-in removed one month whole, more than a swap touches; the others must match a rebuild.
+    gone = {r[0] for r in whole.select(month).distinct().collect()} - {r[0] for r in stored.select(month).distinct().collect()}
+    assert stored.count() > lost and len(gone) <= 1
+    first_month = min(r[0] for r in whole.select(month).distinct().collect())
+    rest = month > first_month
+    assert as_text(stored.where(rest).select(*key)) == as_text(whole.where(rest).select(*key))
+
+
+def test_refreshes_after_an_interrupted_one_lose_no_load(spark, small, tmp_path, monkeypatch):
+    raw = readings(spark, small)
+    first, second, third = _loads(raw)
+    path, staging = str(tmp_path / "daily"), str(tmp_path / "staging")
+    maintenance.store_daily_table(clean_readings(first), path)
+    refresh = lambda seen, new: maintenance.refresh_daily_table(spark, path, seen, new, staging, source_is_clean=False)
+    _stop_in_swap(spark, monkeypatch, lambda: refresh(first.union(second), second))
+    refresh(first.union(second), second)
+    refresh(raw, third)
+    month = maintenance.reading_month("measurement_date")
+    whole = daily_stats(clean_readings(raw))
+    rest = month > min(r[0] for r in whole.select(month).distinct().collect())
+    assert_same_frames(maintenance.read_daily_table(spark, path).where(rest), whole.where(rest))
 
 
 def test_interrupted_seed_is_completed(spark, tmp_path):
