@@ -13,7 +13,20 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import audits, catalog, cleaning, daily, exposure, keyed, latest, quality, reports, site_details
+from airshed.operators import (
+    audits,
+    catalog,
+    cleaning,
+    daily,
+    exposure,
+    keyed,
+    latest,
+    quality,
+    regions,
+    reports,
+    series,
+    site_details,
+)
 from airshed.plans import dashboard, loading, maintenance, presentation
 from airshed.schema import RAW_COLUMNS
 from airshed.session import run_folder, use_utc
@@ -290,6 +303,23 @@ def neighbor_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.neighbor_comparison(_clean(spark, folder), catalog.current_catalog(_catalog(spark, folder)))
 
 
+def monthly_region_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly averages, peaks and days above the limit per site, locality and provider and for the region."""
+    return regions.monthly_region_report(_clean(spark, folder), _catalog(spark, folder))
+
+
+# Hourly series.
+
+def hourly_series_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """A complete hourly series per location, pollutant and unit; gaps of up to three hours are bridged."""
+    return series.hourly_series_filled(_clean(spark, folder))
+
+
+def seasonal_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far from what the same sensor usually shows at that hour on such a day."""
+    return series.seasonal_outliers(_clean(spark, folder))
+
+
 # Charts.
 
 def parameter_timeseries(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,6 +511,14 @@ def streaming_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pollution_episodes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of hours above the limit per location, kept current from a stream of loads."""
+    run = run_folder(use_utc(spark), "episode-stream")
+    return readings_stream.maintain_pollution_episodes(
+        spark, folder, f"{run}/state", f"{run}/checkpoint", glob="air_quality_raw*.parquet"
+    )
+
+
 def streaming_latest_values(spark: SparkSession, folder: str) -> DataFrame:
     """Newest clean value per location and pollutant, kept current from a stream of loads."""
     run = run_folder(use_utc(spark), "latest-stream")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import measurement_date
@@ -28,12 +28,28 @@ def measured(clean: DataFrame) -> DataFrame:
     return clean.where(~F.isnan("value") & F.col("units").isNotNull())
 
 
+def plain_units(clean: DataFrame) -> DataFrame:
+    """Units written with the micro sign."""
+    return clean.withColumn("units", F.translate("units", GREEK_MU, MICRO_SIGN))
+
+
+def limits_table(spark: SparkSession, limits: Sequence[tuple[str, str, float]]) -> DataFrame:
+    """One row per limit: parameter, units, limit_value."""
+    rows = [(p, u.replace(GREEK_MU, MICRO_SIGN), float(v)) for p, u, v in limits]
+    return spark.createDataFrame(rows, "parameter string, units string, limit_value double")
+
+
+def above_limit(value: str) -> Column:
+    """True above ``limit_value``; within one part in a billion, the value counts as equal to it."""
+    return F.col(value) > F.col("limit_value") * (1 + 1e-9)
+
+
 def pooled_days(clean: DataFrame) -> DataFrame:
     """Clean readings with their UTC date, and units written with the micro sign."""
-    return measured(clean).select(
+    return plain_units(measured(clean)).select(
         "location_id",
         "parameter",
-        F.translate("units", GREEK_MU, MICRO_SIGN).alias("units"),
+        "units",
         measurement_date("datetime").alias("measurement_date"),
         "value",
     )
@@ -42,19 +58,15 @@ def pooled_days(clean: DataFrame) -> DataFrame:
 def exceedance_days(clean: DataFrame, limits: Sequence[tuple[str, str, float]] = DAILY_LIMITS) -> DataFrame:
     """Days on which a location's average is above the limit for its pollutant and unit.
 
-    An average within one part in a billion of the limit counts as equal to it.
     Readings without a limit are left out before the averages are computed.
     """
-    table = clean.sparkSession.createDataFrame(
-        [(p, u.replace(GREEK_MU, MICRO_SIGN), float(v)) for p, u, v in limits],
-        "parameter string, units string, limit_value double",
-    )
+    table = limits_table(clean.sparkSession, limits)
     return (
         pooled_days(clean)
         .join(F.broadcast(table), ["parameter", "units"])  # one row per limit given
         .groupBy(*DAY, "limit_value")
         .agg(F.avg("value").alias("average_value"), F.count(F.lit(1)).alias("readings"))
-        .where(F.col("average_value") > F.col("limit_value") * (1 + 1e-9))
+        .where(above_limit("average_value"))
         .select(*DAY, "average_value", "limit_value", "readings")
     )
 

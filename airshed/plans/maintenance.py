@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from airshed.operators.cleaning import clean_readings, latest_load, non_negative_filter, parameter_filter
 from airshed.operators.daily import daily_stats
-from airshed.schema import DAILY_COLUMNS, DAILY_SCHEMA, POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA, READING_KEY
+from airshed.schema import DAILY_SCHEMA, POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA, READING_KEY
 from airshed.sources.readings_table import create_marker, folders_in, path_exists, remove_own_folder
 from airshed.sources.tables import conform
 
@@ -177,32 +177,48 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path), DAILY_SCHEMA)
 
 
-def refresh_daily_table(
-    spark: SparkSession, path: str, source: DataFrame, new_rows: DataFrame, staging: str, source_is_clean: bool
+def refresh_day_groups(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    source: DataFrame,
+    new_rows: DataFrame,
+    staging: str,
+    compute: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replaces the stored daily rows of every group the new loads touch.
+    """Replaces the stored rows of every (location, day, pollutant) group the new loads touch.
 
-    ``source`` holds all readings (raw, or already cleaned when
-    ``source_is_clean``); only its rows in touched (location, day,
-    pollutant) groups are cleaned and averaged again. Each reading's loads
-    share one such group, so cleaning that subset is exact. Of ``source``, only
-    the touched days are read, and only their months if it has that partition.
+    ``compute`` makes the table's rows, with their ``measurement_date``, from those
+    readings of ``source`` that lie in touched groups. Of ``source``, only the touched
+    days are read, and only their months if it has that partition. The table has the
+    columns of ``schema``, which ends with the two partition columns.
     """
-    _finish_swap(spark, DAILY_TABLE_SCHEMA, path, staging)
+    _finish_swap(spark, schema, path, staging)
     triples = touched_groups(new_rows)
     keys = ["location_id", "measurement_date", "parameter"]
     days = [r[0] for r in triples.select("measurement_date").distinct().collect() if r[0]]
     subset = _on_days(source, days).withColumn("measurement_date", F.to_date("datetime")).join(triples, keys, "left_semi")
-    subset = subset.select(*RAW_COLUMNS)
-    fresh = daily_stats(subset if source_is_clean else clean_readings(subset))
-    fresh = with_partitions(fresh, "measurement_date", DAILY_BUCKET_KEY)
+    fresh = with_partitions(compute(subset.select(*RAW_COLUMNS)), "measurement_date", DAILY_BUCKET_KEY)
     if not path_exists(spark, path):
         _write_partitioned(fresh, path)
         return
     touched = with_partitions(triples, "measurement_date", DAILY_BUCKET_KEY).select(*PARTITIONS).distinct()
-    stored = _in_months(spark.read.schema(DAILY_TABLE_SCHEMA).parquet(path), touched)
-    kept = stored.join(triples, keys, "left_anti").select(*DAILY_COLUMNS, *PARTITIONS)
-    _swap_in(spark, kept.unionByName(fresh.select(*DAILY_COLUMNS, *PARTITIONS)), path, staging)
+    stored = _in_months(spark.read.schema(schema).parquet(path), touched)
+    kept = stored.join(triples, keys, "left_anti").select(*schema.names)
+    _swap_in(spark, kept.unionByName(fresh.select(*schema.names)), path, staging)
+
+
+def refresh_daily_table(
+    spark: SparkSession, path: str, source: DataFrame, new_rows: DataFrame, staging: str, source_is_clean: bool
+) -> None:
+    """Replaces the stored daily rows of every group the new loads touch.
+
+    ``source`` holds all readings (raw, or already cleaned when
+    ``source_is_clean``). Each reading's loads share one group, so cleaning only
+    the touched groups is exact.
+    """
+    compute = lambda rows: daily_stats(rows if source_is_clean else clean_readings(rows))
+    refresh_day_groups(spark, path, DAILY_TABLE_SCHEMA, source, new_rows, staging, compute)
 
 
 def daily_refresh(

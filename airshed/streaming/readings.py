@@ -8,6 +8,8 @@
 * Daily statistics: each micro-batch is merged into a stored clean table and
   the daily groups it touches are recomputed; both steps are idempotent,
   so a replayed batch changes nothing.
+* Pollution episodes: the hours above a limit are kept in a table of their own,
+  refreshed like the daily statistics, and joined into episodes when read.
 * Latest values: a streaming aggregation keeps, per location and pollutant,
   the valid row that is greatest in (time, load, sensor, value) order, which
   is exactly the newest clean reading whatever the arrival order.
@@ -19,19 +21,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airshed.functions.ordering import null_safe_on
 from airshed.operators.cleaning import non_negative_filter, parameter_filter
+from airshed.operators.exposure import DAILY_LIMITS
 from airshed.operators.latest import LATEST_COLUMNS
-from airshed.plans.maintenance import CLEAN_TABLE_SCHEMA, merge_clean_table, read_daily_table, refresh_daily_table
+from airshed.operators.series import high_hours, hour_start, pollution_episodes
+from airshed.plans.maintenance import (
+    CLEAN_TABLE_SCHEMA,
+    merge_clean_table,
+    read_daily_table,
+    refresh_daily_table,
+    refresh_day_groups,
+)
 from airshed.schema import POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA
 from airshed.sources.readings_table import append_readings, create_readings_table, read_readings_table
+from airshed.streaming.sources import file_stream, prefer_rocksdb_state, run_until_drained
 
+HIGH_HOURS_SCHEMA = (
+    T.StructType()
+    .add("location_id", T.LongType())
+    .add("parameter", T.StringType())
+    .add("units", T.StringType())
+    .add("hour", T.LongType())
+    .add("value", T.DoubleType())
+    .add("measurement_date", T.DateType())
+    .add("reading_month", T.StringType())
+    .add("key_bucket", T.IntegerType())
+)
 LATEST_SCHEMA = (
     "location_id bigint, location string, lat double, lon double, parameter string, value double, "
     "datetime timestamp"
 )
-from airshed.streaming.sources import file_stream, prefer_rocksdb_state, run_until_drained
 
 
 def _value_key(c: str = "value") -> Column:
@@ -115,6 +137,37 @@ def maintain_daily_stats(
     return read_daily_table(spark, daily_path)
 
 
+def maintain_pollution_episodes(
+    spark: SparkSession,
+    source: str,
+    state: str,
+    checkpoint: str,
+    glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    limits: Sequence[tuple[str, str, float]] = DAILY_LIMITS,
+    max_gap_hours: int = 3,
+) -> DataFrame:
+    """Keeps ``state``/high-hours current with everything streamed so far, and returns its episodes.
+
+    Late loads and corrections recompute the hours of the days they touch, in
+    whatever order they arrive, so nothing is dropped for lateness.
+    """
+    clean_path, high_path = f"{state}/clean", f"{state}/high-hours"
+    parameters = sorted({p for p, _, _ in limits})
+    with_day = lambda rows: high_hours(rows, limits).withColumn("measurement_date", F.to_date(hour_start("hour")))
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        batch = batch.where(F.col("parameter").isin(parameters)).persist()
+        merge_clean_table(spark, clean_path, batch, f"{state}/staging/clean", parameters)
+        clean = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(clean_path)
+        refresh_day_groups(spark, high_path, HIGH_HOURS_SCHEMA, clean, batch, f"{state}/staging/high-hours", with_day)
+        batch.unpersist()
+
+    stream = file_stream(spark, source, RAW_SCHEMA, glob, max_files_per_trigger)
+    run_until_drained(stream.writeStream.foreachBatch(apply), checkpoint)
+    return pollution_episodes(spark.read.schema(HIGH_HOURS_SCHEMA).parquet(high_path), max_gap_hours)
+
+
 def _latest_order() -> Column:
     """Ascending key whose minimum is the newest clean reading of a location and pollutant."""
     def first_nulls_last(c: Column) -> list[Column]:
