@@ -27,7 +27,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _ENDS = byte_table(PIECE_ENDS)
 _GAPS = byte_table(PIECE_ENDS + b" \t")
 # Bytes of text whose phrases are counted together in a task.
-CHUNK = 1 << 21
+CHUNK = 1 << 22
 # Parts in which each language is ranked before the last ranking.
 PARTS = 64
 KEY = ["lang", "phrase"]
@@ -104,9 +104,9 @@ def _flows(longest: int, frequent):
 
 
 def _counts(flows: DataFrame, longest: int) -> list[DataFrame]:
-    """Occurrences of the phrases of each length, from none to ``longest`` words, by the flow through the graph."""
+    """Occurrences of the phrases of each length, from one to ``longest`` words, by the flow through the graph."""
     levels = [flows.where(F.col("words") == longest).select(*KEY, "n")]
-    for n in reversed(range(longest)):
+    for n in reversed(range(1, longest)):
         through = levels[0].select("lang", _first(F.lit(n)).alias("phrase"), "n")
         ends = flows.where(F.col("words") == n).select(*KEY, "n")
         levels.insert(0, through.unionAll(ends).groupBy(*KEY).agg(F.sum("n").alias("n")))
@@ -162,9 +162,11 @@ def mine_phrases(
         .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
         .write.parquet(f"{folder}/flows")
     )
-    levels = _counts(spark.read.parquet(f"{folder}/flows"), longest)
-    counted = levels[1].withColumn("words", F.lit(1))
-    for n, level in enumerate(levels[2:], 2):
+    flows = spark.read.parquet(f"{folder}/flows")
+    total = flows.groupBy("lang").agg(F.sum("n").alias("n"))  # every word starts one flow
+    levels = _counts(flows, longest)
+    counted = levels[0].withColumn("words", F.lit(1))
+    for n, level in enumerate(levels[1:], 2):
         counted = counted.unionAll(level.withColumn("words", F.lit(n)))
     counted.where(F.col("n") >= least).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
@@ -186,7 +188,6 @@ def mine_phrases(
         .groupBy(*KEY, "a").agg(F.min(F.struct(F.expr("top div bottom").alias("score"), "k", "l", "r")).alias("worst"))
         .select(*KEY, "a", "worst.l", "worst.r", "worst.score")
     )
-    total = levels[0].select("lang", "n")
     columns = ["phrase", "a", "l", "r", "n", "score"]
     if top is None:
         return scored.join(total, "lang").select("lang", *columns)
