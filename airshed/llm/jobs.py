@@ -119,7 +119,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of one and a half times all sizes takes, counted in the written mix."""
     mix = run_folder(spark, "mix")
     planned = mixing.plan_mix(_table(spark, folder, "documents").withColumn("size", mixing.word_count()), source_weight)
-    mixing.mix(planned.select("doc_id", "text", "size", "shards")).write.parquet(mix)
+    mixing.mix(planned.select("doc_id", "text", "size", "shards")).write.option("compression", "zstd").parquet(mix)
     taken = spark.read.parquet(mix).groupBy("doc_id").agg(F.sum("size").alias("taken"))
     return planned.select("doc_id", "size", "source_size", "target").join(taken, "doc_id", "left").fillna(0, "taken")
 

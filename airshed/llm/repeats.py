@@ -36,8 +36,15 @@ RUN_ROWS = 1 << 16
 
 def _lowest_places(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each run of ``window`` hashes, the place of the smallest."""
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
-    return lowest + np.arange(len(lowest))
+    place, reach = np.arange(len(hashes)), 1
+    while reach < window:
+        # Two runs that overlap or touch make a longer one.
+        step = min(reach, window - reach)
+        later = hashes[step:] < hashes[:-step]
+        hashes = np.where(later, hashes[step:], hashes[:-step])
+        place = np.where(later, place[step:], place[:-step])
+        reach += step
+    return place
 
 
 def sampled_suffixes(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
