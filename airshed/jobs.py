@@ -19,8 +19,10 @@ from airshed.operators import (
     cleaning,
     daily,
     exposure,
+    forecast,
     keyed,
     latest,
+    nearby,
     quality,
     regions,
     reports,
@@ -308,6 +310,21 @@ def monthly_region_report(spark: SparkSession, folder: str) -> DataFrame:
     return regions.monthly_region_report(_clean(spark, folder), _catalog(spark, folder))
 
 
+def pollution_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pollutant's monthly level on a grid of a twentieth of a degree around the sites."""
+    return nearby.pollution_map(_clean(spark, folder), catalog.current_catalog(_catalog(spark, folder)))
+
+
+def sensor_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The line that corrects each low-cost sensor to the nearest reference monitor."""
+    return nearby.sensor_calibration(_clean(spark, folder), _catalog(spark, folder))
+
+
+def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the next day's average from February 2024 on, beside what was then measured."""
+    return forecast.next_day_forecast(_clean(spark, folder))
+
+
 # Hourly series.
 
 def hourly_series_filled(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,8 +97,16 @@ def eight_hour_peaks(clean: DataFrame, parameters: Sequence[str] = EIGHT_HOUR_PO
     ).agg(F.max("mean").alias("peak_value"), F.count(F.lit(1)).alias("means"))
 
 
+def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """The great-circle distance of two places given in radians."""
+    half_chord = F.pow(F.sin((lat - other_lat) / 2), 2) + F.cos(lat) * F.cos(other_lat) * F.pow(
+        F.sin((lon - other_lon) / 2), 2
+    )
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half_chord)))
+
+
 def sites_within(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs (location_id, near_id) of sites at most ``radius_km`` apart, each site with itself too.
+    """Pairs (location_id, near_id, distance_km) of sites at most ``radius_km`` apart, each site with itself too.
 
     Sites are put into cubes of space as wide as the radius, so each site meets
     only those of its own and the adjacent cubes, at the poles and the date line too.
@@ -116,11 +124,9 @@ def sites_within(sites: DataFrame, radius_km: float) -> DataFrame:
     around = placed.select(F.col("location_id").alias("near_id"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), *axes)
     for axis in axes:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    half_chord = F.pow(F.sin((F.col("lat") - F.col("_lat")) / 2), 2) + F.cos("lat") * F.cos("_lat") * F.pow(
-        F.sin((F.col("lon") - F.col("_lon")) / 2), 2
-    )
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half_chord)))
-    return placed.join(around, list(axes)).where(distance <= radius_km).select("location_id", "near_id")
+    distance = distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")).alias("distance_km")
+    pairs = placed.join(around, list(axes)).select("location_id", "near_id", distance)
+    return pairs.where(F.col("distance_km") <= radius_km)
 
 
 def neighbor_comparison(clean: DataFrame, sites: DataFrame, radius_km: float = 25.0) -> DataFrame:
