@@ -21,12 +21,17 @@ def bits_for(keys: int) -> int:
 def bitmap(cells: DataFrame, bits: int) -> np.ndarray:
     """A bitmap with the bit of each row's ``cell`` (0 to bits - 1) set."""
     place = F.col("cell") + 1
-    blocks = cells.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
+    blocks = cells.groupBy((F.bitmap_bucket_number(place) - 1).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
+    return joined(blocks, bits)
+
+
+def joined(blocks: DataFrame, bits: int) -> np.ndarray:
+    """One bitmap from the ``bits`` of equally long blocks, numbered from 0; missing blocks are empty."""
     out = np.zeros(bits // 8, np.uint8)
     for block, found in blocks.toLocalIterator():
-        start = (block - 1) * len(found)
+        start = block * len(found)
         out[start : start + len(found)] = np.frombuffer(found, np.uint8)[: len(out) - start]
     return out
 

@@ -3,11 +3,12 @@
 The longest phrases are the edges of the graph and lead from their first words to
 their last words; an edge weighs as much as its phrase occurs. Shorter phrases are
 never counted by themselves: a node occurs as often as its edges lead on, plus the
-pieces of text that end in it. Nodes whose flow runs on along a single edge are
+times that the text ends in it. Nodes whose flow runs on along a single edge are
 folded into that longer phrase.
 
-Two words that meet too rarely can't lie in any phrase that is asked for, so pieces
-are cut between them before the graph is built. This leaves all other counts as they are.
+A phrase that is too rare isn't asked for, so it needs no edge: where the next word
+would make a phrase too rare, the text counts as ending before it. This leaves the
+counts of all other phrases as they are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.bitmaps import bitmap, bits_for, contains
+from airshed.llm.bitmaps import MOST_BITS, bits_for, contains, joined
 from airshed.llm.words import byte_table, hashed_spans, runs_of
 from airshed.session import run_folder
 
@@ -28,6 +29,8 @@ _ENDS = byte_table(PIECE_ENDS)
 _GAPS = byte_table(PIECE_ENDS + b" \t")
 # Bytes of text whose phrases are counted together in a task.
 CHUNK = 1 << 22
+# Blocks in which the occurrences of cells are added up; a cell's place in its block fits in two bytes.
+BLOCKS = MOST_BITS >> 16
 # Parts in which each language is ranked before the last ranking.
 PARTS = 64
 KEY = ["lang", "phrase"]
@@ -64,21 +67,49 @@ class _Words:
         return b" ".join([self.raw[s:e] for s, e in spans]).decode("utf-8", "surrogatepass")
 
 
-def _count_cells(bits: int):
-    """Occurrences of words and word pairs by hashed cell."""
+def _count_cells(bits: int, least: int, longest: int):
+    """Occurrences of phrases by hashed cell, one row per block of cells; more than ``least`` count as ``least``."""
+    held = np.uint64(bits // BLOCKS)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, raw in _chunks(batches):
             words = _Words(lang, raw)
-            hashes = np.concatenate([runs_of(words.hashes, 1), runs_of(words.hashes, 2)[words.goes_on[:-1]]])
-            cells, n = np.unique(hashes & np.uint64(bits - 1), return_counts=True)
-            yield pd.DataFrame({"cell": cells.astype(np.int32), "n": n.astype(np.int32)})
+            whole, hashes = np.ones(len(words.hashes), bool), []
+            for n in range(1, longest + 1):
+                hashes.append(runs_of(words.hashes, n)[whole])
+                whole = whole[:-1] & words.goes_on[n - 1 : -1]
+            cells, n = np.unique(np.concatenate(hashes) & np.uint64(bits - 1), return_counts=True)
+            blocks, first = np.unique(cells // held, return_index=True)
+            parts = lambda values: [x.tobytes() for x in np.split(values, first)[1:]]
+            n = np.minimum(n, least).astype(np.min_scalar_type(least))
+            places = parts((cells % held).astype(np.uint16))
+            yield pd.DataFrame({"block": blocks.astype(np.int32), "cells": places, "n": parts(n)})
 
     return count
 
 
+def _frequent_cells(bits: int, least: int):
+    """A bitmap of the cells of each block with ``least`` occurrences or more; a block's rows follow each other."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, total = None, None
+        packed = lambda: (block, np.packbits(total >= least, bitorder="little").tobytes())
+        for batch in batches:
+            found = []
+            for at, cells, n in zip(batch["block"], batch["cells"], batch["n"]):
+                if at != block:
+                    found += [packed()] if block is not None else []
+                    block, total = at, np.zeros(bits // BLOCKS, np.int64)
+                total[np.frombuffer(cells, np.uint16)] += np.frombuffer(n, np.min_scalar_type(least))
+            yield pd.DataFrame(found, columns=["block", "bits"])
+        if block is not None:
+            yield pd.DataFrame([packed()], columns=["block", "bits"])
+
+    return find
+
+
 def _flows(longest: int, frequent):
-    """Edges, and the phrases in which pieces end, after cutting between words that rarely meet.
+    """For each word, the longest phrase from there on that isn't too rare, with its occurrences.
 
     The empty phrase counts the words that are too rare themselves.
     """
@@ -86,18 +117,17 @@ def _flows(longest: int, frequent):
     def flows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, raw in _chunks(batches):
             words = _Words(lang, raw)
-            known = contains(frequent.value, runs_of(words.hashes, 1))
-            on = words.goes_on.copy()
-            on[:-1] &= contains(frequent.value, runs_of(words.hashes, 2))
-            found = [("", 0, int((~known).sum()))]
-            # ``whole``: the n words from here on lie in one piece; ``last``: the piece ends after them.
-            whole = known
+            whole = contains(frequent.value, runs_of(words.hashes, 1))
+            found = [("", 0, int((~whole).sum()))]
             for n in range(1, longest + 1):
-                last = ~on[n - 1 :] if n < longest else True
-                at = np.flatnonzero(whole & last)
+                longer = np.zeros(len(whole), bool)
+                if n < longest:
+                    known = contains(frequent.value, runs_of(words.hashes, n + 1))
+                    longer[:-1] = whole[:-1] & words.goes_on[n - 1 : -1] & known
+                at = np.flatnonzero(whole & ~longer)
                 _, first, count = np.unique(runs_of(words.hashes, n)[at], return_index=True, return_counts=True)
                 found += [(words.phrase(i, n), n, c) for i, c in zip(at[first].tolist(), count.tolist())]
-                whole = whole[:-1] & on[n - 1 : -1]
+                whole = longer[:-1]
             yield pd.DataFrame(found, columns=["phrase", "words", "n"]).assign(lang=lang)
 
     return flows
@@ -154,9 +184,13 @@ def mine_phrases(
     folder = run_folder(spark, "phrases")
     texts = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
-    bits = bits_for(size // 16)  # a new pair of words comes about every 16 bytes
-    cells = texts.mapInPandas(_count_cells(bits), "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n"))
-    frequent = spark.sparkContext.broadcast(bitmap(cells.where(F.col("n") >= least), bits))
+    bits = bits_for(size // 16)
+    frequent = (
+        texts.mapInPandas(_count_cells(bits, least, longest), "block int, cells binary, n binary")
+        .repartition("block").sortWithinPartitions("block")
+        .mapInPandas(_frequent_cells(bits, least), "block int, bits binary")
+    )
+    frequent = spark.sparkContext.broadcast(joined(frequent, bits))
     (
         texts.mapInPandas(_flows(longest, frequent), "phrase string, words int, n long, lang string")
         .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
