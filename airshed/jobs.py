@@ -516,7 +516,7 @@ def readings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the readings table's files and appends each distinct row once."""
     run = run_folder(use_utc(spark), "readings-stream")
     return readings_stream.capture_readings(
-        spark, folder, f"{run}/target", f"{run}/checkpoint", glob="air_quality_raw*.parquet"
+        spark, tables.arriving_files(folder, "air_quality_raw"), f"{run}/target", f"{run}/checkpoint"
     )
 
 
@@ -532,7 +532,7 @@ def pollution_episodes_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Spells of hours above the limit per location, kept current from a stream of loads."""
     run = run_folder(use_utc(spark), "episode-stream")
     return readings_stream.maintain_pollution_episodes(
-        spark, folder, f"{run}/state", f"{run}/checkpoint", glob="air_quality_raw*.parquet"
+        spark, tables.arriving_files(folder, "air_quality_raw"), f"{run}/state", f"{run}/checkpoint"
     )
 
 
@@ -550,18 +550,18 @@ def station_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return station_stream.capture_station_batches(
         spark,
         tables.station_readings(spark, folder),
-        folder,
+        tables.arriving_files(folder, "station_updates"),
         f"{run}/stations",
         f"{run}/checkpoint",
-        glob="station_updates*.parquet",
     )
 
 
 def archive_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Streams delivered files into a new readings table; returns its rows without the load stamp."""
     run = run_folder(use_utc(spark), "archive-stream")
+    files = tables.arriving_files(folder, "archive_lines")
     rows = archive_stream.ingest_file_stream(
-        spark, folder, f"{run}/readings", f"{run}/quarantine", f"{run}/checkpoint", glob="archive_lines*.parquet"
+        spark, files, f"{run}/readings", f"{run}/quarantine", f"{run}/checkpoint"
     )
     return rows.select(*[c for c in RAW_COLUMNS if c != "ingestion_datetime"])
 

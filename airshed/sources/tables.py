@@ -24,6 +24,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def arriving_files(folder: str, name: str) -> str:
+    """A path pattern for streaming a table's files, whether it is one file, several or a folder of them."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A project table from ``folder``, conformed to its schema."""
     df = spark.read.parquet(table_path(folder, name))

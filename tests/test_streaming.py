@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.operators import cleaning, daily, keyed, latest
+from airshed import jobs
+from airshed.operators import cleaning, daily, keyed, latest, series
 from airshed.schema import RAW_COLUMNS
 from airshed.sources import archive, tables
 from airshed.streaming import archive as archive_stream
@@ -58,6 +59,29 @@ def test_daily_and_latest_streams_match_batch(spark, small, tmp_path):
     assert as_text(got_latest) == as_text(want_latest)
 
 
+@pytest.fixture(scope="module")
+def stored_as_folders(spark, small, tmp_path_factory):
+    """The small tables that streams read, each stored as a folder of files."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name in ("air_quality_raw", "station_readings", "station_updates", "archive_lines"):
+        tables.read_table(spark, small, name).repartition(2).write.parquet(tables.table_path(folder, name))
+    return folder
+
+
+def test_episode_stream_of_a_table_stored_as_folder(spark, stored_as_folders):
+    clean = cleaning.clean_readings(tables.readings(spark, stored_as_folders))
+    want = series.pollution_episodes(series.high_hours(clean))
+    assert want.count() > 0
+    assert_same_frames(jobs.pollution_episodes_stream(spark, stored_as_folders), want)
+
+
+def test_ingest_streams_of_tables_stored_as_folders(spark, small, stored_as_folders):
+    got = jobs.readings_stream_ingest(spark, stored_as_folders)
+    assert as_text(got) == as_text(tables.readings(spark, small).distinct())
+    for job in (jobs.station_stream_ingest, jobs.archive_stream_ingest):
+        assert as_text(job(spark, stored_as_folders)) == as_text(job(spark, small))
+
+
 def test_station_stream_matches_insert_if_absent(spark, small, tmp_path):
     readings = tables.station_readings(spark, small)
     updates = tables.station_updates(spark, small)
