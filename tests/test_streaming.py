@@ -75,6 +75,10 @@ def test_episode_stream_of_a_table_stored_as_folder(spark, stored_as_folders):
     assert_same_frames(jobs.pollution_episodes_stream(spark, stored_as_folders), want)
 
 
+def test_daily_stream_of_a_table_stored_as_folder(spark, small, stored_as_folders):
+    assert_same_frames(jobs.streaming_daily_stats(spark, stored_as_folders), jobs.daily_stats(spark, small))
+
+
 def test_ingest_streams_of_tables_stored_as_folders(spark, small, stored_as_folders):
     got = jobs.readings_stream_ingest(spark, stored_as_folders)
     assert as_text(got) == as_text(tables.readings(spark, small).distinct())
