@@ -540,7 +540,7 @@ def streaming_latest_values(spark: SparkSession, folder: str) -> DataFrame:
     """Newest clean value per location and pollutant, kept current from a stream of loads."""
     run = run_folder(use_utc(spark), "latest-stream")
     return readings_stream.maintain_latest_values(
-        spark, folder, f"{run}/latest", f"{run}/checkpoint", glob="air_quality_raw*.parquet"
+        spark, tables.arriving_files(folder, "air_quality_raw"), f"{run}/latest", f"{run}/checkpoint"
     )
 
 

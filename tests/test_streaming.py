@@ -79,6 +79,11 @@ def test_daily_stream_of_a_table_stored_as_folder(spark, small, stored_as_folder
     assert_same_frames(jobs.streaming_daily_stats(spark, stored_as_folders), jobs.daily_stats(spark, small))
 
 
+def test_latest_stream_of_a_table_stored_as_folder(spark, small, stored_as_folders):
+    got = jobs.streaming_latest_values(spark, stored_as_folders)
+    assert as_text(got) == as_text(jobs.latest_per_parameter(spark, small))
+
+
 def test_ingest_streams_of_tables_stored_as_folders(spark, small, stored_as_folders):
     got = jobs.readings_stream_ingest(spark, stored_as_folders)
     assert as_text(got) == as_text(tables.readings(spark, small).distinct())
