@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ EIGHT_HOUR_POLLUTANTS = ("o3", "co")
 EARTH_RADIUS_KM = 6371.0
 GREEK_MU, MICRO_SIGN = "μ", "µ"
 DAY = ("location_id", "parameter", "units", "measurement_date")
+REGION = ("x", "y", "z")
 
 
 def measured(clean: DataFrame) -> DataFrame:
@@ -129,26 +132,94 @@ def sites_within(sites: DataFrame, radius_km: float) -> DataFrame:
     return pairs.where(F.col("distance_km") <= radius_km)
 
 
+def distances_km(lat: float, lon: float, other_lat: np.ndarray, other_lon: np.ndarray) -> np.ndarray:
+    """The same distance from one place to many."""
+    half_chord = np.sin((lat - other_lat) / 2) ** 2 + np.cos(lat) * np.cos(other_lat) * np.sin((lon - other_lon) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(half_chord)))
+
+
+def site_regions(sites: DataFrame, radius_km: float) -> DataFrame:
+    """Deals sites to regions, cubes of space four times as wide as the radius.
+
+    Each site is ``inside`` one region. It is also listed in those around whose sites
+    may be within ``radius_km`` of it, so every site meets all its neighbors in its own
+    region, at the poles and the date line too. Columns: those of ``sites``, with
+    ``lat`` and ``lon`` in radians in place of latitude and longitude, x, y, z and inside.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    reach = chord * 1.001 + 1e-6
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    dealt = sites.where("latitude IS NOT NULL AND longitude IS NOT NULL").withColumns({"lat": lat, "lon": lon, "inside": F.lit(True)})
+    for axis, unit in axes.items():
+        low, own, high = (F.floor((unit * EARTH_RADIUS_KM + off) / (4 * reach)) for off in (-reach, 0, reach))
+        dealt = dealt.withColumn("_own", own).withColumn(axis, F.explode(F.sequence(low, high)))
+        dealt = dealt.withColumn("inside", F.col("inside") & (F.col(axis) == F.col("_own")))
+    dealt = dealt.drop("_own", "latitude", "longitude")
+    return dealt.join(dealt.where("inside").select(*REGION).distinct(), list(REGION), "left_semi")
+
+
+class Nearby:
+    """Finds the places within a radius among many, given in radians and sorted by latitude."""
+
+    def __init__(self, lat: np.ndarray, lon: np.ndarray, radius_km: float):
+        self.lat, self.lon, self.radius_km = lat, lon, radius_km
+        self.band = radius_km / EARTH_RADIUS_KM * 1.001 + 1e-9
+
+    def find(self, lat: float, lon: float) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the places near a point, and their distances."""
+        first, end = np.searchsorted(self.lat, [lat - self.band, lat + self.band])
+        distance = distances_km(lat, lon, self.lat[first:end], self.lon[first:end])
+        near = np.flatnonzero(distance <= self.radius_km)
+        return first + near, distance[near]
+
+
+def _compare_neighbors(radius_km: float):
+    """Compares the daily averages of one pollutant and unit in one region and month."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sites = rows.drop_duplicates("location_id").sort_values("lat")
+        days, day = np.unique(rows["day"], return_inverse=True)
+        values = np.full((len(days), len(sites)), np.nan)
+        values[day, pd.Index(sites["location_id"]).get_indexer(rows["location_id"])] = rows["value"]
+        lat, lon, ids = (sites[c].to_numpy() for c in ("lat", "lon", "location_id"))
+        places, found = Nearby(lat, lon, radius_km), []
+        for i in np.flatnonzero(sites["inside"]):
+            near, _ = places.find(lat[i], lon[i])
+            there = np.sort(values[:, near[near != i]], axis=1)  # days without an average come last
+            n = np.count_nonzero(~np.isnan(there), axis=1)
+            at = np.flatnonzero((n > 0) & ~np.isnan(values[:, i]))
+            median = there[at, (n[at] - 1) // 2] * 0.5 + there[at, n[at] // 2] * 0.5 if len(at) else np.empty(0)
+            found.append((np.full(len(at), ids[i]), days[at], values[at, i], n[at], median))
+        columns = ("location_id", "day", "average_value", "neighbors", "neighbor_median")
+        joined = [np.concatenate(c) for c in zip(*found)] if found else [[]] * len(columns)
+        return pd.DataFrame(dict(zip(columns, joined))).assign(**rows[["parameter", "units"]].iloc[0])
+
+    return compare
+
+
 def neighbor_comparison(clean: DataFrame, sites: DataFrame, radius_km: float = 25.0) -> DataFrame:
     """Each location's daily average beside the exact median of those of its neighbors.
 
     ``sites`` holds location_id, latitude and longitude, one row per site. Days
     without a neighbor's average of the same pollutant and unit are left out.
-    The result compares every pair of neighbors by definition; pairs exist only
-    between sites within the radius.
+    Neighbors meet within a region's month, so averages are shuffled once for each
+    region they may matter to, not once for each neighbor.
     """
     daily = pooled_days(clean).groupBy(*DAY).agg(F.avg("value").alias("value"))
-    own = F.col("location_id") == F.col("near_id")
+    places = site_regions(sites.select("location_id", "latitude", "longitude"), radius_km)
     return (
-        daily.withColumnRenamed("location_id", "near_id")
-        .join(sites_within(sites, radius_km), "near_id")
-        .groupBy(*DAY)
-        .agg(
-            F.max(F.when(own, F.col("value"))).alias("average_value"),
-            F.count(F.when(~own, 1)).alias("neighbors"),
-            F.median(F.when(~own, F.col("value"))).alias("neighbor_median"),
+        daily.withColumns({"day": F.unix_date("measurement_date"), "month": F.month("measurement_date") + 12 * F.year("measurement_date")})
+        .drop("measurement_date")
+        .join(places, "location_id")
+        .groupBy(*REGION, "parameter", "units", "month")
+        .applyInPandas(
+            _compare_neighbors(radius_km),
+            "location_id long, day int, average_value double, neighbors long, neighbor_median double, "
+            "parameter string, units string",
         )
-        .where("average_value IS NOT NULL AND neighbors > 0")
+        .withColumn("measurement_date", F.date_from_unix_date("day"))
+        .select(*DAY, "average_value", "neighbors", "neighbor_median")
     )
 
 

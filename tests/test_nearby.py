@@ -2,13 +2,14 @@
 
 import datetime as dt
 import math
+import random
 import statistics
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.operators import forecast, nearby
+from airshed.operators import exposure, forecast, nearby
 from airshed.operators.catalog import current_catalog
 from airshed.operators.cleaning import clean_readings
 from airshed.sources import tables
@@ -24,7 +25,9 @@ def _km(a, b):
 
 @pytest.fixture(scope="module")
 def clean(spark, small):
-    return clean_readings(tables.readings(spark, small)).persist()
+    found = clean_readings(tables.readings(spark, small)).persist()
+    yield found
+    found.unpersist()
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +77,23 @@ def test_pollution_map(spark, small, clean, rows):
         assert min(v for _, v in near) * (1 - 1e-12) <= r.estimate <= max(v for _, v in near) * (1 + 1e-12)
 
 
+@pytest.mark.parametrize("place", [(47.01, 8.02), (0.0, 179.99), (89.95, 12.0)])
+def test_neighbors_in_a_dense_region(spark, place):
+    """Every site meets all its neighbors, though it is listed in a few regions only, however many they are."""
+    rng = random.Random(1)
+    wide = 0.5 / max(math.cos(math.radians(place[0])), 0.003)
+    places = {i: (min(place[0] + rng.uniform(-0.5, 0.5), 90.0), place[1] + rng.uniform(-wide, wide)) for i in range(150)}
+    sites = spark.createDataFrame([(i, *p) for i, p in places.items()], "location_id long, latitude double, longitude double")
+    regions = exposure.site_regions(sites, 25.0).collect()
+    assert sorted(r.location_id for r in regions if r.inside) == list(places) and len(regions) <= 8 * len(places)
+    levels = {i: rng.random() for i in places}
+    readings = [(i, i, "co", "ppm", dt.datetime(2024, 1, 1), v) for i, v in levels.items()]
+    got = exposure.neighbor_comparison(spark.createDataFrame(readings, READING), sites).collect()
+    near = {i: [levels[j] for j, q in places.items() if j != i and _km(p, q) <= 25] for i, p in places.items()}
+    want = {i: (levels[i], len(v), pytest.approx(statistics.median(v))) for i, v in near.items() if v}
+    assert {r.location_id: (r.average_value, r.neighbors, r.neighbor_median) for r in got} == want
+
+
 def test_calibration_example(spark):
     start = dt.datetime(2024, 1, 1)
     series = {  # sensor 10 is linear in monitor 2; monitor 3 is nearer but has too few hours; sensor 11 is stuck
