@@ -108,30 +108,6 @@ def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half_chord)))
 
 
-def sites_within(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs (location_id, near_id, distance_km) of sites at most ``radius_km`` apart, each site with itself too.
-
-    Sites are put into cubes of space as wide as the radius, so each site meets
-    only those of its own and the adjacent cubes, at the poles and the date line too.
-    """
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
-    width = max(chord * 1.001, 0.001)
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    placed = sites.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
-        "location_id",
-        lat.alias("lat"),
-        lon.alias("lon"),
-        *[F.floor(v * EARTH_RADIUS_KM / width).alias(k) for k, v in axes.items()],
-    )
-    around = placed.select(F.col("location_id").alias("near_id"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), *axes)
-    for axis in axes:
-        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    distance = distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")).alias("distance_km")
-    pairs = placed.join(around, list(axes)).select("location_id", "near_id", distance)
-    return pairs.where(F.col("distance_km") <= radius_km)
-
-
 def distances_km(lat: float, lon: float, other_lat: np.ndarray, other_lon: np.ndarray) -> np.ndarray:
     """The same distance from one place to many."""
     half_chord = np.sin((lat - other_lat) / 2) ** 2 + np.cos(lat) * np.cos(other_lat) * np.sin((lon - other_lon) / 2) ** 2

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.ordering import desc_last
+from airshed.functions.ordering import desc_last, null_safe_on
 from airshed.operators.cleaning import keep_first
-from airshed.operators.exposure import DAY, EARTH_RADIUS_KM, distance_km, pooled_days, sites_within
+from airshed.operators.exposure import DAY, EARTH_RADIUS_KM, REGION, Nearby, distance_km, pooled_days, site_regions
 from airshed.operators.series import hourly_means
+from airshed.session import run_folder
 
 # Grid lines per degree.
 GRID = 20
 SENSOR = ("location_id", "sensors_id", "parameter", "units")
+# A bitmap covers 32,768 hours.
+ERA_WORDS = 512
 
 
 def grid_points_around(sites: DataFrame, radius_km: float) -> DataFrame:
@@ -85,6 +90,50 @@ def _varies(column: str) -> Column:
     return F.max(column) > F.min(column) * (1 + 1e-9)
 
 
+def _hours_seen(hourly: DataFrame) -> DataFrame:
+    """One bit for each hour of a series, 4 KB for 32,768 hours (``era``)."""
+    return hourly.groupBy(
+        *[c for c in hourly.columns if c not in ("hour", "value")], F.bitmap_bucket_number("hour").alias("era")
+    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("hour")).alias("bits"))
+
+
+def _nearest_monitors(radius_km: float, min_hours: int):
+    """Finds the monitor of each sensor of a region, for one pollutant and unit."""
+
+    def hours_of(rows: pd.DataFrame, series: list[str], eras: np.ndarray) -> tuple[pd.DataFrame, np.ndarray]:
+        """The series, by latitude and then id, and the bits of each."""
+        rows = rows.sort_values(["lat", *series]).reset_index(drop=True)
+        number = rows.groupby(series, sort=False, dropna=False).ngroup().to_numpy()
+        bits = np.zeros((number.max(initial=-1) + 1, len(eras), ERA_WORDS), np.uint64)
+        if len(rows):
+            bits[number, np.searchsorted(eras, rows["era"])] = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(-1, ERA_WORDS)
+        return rows[~rows.duplicated(series)], bits
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        eras = np.unique(rows["era"])
+        monitors, open_hours = hours_of(rows[rows["is_monitor"]], ["location_id"], eras)
+        sensors, own_hours = hours_of(rows[~rows["is_monitor"] & rows["inside"]], ["location_id", "sensor"], eras)
+        ids = monitors["location_id"].to_numpy()
+        places = Nearby(monitors["lat"].to_numpy(), monitors["lon"].to_numpy(), radius_km)
+        chosen = np.full(len(sensors), -1)
+        distances = np.zeros(len(sensors))
+        for i, (lat, lon) in enumerate(zip(sensors["lat"], sensors["lon"])):
+            near, distance = places.find(lat, lon)
+            order = np.lexsort((ids[near], distance))
+            for some in np.split(order, range(16, len(order), 16)):  # the nearest mostly serve
+                shared = np.bitwise_count(open_hours[near[some]] & own_hours[i]).sum(axis=(1, 2), dtype=np.int64)
+                enough = np.flatnonzero(shared >= max(min_hours, 1))
+                if len(enough):
+                    chosen[i], distances[i] = near[some[enough[0]]], distance[some[enough[0]]]
+                    break
+        found = chosen >= 0
+        return sensors.loc[found, ["location_id", "sensor", "parameter", "units"]].assign(
+            monitor_id=ids[chosen[found]], distance_km=distances[found]
+        )
+
+    return choose
+
+
 def sensor_calibration(
     clean: DataFrame, snapshots: DataFrame, radius_km: float = 25.0, min_hours: int = 100
 ) -> DataFrame:
@@ -97,21 +146,38 @@ def sensor_calibration(
     intercept are NULL if the sensor shows a single value, the correlation also if
     the monitor does.
 
-    Only monitors in reach are compared, and each pair is reduced to its sums
-    before the nearest is chosen.
+    Which hours have values is enough to choose the monitor, so hourly values are
+    joined only with those of the monitor chosen.
     """
     sites = keep_first(snapshots, ["location_id"], desc_last("fetched_at")).select(
-        "location_id", "latitude", "longitude", "is_monitor"
+        "location_id", "latitude", "longitude", F.coalesce("is_monitor", F.lit(False)).alias("is_monitor")
     )
-    monitors = sites.where("is_monitor").select(F.col("location_id").alias("monitor_id"))
-    sensors = sites.where(~F.coalesce("is_monitor", F.lit(False))).select("location_id")
-    pairs = (
-        sites_within(sites, radius_km).withColumnRenamed("near_id", "monitor_id")
-        .join(monitors, "monitor_id").join(sensors, "location_id")
+    # Two columns of one row per site. A monitor's sensors are pooled; the hourly values are stored, as three steps read them.
+    listed = clean.join(F.broadcast(sites.select("location_id", "is_monitor")), "location_id")
+    listed = listed.withColumn("sensors_id", F.when(~F.col("is_monitor"), F.col("sensors_id")))
+    stored = f"{run_folder(clean.sparkSession, 'calibration')}/hourly"
+    hourly_means(listed, (*SENSOR, "is_monitor")).write.parquet(stored)
+    hourly = clean.sparkSession.read.parquet(stored)
+    sensors = hourly.where("NOT is_monitor").drop("is_monitor")
+    monitors = hourly.where("is_monitor").drop("is_monitor", "sensors_id")
+    choices = (
+        _hours_seen(hourly.drop("is_monitor"))
+        .withColumn("sensor", F.col("sensors_id").cast("string"))
+        .drop("sensors_id")
+        .join(site_regions(sites, radius_km), "location_id")
+        .groupBy(*REGION, "parameter", "units")
+        .applyInPandas(
+            _nearest_monitors(radius_km, min_hours),
+            "location_id long, sensor string, parameter string, units string, monitor_id long, distance_km double",
+        )
+        .withColumn("sensors_id", F.col("sensor").cast("long"))
+        .drop("sensor")
     )
-    reference = hourly_means(clean).withColumnsRenamed({"location_id": "monitor_id", "value": "true_value"})
-    shared = hourly_means(clean, SENSOR).join(pairs, "location_id").join(
-        reference, ["monitor_id", "parameter", "units", "hour"]
+    reference = monitors.withColumnsRenamed({"location_id": "monitor_id", "value": "true_value"})
+    shared = (
+        sensors.join(choices, null_safe_on(sensors, choices, SENSOR))
+        .select(*[sensors[c] for c in (*SENSOR, "hour", "value")], "monitor_id", "distance_km")
+        .join(reference, ["monitor_id", "parameter", "units", "hour"])
     )
     sums = F.struct(F.var_pop("value").alias("var"), F.covar_pop("value", "true_value").alias("covar"))
     fits = shared.groupBy(*SENSOR, "monitor_id", "distance_km").agg(
@@ -120,9 +186,9 @@ def sensor_calibration(
         F.when(_varies("true_value"), F.var_pop("true_value")).alias("true_var"),
         F.avg("value").alias("mean"),
         F.avg("true_value").alias("true_mean"),
-    ).where(F.col("hours") >= min_hours)
+    )
     slope = F.col("sums.covar") / F.col("sums.var")
-    return keep_first(fits, list(SENSOR), [F.asc("distance_km"), F.asc("monitor_id")]).select(
+    return fits.select(
         *SENSOR, "monitor_id", "distance_km", "hours",
         slope.alias("slope"),
         (F.col("true_mean") - slope * F.col("mean")).alias("intercept"),

@@ -115,6 +115,21 @@ def test_calibration_example(spark):
     assert got[0].distance_km == pytest.approx(_km((47.0, 8.0), (47.1, 8.0)))
 
 
+def test_calibration_joins_only_the_chosen_monitor(spark):
+    """Forty monitors are in reach, and the 21st nearest is the first with enough hours."""
+    start, when = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)
+    hours = lambda site, n: [(site, site, "co", "ppm", start + dt.timedelta(hours=i), float(i + site)) for i in range(n)]
+    readings = hours(0, 6) + [r for site in range(1, 41) for r in hours(site, 5 if site > 20 else 4)]
+    sites = [(i, 47.0 + i / 1000, 8.0, i > 0, when) for i in range(41)]
+    snapshots = spark.createDataFrame(
+        sites, "location_id long, latitude double, longitude double, is_monitor boolean, fetched_at timestamp"
+    )
+    found = nearby.sensor_calibration(spark.createDataFrame(readings, READING), snapshots, min_hours=5)
+    assert [(r.location_id, r.monitor_id, r.hours) for r in found.collect()] == [(0, 21, 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan and "distance_km" not in plan.split("FlatMapGroupsInPandas")[1].split("\n", 1)[1]
+
+
 def test_calibration(spark, small, clean, rows):
     snapshots = tables.catalog(spark, small)
     latest = {r.location_id: r for r in snapshots.orderBy("fetched_at").collect()}
