@@ -190,25 +190,26 @@ def stuck_sensor_runs(clean: DataFrame, min_readings: int = 3) -> DataFrame:
 
     Successive readings lie at most an hour apart. NaN ends a run and is never
     part of one; changes of label, coordinates or units do not matter.
+
+    Only the first and last reading of each run are kept and paired in time order,
+    so one sort serves every step and no run is held in a table of groups.
     """
     series = ["location_id", "sensors_id", "parameter"]
     in_time = Window.partitionBy(*series).orderBy("datetime")
     step = F.unix_micros("datetime") - F.unix_micros(F.lag("datetime").over(in_time))
     goes_on = (F.col("value") == F.lag("value").over(in_time)) & (step <= 3_600_000_000)
-    return (
+    ends = (
         clean.select(*series, "datetime", "value")
-        .withColumn("_starts", F.when(goes_on, 0).otherwise(1))
-        .withColumn("_run", F.sum("_starts").over(in_time))
-        .where(~F.isnan("value"))
-        .groupBy(*series, "_run")
-        .agg(
-            F.min("datetime").alias("run_start"),
-            F.max("datetime").alias("run_end"),
-            F.min("value").alias("value"),
-            F.count(F.lit(1)).alias("readings"),
-        )
-        .where(F.col("readings") >= min_readings)
-        .drop("_run")
+        .withColumns({"_goes_on": F.coalesce(goes_on, F.lit(False)), "_n": F.row_number().over(in_time)})
+        .withColumn("_last", ~F.lead("_goes_on", 1, False).over(in_time))
+        .where(~F.col("_goes_on") | F.col("_last"))
+    )
+    # The row after a run's first reading is its last one, unless they are the same.
+    last = lambda c: F.when(F.col("_last"), F.col(c)).otherwise(F.lead(c).over(in_time))
+    return (
+        ends.withColumns({"run_end": last("datetime"), "readings": (last("_n") - F.col("_n") + 1).cast("long")})
+        .where(~F.col("_goes_on") & ~F.isnan("value") & (F.col("readings") >= min_readings))
+        .select(*series, F.col("datetime").alias("run_start"), "run_end", "value", "readings")
     )
 
 
