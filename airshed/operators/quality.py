@@ -198,8 +198,15 @@ def preview(clean: DataFrame, n: int = 5) -> DataFrame:
 
 
 def distinct_readings(raw: DataFrame) -> DataFrame:
-    """Distinct rows without the load stamp: unchanged replays collapse, corrections remain."""
-    return raw.select(*[c for c in RAW_COLUMNS if c != "ingestion_datetime"]).distinct()
+    """Distinct rows without the load stamp: unchanged replays collapse, corrections remain.
+
+    Few readings repeat within a file, so they are dealt out by key first, and equal
+    ones then meet by sorting, which needs no table of all distinct rows in memory.
+    """
+    columns = [c for c in RAW_COLUMNS if c != "ingestion_datetime"]
+    plus_zero = {c: F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) for c in ("lat", "lon", "value")}  # for -0.0
+    rows = raw.select(*columns).withColumns(plus_zero).repartition(*READING_KEY)
+    return keep_first(rows, columns, [F.asc("datetime")])
 
 
 def reading_lookup(

@@ -67,6 +67,10 @@ def test_stuck_runs_hold_no_group_table(spark, small):
     assert "HashAggregate" not in _plan(jobs.stuck_sensor_runs(spark, small))
 
 
+def test_distinct_rows_are_compared_by_sorting(spark, small):
+    assert "HashAggregate" not in _plan(jobs.distinct_readings(spark, small))
+
+
 def test_duplicates_take_one_shuffle(spark, small):
     plan = _plan(jobs.duplicate_rows(spark, small))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
