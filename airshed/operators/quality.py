@@ -25,6 +25,8 @@ from airshed.schema import CONTENT_KEY, POLLUTANTS, RAW_COLUMNS, READING_KEY
 
 NUMERIC_PROFILE_COLUMNS = ("location_id", "sensors_id", "lat", "lon", "value", "year")
 TEXT_PROFILE_COLUMNS = ("location", "parameter", "units", "month")
+# Up to 200 parts, Spark writes rows straight to the file of their part; for more, it first sorts them in memory.
+AUDIT_PARTS = 200
 
 
 def present(c: str, nan_is_missing: bool = False) -> Column:
@@ -236,36 +238,32 @@ def _passing(raw: DataFrame, parameters: Sequence[str]) -> DataFrame:
 def quality_audit_report(raw: DataFrame, parameters: Sequence[str] = POLLUTANTS) -> DataFrame:
     """How many rows each standard check flags, one row per check.
 
-    The table is read once: rows are counted per distinct row (copies combine
-    before the shuffle), and every check is a sum over that smaller table or over
-    a coarser regrouping of it. Spark computes the shared aggregation once.
+    The table is read and shuffled once, by the columns that all keys share. Few
+    readings repeat within a file, so they are dealt out before they are compared, and
+    equal ones then meet by sorting, which needs no table of all distinct rows in memory.
     """
-    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    value = F.col("value")
     listed = F.coalesce(F.col("parameter").isin(list(parameters)), F.lit(False))
-    n = F.col("_n")
-
-    def surplus(keys: Sequence[str], counted: Column) -> DataFrame:
-        """Counted rows beyond the first of each key. No filter, which would split the shared aggregation."""
-        per_key = copies.groupBy(*keys).agg(F.sum(F.when(counted, n).otherwise(0)).alias("_k"))
-        return per_key.agg(F.sum(F.greatest(F.col("_k") - 1, F.lit(0))).alias("row_count"))
-
+    passing = listed & F.coalesce(value >= 0, F.lit(False))
+    # Ordered by all other columns, so that copies of a row have the rank of the first.
+    same_content = Window.partitionBy(*CONTENT_KEY).orderBy(*[c for c in RAW_COLUMNS if c not in CONTENT_KEY])
+    same_reading = Window.partitionBy(*READING_KEY, "_passing").orderBy("datetime")
+    rows = (
+        raw.repartition(AUDIT_PARTS, *[c for c in CONTENT_KEY if c in READING_KEY])
+        .withColumns({"_place": F.row_number().over(same_content), "_rank": F.rank().over(same_content)})
+        .select(*READING_KEY, "value", "_place", "_rank", passing.alias("_passing"))
+        .withColumn("_load", F.row_number().over(same_reading))
+    )
     checks = {
-        "null_value": F.when(F.col("value").isNull(), n),
-        "nan_value": F.when(F.isnan("value"), n),
-        "negative_value": F.when(F.col("value") < 0, n),
-        "unlisted_parameter": F.when(~listed, n),
-        "exact_repeat": n - 1,
+        "null_value": value.isNull(),
+        "nan_value": F.isnan(value),
+        "negative_value": value < 0,
+        "unlisted_parameter": ~listed,
+        "exact_repeat": F.col("_place") > F.col("_rank"),
+        "content_duplicate": F.col("_place") > 1,
+        "superseded": F.col("_passing") & (F.col("_load") > 1),
     }
-    simple = copies.agg(*[F.sum(v).alias(k) for k, v in checks.items()]).unpivot([], list(checks), "check", "row_count")
-    content = surplus(CONTENT_KEY, F.lit(True)).select(F.lit("content_duplicate").alias("check"), "row_count")
-    superseded = surplus(READING_KEY, listed & (F.col("value") >= 0)).select(
-        F.lit("superseded").alias("check"), "row_count"
-    )
-    return (
-        simple.unionByName(content)
-        .unionByName(superseded)
-        .select("check", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
-    )
+    return rows.agg(*[F.count_if(v).alias(k) for k, v in checks.items()]).unpivot([], list(checks), "check", "row_count")
 
 
 def cleaning_loss_report(raw: DataFrame, parameters: Sequence[str] = POLLUTANTS) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from airshed import jobs
 from airshed.operators.ordinal import exact_quantiles
+from airshed.operators.quality import quality_audit_report
 from airshed.plans import maintenance
+from airshed.schema import RAW_SCHEMA
 from airshed.sources.readings_table import append_readings, read_readings_table
 from airshed.sources.tables import readings
 from airshed.streaming.readings import may_repeat
@@ -63,6 +65,31 @@ def test_audit_report_reads_the_table_once(spark, small):
     assert final.count("FileScan parquet") == 1
 
 
+def test_audit_report_deals_readings_out_before_counting(spark, small):
+    shuffled = _plan(jobs.quality_audit_report(spark, small)).split("Exchange hashpartitioning")[1:]
+    assert shuffled
+    for below in shuffled:
+        assert "HashAggregate" not in below.split("FileScan")[0]
+
+
+def test_audit_report_counts_zeros_nans_and_nulls_as_equal(spark):
+    at, nan = dt.datetime(2024, 1, 1), float("nan")
+    # location_id, sensors_id, lat, parameter, value
+    made = [
+        (1, 1, 0.0, "o3", 0.0), (1, 1, -0.0, "o3", -0.0), (1, 2, 0.0, "o3", 0.0),
+        (2, 1, nan, "co", nan), (2, 1, nan, "co", nan), (2, 1, None, "co", 4.0),
+        (3, 1, None, None, None), (3, 1, None, None, None), (3, 1, None, "co", -1.0), (3, 1, None, "co", 5.0),
+    ]
+    rows = [(i, s, "a", at, lat, 1.0, p, "ppm", v, "01", 2024, at) for i, s, lat, p, v in made]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    want = {
+        "null_value": 2, "nan_value": 2, "negative_value": 1, "unlisted_parameter": 2,
+        "exact_repeat": 3, "content_duplicate": 4, "superseded": 3,
+    }
+    assert dict(quality_audit_report(raw).collect()) == want
+    assert dict(quality_audit_report(raw.limit(0)).collect()) == dict.fromkeys(want, 0)
+
+
 def test_stuck_runs_hold_no_group_table(spark, small):
     assert "HashAggregate" not in _plan(jobs.stuck_sensor_runs(spark, small))
 
