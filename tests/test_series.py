@@ -26,7 +26,9 @@ def _close(got, want):
 
 @pytest.fixture(scope="module")
 def clean(spark, small):
-    return clean_readings(tables.readings(spark, small)).persist()
+    found = clean_readings(tables.readings(spark, small)).persist()
+    yield found
+    found.unpersist()
 
 
 @pytest.fixture(scope="module")
