@@ -2,38 +2,41 @@
 
 Every context is a restaurant that seats the words following it as customers; a
 table serves one word, and each table sends one customer on to the parent
-restaurant. There are three levels: the most frequent preceding words have a
-restaurant each; words with the same last letter share a parent, which also seats
-what follows rarer words; and all of these share the root, whose tables are dealt
-evenly over the vocabulary.
-
-The seating is sampled by Gibbs steps. The words of the vocabulary are dealt to
-buckets, each with all that is known about its words, which share nothing but how
-many customers and tables each restaurant has. These totals are exchanged between
-rounds. A word's probability is averaged over the samples of the last round.
-
-Frequent words are counted before they are shuffled and their probabilities are
-broadcast, so that no bucket holds more than a small share of all words.
+restaurant. Every preceding word has a restaurant of its own, and all of these
+share the root, whose tables are dealt evenly over the vocabulary.
+
+The seating is sampled by Gibbs steps. Pairs of a word and the one before it are
+dealt to buckets by their rarer word: by the word itself unless it is frequent, then
+by the preceding one unless that is frequent too. So a bucket holds everything about
+the rare words that it deals with, except how many customers and tables a preceding
+word has elsewhere. These totals are exchanged between rounds: those of frequent words
+are broadcast, those of all others are joined. A word's probability is averaged over
+the samples of the last round.
+
+Pairs that are common in a sample of the text are counted before they are shuffled and
+their probabilities are broadcast. Which pairs these are saves work and leaves none out.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.words import hashed_spans
+from airshed.llm.words import mix, word_hashes
 from airshed.session import run_folder
 
-# Bounds of what is broadcast: 32768 words in 512 contexts are 64 MB.
+# Bounds of what is broadcast: words with their totals, and pairs dealt to slots of 12 bytes.
 FREQUENT_WORDS = 1 << 15
-CONTEXT_WORDS = 255
-LETTERS = 257  # restaurants 1 to 256 belong to last letters (UTF-8 bytes), 0 is the root
-CONTEXTS = LETTERS + CONTEXT_WORDS
+COMMON_PAIRS = 1 << 20
+SLOT_BITS = 21
+# Text in which common pairs are looked for.
+SAMPLE_BYTES = 1 << 25
 DISCOUNT = 0.7
 STRENGTH = 1.0
 # Sweeps of each round; the first only gives every word one table in each of its restaurants.
@@ -43,95 +46,110 @@ SAMPLES = 3  # the last sweeps of the last round
 BUCKET_BYTES = 1 << 22
 CHUNK_WORDS = 1 << 19
 MOST_FILES = 1 << 15
-# Each text ends with this word, and what precedes a text ends with a space.
-END, SPACE = np.uint64(1), 32
+# Each text ends with this word, which also precedes the next text.
+END = np.uint64(1)
 # Up to so many customers the number of their tables is drawn exactly.
 EXACT = 64
-
-
-def _words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and the end of a text, and the last byte of each."""
-    raw = (text or "").encode("utf-8", "surrogatepass").lower()
-    hashes, _, ends = hashed_spans(raw)
-    return np.append(hashes, END), np.append(np.frombuffer(raw, np.uint8)[ends - 1], SPACE).astype(np.int32)
+# Marks the hash of a rare word, which makes it negative; frequent words go by their place.
+_RARE = np.uint64(1 << 63)
+
+
+def _chunks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words and ends of some texts at a time, and how many each text has."""
+    held, size = [], 0
+    for i, text in enumerate(texts):
+        held.append(np.append(word_hashes(text), END))
+        size += len(held[-1])
+        if size >= CHUNK_WORDS or i == len(texts) - 1:
+            yield np.concatenate(held), np.array([len(words) for words in held])
+            held, size = [], 0
 
 
 class _Frequent:
-    """The frequent words with their counts, and the restaurants of the most frequent."""
+    """The frequent words with their counts."""
 
     def __init__(self, rows: list):
         words = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
         order = np.argsort(words)
         self.words, self.counts = words[order], np.array([r["n"] for r in rows], np.int64)[order]
-        leading = np.sort(words[:CONTEXT_WORDS])
-        last = {np.uint64(r["word"] & (1 << 64) - 1): r["last"] for r in rows[:CONTEXT_WORDS]}
-        self.context_words = leading
-        self.parents = np.zeros(CONTEXTS, np.int64)
-        self.parents[LETTERS : LETTERS + len(leading)] = [1 + last[w] for w in leading]
 
-    @staticmethod
-    def _find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """The place of each hash in ``known``, or -1."""
-        if not len(known):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        return np.where(known[at] == hashes, at, -1)
+    def pairs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words of whole texts and those before them: places of frequent words, negative hashes of others."""
+        words = (hashes | _RARE).view(np.int64)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            words = np.where(self.words[at] == hashes, at, words)
+        return words, np.roll(words, 1)
+
+
+def _pair_hash(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(mix(words.view(np.uint64) + np.uint64(1)) + before.view(np.uint64))
 
-    def places(self, words: np.ndarray) -> np.ndarray:
-        return self._find(self.words, words)
 
-    def contexts(self, words: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The restaurant of each word of a text, by the word before it."""
-        at = self._find(self.context_words, np.roll(words, 1))
-        return np.where(at < 0, 1 + np.roll(last, 1), LETTERS + at)
+class _Common:
+    """The common pairs, at most one in each slot."""
+
+    def __init__(self, pairs: np.ndarray):
+        """Of ``pairs`` in one slot, the last stays."""
+        self.pairs = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.pairs[self.slots_of(pairs)] = pairs
+
+    def slots_of(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def slots(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The slot of each pair, or -1 if it isn't common."""
+        pairs = _pair_hash(words, before)
+        slots = self.slots_of(pairs)
+        return np.where(self.pairs[slots] == pairs, slots, -1)
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        held, size = [], 0
-        for i, text in enumerate(batch["text"]):
-            held.append(_words(text))
-            size += len(held[-1][0])
-            if size >= CHUNK_WORDS or i == len(batch) - 1:
-                words, first, n = np.unique(np.concatenate([w for w, _ in held]), return_index=True, return_counts=True)
-                last = np.concatenate([x for _, x in held])[first]
-                yield pd.DataFrame({"word": words.view(np.int64), "last": last, "n": n})
-                held, size = [], 0
+        for hashes, _ in _chunks(batch["text"]):
+            words, n = np.unique(hashes, return_counts=True)
+            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
 
-def _customers(frequent):
-    """What each bucket has to know: word, context, n (times seen in training) and ``key`` of the text.
+def _count_pairs(frequent):
+    """Counts the pairs that end with a frequent word."""
 
-    Frequent words are summed up over texts and have key 0.
-    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for hashes, _ in _chunks(batch["text"]):
+                words, before = frequent.value.pairs(hashes)
+                pairs, n = np.unique(_pair_hash(words, before)[words >= 0], return_counts=True)
+                yield pd.DataFrame({"pair": pairs.view(np.int64), "n": n})
 
-    def rows(held) -> pd.DataFrame:
-        known = frequent.value
-        words, contexts, trained, keys = (np.concatenate(x) for x in zip(*held))
-        at = known.places(words)
-        often, rare = at >= 0, at < 0
-        pairs, which = np.unique(at[often] * CONTEXTS + contexts[often], return_inverse=True)
-        n = np.bincount(which, trained[often], minlength=len(pairs))
-        return pd.DataFrame(
-            {
-                "word": np.concatenate([known.words[pairs // CONTEXTS], words[rare]]).view(np.int64),
-                "context": np.concatenate([pairs % CONTEXTS, contexts[rare]]),
-                "n": np.concatenate([n.astype(np.int64), trained[rare]]),
-                "key": np.concatenate([np.zeros(len(pairs), np.int64), keys[rare]]),
-            }
-        )
+    return count
+
+
+def _customers(shared):
+    """What the buckets have to know: word, the one before, n (times seen in training) and ``key`` of the text.
+
+    Common pairs are summed up over texts and have key 0.
+    """
 
     def customers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent, common = shared.value
+        # By slot: the pair that was found, and how often in training.
+        found, sums = np.zeros(1 << SLOT_BITS, bool), np.zeros(1 << SLOT_BITS, np.int64)
+        pair = np.zeros((1 << SLOT_BITS, 2), np.int64)
         for batch in batches:
-            held, size = [], 0
-            for i, (text, trained, key) in enumerate(zip(batch["text"], batch["trained"], batch["key"])):
-                words, last = _words(text)
-                n = len(words)
-                held.append((words, frequent.value.contexts(words, last), np.full(n, int(trained)), np.full(n, key)))
-                size += n
-                if size >= CHUNK_WORDS or i == len(batch) - 1:
-                    yield rows(held)
-                    held, size = [], 0
+            done = 0
+            for hashes, sizes in _chunks(batch["text"]):
+                texts = batch.iloc[done : done + len(sizes)]
+                done += len(sizes)
+                words, before = frequent.pairs(hashes)
+                n = np.repeat(texts["trained"].to_numpy(np.int64), sizes)
+                slots = common.slots(words, before)
+                often, rare = slots >= 0, slots < 0
+                np.add.at(sums, slots[often], n[often])
+                found[slots[often]] = True
+                pair[slots[often], 0], pair[slots[often], 1] = words[often], before[often]
+                keys = np.repeat(texts["key"].to_numpy(), sizes)
+                yield pd.DataFrame({"word": words[rare], "before": before[rare], "n": n[rare], "key": keys[rare]})
+        yield pd.DataFrame({"word": pair[found, 0], "before": pair[found, 1], "n": sums[found], "key": 0})
 
     return customers
 
@@ -179,81 +197,78 @@ def seat(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -
     return tables
 
 
-class _Level:
-    """The restaurants of one level in a bucket: pairs of a restaurant and a word."""
-
-    def __init__(self, contexts: np.ndarray, totals: np.ndarray):
-        customers, tables = totals[contexts].T
-        self.share = STRENGTH + DISCOUNT * tables  # the weight of all new tables together
-        self.all = STRENGTH + customers
-        self.contexts = contexts
-        self.tables = np.zeros(len(contexts), np.int64)
-        self.customers = self.tables
+class _Totals(NamedTuple):
+    """What all buckets know of the round before: customers and tables, in two columns."""
 
-    def chance(self, above: np.ndarray, leaving=0, at=slice(None)) -> np.ndarray:
-        """The probability of the words at ``at``, with ``leaving`` customers set aside."""
-        staying = self.customers[at] - leaving
-        return (staying - DISCOUNT * np.minimum(self.tables[at], staying) + self.share[at] * above) / self.all[at]
+    before: np.ndarray  # of the restaurants of frequent words
+    words: np.ndarray  # of frequent words in the root
+    root: np.ndarray  # of all words in the root
+    vocabulary: int
 
-    def totals(self) -> np.ndarray:
-        sums = [np.bincount(self.contexts, x, minlength=CONTEXTS) for x in (self.customers, self.tables)]
-        return np.stack(sums, axis=1)
+    @property
+    def opening(self) -> float:
+        """The weight of a new table in the root for one word."""
+        return (STRENGTH + DISCOUNT * self.root[1]) / (self.vocabulary + 1)
 
 
 class _Bucket:
-    """All contexts of some words, and the seating of what follows them."""
+    """Pairs of words, and the seating of the second in the restaurant of the first."""
 
-    def __init__(self, rows: pd.DataFrame, parents: np.ndarray, totals: np.ndarray, vocabulary: int):
+    def __init__(self, rows: pd.DataFrame, joined: pd.DataFrame, totals: _Totals):
         self.words, word = np.unique(rows["word"].to_numpy(), return_inverse=True)
-        pairs, self.pair = np.unique(word * CONTEXTS + rows["context"].to_numpy(), return_inverse=True)
-        seen = np.bincount(self.pair, rows["n"], minlength=len(pairs)).astype(np.int64)
-        self.counts = np.bincount(word, rows["n"], minlength=len(self.words)).astype(np.int64)
-        word, context = np.divmod(pairs, CONTEXTS)
-        self.low = context >= LETTERS
-        letters = word * CONTEXTS + np.where(self.low, parents[context], context)
-        middle, self.parent = np.unique(letters, return_inverse=True)
-        self.word = middle // CONTEXTS
-        self.levels = [
-            _Level(np.zeros(len(self.words), np.int64), totals),
-            _Level(middle % CONTEXTS, totals),
-            _Level(context[self.low], totals),
-        ]
-        self.direct = np.bincount(self.parent[~self.low], seen[~self.low], minlength=len(middle)).astype(np.int64)
-        self.even = np.full(len(self.words), 1 / (vocabulary + 1))
-        self.levels[2].customers = seen[self.low]
+        self.befores, before = np.unique(rows["before"].to_numpy(), return_inverse=True)
+        pairs, self.pair = np.unique(word * len(self.befores) + before, return_inverse=True)
+        self.word, self.before = np.divmod(pairs, len(self.befores))
+        self.customers = np.bincount(self.pair, rows["n"], minlength=len(pairs)).astype(np.int64)
+        self.tables = np.zeros(len(pairs), np.int64)
+
+        known = np.zeros((len(self.befores), 2))
+        often = self.befores >= 0
+        known[often] = totals.before[self.befores[often]]
+        known[np.searchsorted(self.befores, joined["place"].to_numpy())] = joined[["customers", "tables"]].to_numpy()
+        self.all, self.share = (STRENGTH + known * [1, DISCOUNT])[self.before].T
+
+        # The root's customers and tables of each word; those of frequent words stay the same for a round.
+        self.totals = totals
+        self.rare = self.words < 0
+        self.root = np.zeros((len(self.words), 2), np.int64)
+        self.root[~self.rare] = totals.words[self.words[~self.rare]]
         self._seat(lambda customers, opening: np.minimum(customers, 1))
 
+    def _above(self, leaving=0) -> np.ndarray:
+        """The root's probability of each pair's word, with ``leaving`` customers set aside."""
+        customers, tables = self.root[self.word].T
+        staying = np.maximum(customers - leaving, 0)
+        return (staying - DISCOUNT * np.minimum(tables, staying) + self.totals.opening) / (STRENGTH + self.totals.root[0])
+
     def _seat(self, draw) -> None:
-        """Seats all customers anew, from the lowest level to the root; a word's own tables don't count for it."""
-        root, middle, low = self.levels
-        up = self.parent[self.low]
-        above = middle.chance(root.chance(self.even)[self.word][up], low.tables, up)
-        low.tables = draw(low.customers, low.share * above)
-        middle.customers = self.direct + np.bincount(up, low.tables, minlength=len(self.word)).astype(np.int64)
-        middle.tables = draw(middle.customers, middle.share * root.chance(self.even[self.word], middle.tables, self.word))
-        root.customers = np.bincount(self.word, middle.tables, minlength=len(self.words)).astype(np.int64)
-        root.tables = draw(root.customers, root.share * self.even)
+        """Seats all customers anew, in the restaurants and then in the root; a pair's own tables don't count for it."""
+        self.tables = draw(self.customers, self.share * self._above(self.tables))
+        customers = self.sent()[self.rare]
+        self.root[self.rare, 0] = customers
+        self.root[self.rare, 1] = draw(customers, np.full(len(customers), self.totals.opening))
 
     def sweep(self, rng: np.random.Generator) -> None:
         """One Gibbs step for each word in each restaurant."""
         self._seat(lambda customers, opening: seat(customers, opening, rng))
 
+    def sent(self) -> np.ndarray:
+        """The customers that each word's tables send to the root."""
+        return np.bincount(self.word, self.tables, minlength=len(self.words)).astype(np.int64)
+
     def chances(self) -> np.ndarray:
-        """The probability of each pair's word in its context."""
-        root, middle, low = self.levels
-        found = middle.chance(root.chance(self.even)[self.word])[self.parent]
-        found[self.low] = low.chance(found[self.low])
-        return found
+        """The probability of each pair's word after the other."""
+        return (self.customers - DISCOUNT * self.tables + self.share * self._above()) / self.all
 
 
-_COUNTED = "word long, context int, n long, key long"
-_SCORED = "key long, n_known long, base_score double, score double, word long, row binary"
+_COUNTED = "word long, before long, n long, key long"
+_SUMMED = "bucket int, place long, customers long, tables long"
+_SCORED = "key long, n_known long, base_score double, score double, pair long"
 
 
-def _seated(rows: pd.DataFrame, totals: np.ndarray, model: tuple, round_: int) -> Iterator[_Bucket]:
+def _seated(rows: pd.DataFrame, joined: pd.DataFrame, totals: _Totals, round_: int) -> Iterator[_Bucket]:
     """A bucket after each sweep of a round; its samples are the same on every run."""
-    parents, vocabulary = model
-    bucket = _Bucket(rows, parents, totals, vocabulary)
+    bucket = _Bucket(rows, joined, totals)
     rng = np.random.default_rng([round_, int(rows["bucket"].iloc[0])])
     yield bucket
     for _ in range(ROUNDS[round_]):
@@ -261,64 +276,94 @@ def _seated(rows: pd.DataFrame, totals: np.ndarray, model: tuple, round_: int) -
         yield bucket
 
 
-def _total(round_: int, model: tuple, totals: np.ndarray):
-    """The customers and tables that a bucket adds to each restaurant."""
+def _sum_up(round_: int, totals: _Totals):
+    """The customers and tables that a bucket adds to each restaurant.
 
-    def total(rows: pd.DataFrame) -> pd.DataFrame:
-        *_, last = _seated(rows, totals, model, round_)
-        found = sum(level.totals() for level in last.levels)
-        return pd.DataFrame({"context": np.arange(CONTEXTS), "customers": found[:, 0], "tables": found[:, 1]})
+    The place of a restaurant is its word; the root's parts follow the frequent
+    words: one for each of these, and one for all rare words.
+    """
 
-    return total
+    def sum_up(rows: pd.DataFrame, joined: pd.DataFrame) -> pd.DataFrame:
+        *_, last = _seated(rows, joined, totals, round_)
+        add = lambda values: np.bincount(last.before, values, minlength=len(last.befores)).astype(np.int64)
+        often, known = ~last.rare, len(totals.words)
+        rare = last.root[last.rare].sum(axis=0)
+        return pd.DataFrame(
+            {
+                "bucket": rows["bucket"].iloc[0],
+                "place": np.concatenate([last.befores, known + last.words[often], [2 * known]]),
+                "customers": np.concatenate([add(last.customers), last.sent()[often], rare[:1]]),
+                "tables": np.concatenate([add(last.tables), np.zeros(often.sum(), np.int64), rare[1:]]),
+            }
+        )
+
+    return sum_up
+
+
+def _next_totals(sums: DataFrame, totals: _Totals, round_: int) -> _Totals:
+    """The totals after a round; the tables of frequent words in the root are drawn here."""
+    known = len(totals.words)
+    found = np.zeros((2 * known + 1, 2), np.int64)
+    for place, *values in sums.where("place >= 0").groupBy("place").agg(F.sum("customers"), F.sum("tables")).collect():
+        found[place] = values
+    before, words, rare = found[:known], found[known:-1], found[-1]
+    if ROUNDS[round_]:
+        words[:, 1] = seat(words[:, 0], np.full(known, totals.opening), np.random.default_rng(round_))
+    else:
+        words[:, 1] = np.minimum(words[:, 0], 1)
+    return _Totals(before, words, words.sum(axis=0) + rare, totals.vocabulary)
 
 
-def _score(model: tuple, totals: np.ndarray, trained: int):
-    """Sums over the rare words of each text, and a row of logarithms for each frequent word."""
-    vocabulary = model[1]
+def _score(totals: _Totals, trained: int):
+    """Sums over each text's pairs that aren't common, and the logarithm for each common pair."""
 
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
+    def score(rows: pd.DataFrame, joined: pd.DataFrame) -> pd.DataFrame:
         chance = 0.0
-        for i, bucket in enumerate(_seated(rows, totals, model, len(ROUNDS) - 1)):
+        for i, bucket in enumerate(_seated(rows, joined, totals, len(ROUNDS) - 1)):
             if i > ROUNDS[-1] - SAMPLES:
                 chance += bucket.chances() / SAMPLES
-        log = np.log10(chance)[bucket.pair]
-        keys, words = rows["key"].to_numpy(), rows["word"].to_numpy()
-        counts = bucket.counts[np.searchsorted(bucket.words, words)]
+        log = np.log10(chance)
+        # A rare word has all its pairs here; frequent ones are counted with the texts.
+        counts = np.bincount(bucket.word, bucket.customers, minlength=len(bucket.words))
+        base = np.where(bucket.rare, np.log10((counts + 1) / (trained + totals.vocabulary + 1)), 0.0)
+        seen = bucket.rare & (counts > 0)
+        keys = rows["key"].to_numpy()
         texts, which = np.unique(keys, return_inverse=True)
+        word = bucket.word[bucket.pair]
         add = lambda values: np.bincount(which, values, minlength=len(texts))
         sums = pd.DataFrame(
             {
                 "key": pd.array(texts, "Int64"),
-                "n_known": pd.array(add(counts > 0).astype(np.int64), "Int64"),
-                "base_score": add(np.log10((counts + 1) / (trained + vocabulary + 1))),
-                "score": add(log),
+                "n_known": pd.array(add(seen[word]).astype(np.int64), "Int64"),
+                "base_score": add(base[word]),
+                "score": add(log[bucket.pair]),
             }
         )
-        often = keys == 0
-        names, place = np.unique(words[often], return_inverse=True)
-        table = np.zeros((len(names), CONTEXTS), np.float32)
-        table[place, rows["context"].to_numpy()[often]] = log[often]
-        frequent = pd.DataFrame({"word": pd.array(names, "Int64"), "row": [r.tobytes() for r in table]})
-        return pd.concat([sums[texts != 0], frequent])
+        common = np.unique(bucket.pair[keys == 0])
+        pairs = _pair_hash(bucket.words[bucket.word[common]], bucket.befores[bucket.before[common]])
+        logs = pd.DataFrame({"pair": pd.array(pairs.view(np.int64), "Int64"), "score": log[common]})
+        return pd.concat([sums[texts != 0], logs])
 
     return score
 
 
-def _score_frequent(shared, trained: int, vocabulary: int):
-    """Per text: its tokens, and the sums over its frequent words."""
+def _score_common(shared, trained: int, vocabulary: int):
+    """Per text: its tokens, the sums over its frequent words, and the score of its common pairs."""
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def score(texts: pd.Series) -> pd.DataFrame:
-        known, logs = shared.value
-        base = np.log10((known.counts + 1) / (trained + vocabulary + 1))
-        found = []
-        for text in texts:
-            words, last = _words(text)
-            at = known.places(words)
-            often = at >= 0
-            score = logs[at[often], known.contexts(words, last)[often]].sum(dtype=np.float64)
-            found.append((len(words), int(often.sum()), base[at[often]].sum(), score))
-        return pd.DataFrame(found, columns=["n_tokens", "n_known", "base_score", "score"])
+        frequent, common, logs = shared.value
+        base = np.log10((frequent.counts + 1) / (trained + vocabulary + 1))
+        found = [np.zeros((0, 4))]
+        for hashes, sizes in _chunks(texts):
+            words, before = frequent.pairs(hashes)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            slots = common.slots(words, before)
+            often, known = slots >= 0, words >= 0
+            add = lambda which, values=None: np.bincount(text[which], values, minlength=len(sizes))
+            found.append(np.stack([sizes, add(known), add(known, base[words[known]]), add(often, logs[slots[often]])], axis=1))
+        found = pd.DataFrame(np.concatenate(found), columns=["n_tokens", "n_known", "base_score", "score"])
+        return found.astype({"n_tokens": "int64", "n_known": "int64"})
 
     return score
 
@@ -344,41 +389,62 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
     )
     (
-        texts.where("trained").select("text").mapInPandas(_count_words, "word long, last int, n long")
-        .groupBy("word").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+        texts.where("trained").select("text").mapInPandas(_count_words, "word long, n long")
+        .groupBy("word").agg(F.sum("n").alias("n"))
         .write.parquet(f"{folder}/words")
     )
     words = spark.read.parquet(f"{folder}/words")
     n_trained, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = _Frequent(words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect())
-    model = (frequent.parents, vocabulary)
-
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
+    sample = texts.where("trained").where(F.pmod("key", F.lit(size // SAMPLE_BYTES + 1)) == 0).select("text")
+    pairs = (
+        sample.mapInPandas(_count_pairs(spark.sparkContext.broadcast(frequent)), "pair long, n long")
+        .groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1")
+        .orderBy(F.desc("n"), "pair").limit(COMMON_PAIRS).select("pair").toArrow()
+    )
+    common = _Common(pairs["pair"].to_numpy()[::-1].astype(np.int64).view(np.uint64))
+
     buckets = int(size // BUCKET_BYTES) + 1
     files = min(buckets, MOST_FILES)
     table = f"seating_{uuid.uuid4().hex}"
+    home = F.when(F.col("word") < 0, F.xxhash64("word")).when(F.col("before") < 0, F.xxhash64("before"))
+    bucket = F.pmod(home.otherwise(F.xxhash64("word", "before")), F.lit(buckets)).cast("int")
     (
-        texts.mapInPandas(_customers(spark.sparkContext.broadcast(frequent)), _COUNTED)
-        .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int"))
-        .repartition(files, "bucket")
+        texts.mapInPandas(_customers(spark.sparkContext.broadcast((frequent, common))), _COUNTED)
+        .repartition(files, bucket)
+        .withColumn("bucket", bucket)
         .write.option("path", f"{folder}/customers").bucketBy(files, "bucket").saveAsTable(table)
     )
     try:
-        dealt = spark.table(table).groupBy("bucket")
-        totals = np.zeros((CONTEXTS, 2))
+        dealt = spark.table(table)
+        known = len(frequent.words)
+        totals = _Totals(np.zeros((known, 2), np.int64), np.zeros((known, 2), np.int64), np.zeros(2, np.int64), vocabulary)
+        joined = spark.createDataFrame([], _SUMMED)
         for i in range(len(ROUNDS) - 1):
-            sums = dealt.applyInPandas(_total(i, model, totals), "context int, customers long, tables long")
-            totals = np.zeros((CONTEXTS, 2))
-            for context, *found in sums.groupBy("context").agg(F.sum("customers"), F.sum("tables")).collect():
-                totals[context] = found
-        dealt.applyInPandas(_score(model, totals, n_trained), _SCORED).write.parquet(f"{folder}/scored")
+            (
+                dealt.drop("key").groupBy("bucket").cogroup(joined.groupBy("bucket"))
+                .applyInPandas(_sum_up(i, totals), _SUMMED)
+                .write.parquet(f"{folder}/totals-{i}")
+            )
+            sums = spark.read.parquet(f"{folder}/totals-{i}")
+            totals = _next_totals(sums, totals, i)
+            everywhere = Window.partitionBy("place")
+            joined = sums.where("place < 0").select(
+                "bucket", "place", *[F.sum(c).over(everywhere).alias(c) for c in ("customers", "tables")]
+            )
+        (
+            dealt.groupBy("bucket").cogroup(joined.groupBy("bucket"))
+            .applyInPandas(_score(totals, n_trained), _SCORED)
+            .write.parquet(f"{folder}/scored")
+        )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     scored = spark.read.parquet(f"{folder}/scored")
-    logs = np.zeros((len(frequent.words), CONTEXTS), np.float32)
-    for word, row in scored.where("row IS NOT NULL").select("word", "row").toLocalIterator():
-        logs[frequent.places(np.array([word], np.int64).view(np.uint64))[0]] = np.frombuffer(row, np.float32)
-    shared = spark.sparkContext.broadcast((frequent, logs))
+    found = scored.where("pair IS NOT NULL").select("pair", "score").toArrow()
+    logs = np.zeros(1 << SLOT_BITS, np.float32)
+    logs[common.slots_of(found["pair"].to_numpy().astype(np.int64).view(np.uint64))] = found["score"].to_numpy()
+    shared = spark.sparkContext.broadcast((frequent, common, logs))
 
     sums = ["n_known", "base_score", "score"]
     rare = scored.where("key IS NOT NULL").groupBy("key").agg(*[F.sum(c).alias(c) for c in sums])
@@ -386,7 +452,7 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     # Each copy of a text has added the same.
     each = rare.join(copies, "key").select(F.col("key").alias("_key"), *[(F.col(c) / F.col("copies")).alias(f"_{c}") for c in sums])
     text = F.coalesce("text", F.lit(""))
-    found = docs.drop(*new).withColumns({"_key": F.xxhash64(text), "_found": _score_frequent(shared, n_trained, vocabulary)(text)})
+    found = docs.drop(*new).withColumns({"_key": F.xxhash64(text), "_found": _score_common(shared, n_trained, vocabulary)(text)})
     total = lambda c: F.col(f"_found.{c}") + F.coalesce(f"_{c}", F.lit(0))
     return found.join(each, "_key", "left").select(
         *[c for c in docs.columns if c not in new],

@@ -129,6 +129,17 @@ def test_language_model_scores(spark, monkeypatch):
     assert pitman_yor.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_preceding_word_has_a_context(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "FREQUENT_WORDS", 300)
+    # 600 words with the same last letter, each always followed by the same word.
+    learned = [(-1, f"k{i}x v{i}") for i in range(600) for _ in range(4)]
+    asked = [(i, f"k{i}x v{i}") for i in range(600)] + [(1000 + i, f"k{i}x v{(i + 1) % 600}") for i in range(600)]
+    docs = spark.createDataFrame(learned + asked, "doc_id long, text string")
+    scored = pitman_yor.score_texts(docs, F.col("doc_id") < 0).where("doc_id >= 0")
+    got = {r.doc_id: r.score for r in scored.collect()}
+    assert all(got[i] > got[1000 + i] + 1 for i in range(600))
+
+
 def test_number_of_tables():
     rng = np.random.default_rng(1)
     d, a, customers = pitman_yor.DISCOUNT, 0.8, 5
