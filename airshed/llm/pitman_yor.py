@@ -15,6 +15,8 @@ the samples of the last round.
 
 Pairs that are common in a sample of the text are counted before they are shuffled and
 their probabilities are broadcast. Which pairs these are saves work and leaves none out.
+All others are shuffled and stored in packed form, one row for each chunk of text and
+bucket, and so are the sums that the buckets return for the texts of a chunk.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +36,7 @@ from airshed.llm.words import mix, word_hashes
 from airshed.session import run_folder
 
 # Bounds of what is broadcast: words with their totals, and pairs dealt to slots of 12 bytes.
-FREQUENT_WORDS = 1 << 15
+FREQUENT_WORDS = 1 << 18
 COMMON_PAIRS = 1 << 20
 SLOT_BITS = 21
 # Text in which common pairs are looked for.
@@ -43,8 +47,8 @@ STRENGTH = 1.0
 ROUNDS = (0, 2, 5)
 SAMPLES = 3  # the last sweeps of the last round
 # Text per bucket, words counted together in a task, and the most files that buckets are spread over.
-BUCKET_BYTES = 1 << 22
-CHUNK_WORDS = 1 << 19
+BUCKET_BYTES = 1 << 24
+CHUNK_WORDS = 1 << 20
 MOST_FILES = 1 << 15
 # Each text ends with this word, which also precedes the next text.
 END = np.uint64(1)
@@ -65,19 +69,38 @@ def _chunks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             held, size = [], 0
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compresses rows of 8-byte numbers, bytes of the same weight together."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, rows: int, columns: int, dtype: type) -> np.ndarray:
+    raw = pa.decompress(packed, 8 * rows * columns, "zstd", asbytes=True)
+    planes = np.frombuffer(raw, np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).reshape(rows, columns)
+
+
 class _Frequent:
-    """The frequent words with their counts."""
+    """The frequent words with their counts, at most one in each slot."""
 
-    def __init__(self, rows: list):
-        words = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
-        order = np.argsort(words)
-        self.words, self.counts = words[order], np.array([r["n"] for r in rows], np.int64)[order]
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        """Of ``words`` in one slot, the first stays."""
+        _, first = np.unique(_slots(words), return_index=True)
+        first.sort()
+        self.words, self.counts = words[first], counts[first]
+        self.places = np.zeros(1 << SLOT_BITS, np.int32)
+        self.places[_slots(self.words)] = np.arange(len(first))
 
     def pairs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words of whole texts and those before them: places of frequent words, negative hashes of others."""
         words = (hashes | _RARE).view(np.int64)
         if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            at = self.places[_slots(hashes)]
             words = np.where(self.words[at] == hashes, at, words)
         return words, np.roll(words, 1)
 
@@ -92,15 +115,12 @@ class _Common:
     def __init__(self, pairs: np.ndarray):
         """Of ``pairs`` in one slot, the last stays."""
         self.pairs = np.zeros(1 << SLOT_BITS, np.uint64)
-        self.pairs[self.slots_of(pairs)] = pairs
-
-    def slots_of(self, pairs: np.ndarray) -> np.ndarray:
-        return (pairs >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        self.pairs[_slots(pairs)] = pairs
 
     def slots(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The slot of each pair, or -1 if it isn't common."""
         pairs = _pair_hash(words, before)
-        slots = self.slots_of(pairs)
+        slots = _slots(pairs)
         return np.where(self.pairs[slots] == pairs, slots, -1)
 
 
@@ -124,10 +144,25 @@ def _count_pairs(frequent):
     return count
 
 
-def _customers(shared):
-    """What the buckets have to know: word, the one before, n (times seen in training) and ``key`` of the text.
+def _dealt(words: np.ndarray, before: np.ndarray, n: np.ndarray, text: np.ndarray, buckets: int) -> pd.DataFrame:
+    """A packed row for each bucket that pairs are dealt to."""
+    home = np.where(words < 0, words, np.where(before < 0, before, _pair_hash(words, before).view(np.int64)))
+    bucket = (mix(home.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    # Rare words lie together, and texts in their order: both pack well.
+    group = (4 * bucket + 2 * (words < 0) + (before < 0)).astype(np.min_scalar_type(4 * buckets))
+    order = np.argsort(group, kind="stable")
+    found, first = np.unique(bucket[order], return_index=True)
+    parts = np.split(np.stack([x[order] for x in (words, before, n, text)]), first[1:], axis=1) if len(found) else []
+    for part in parts:
+        part[3, 1:] = np.diff(part[3])
+    return pd.DataFrame({"bucket": found, "pairs": [len(p[0]) for p in parts], "packed": [_pack(p) for p in parts]})
+
 
-    Common pairs are summed up over texts and have key 0.
+def _customers(shared, buckets: int):
+    """What the buckets have to know: word, the one before, n (times seen in training) and place of the text.
+
+    Places count within a chunk of texts; one row of each chunk holds the keys of
+    its texts. Common pairs are summed up over texts and belong to no chunk.
     """
 
     def customers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,6 +170,7 @@ def _customers(shared):
         # By slot: the pair that was found, and how often in training.
         found, sums = np.zeros(1 << SLOT_BITS, bool), np.zeros(1 << SLOT_BITS, np.int64)
         pair = np.zeros((1 << SLOT_BITS, 2), np.int64)
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             done = 0
             for hashes, sizes in _chunks(batch["text"]):
@@ -144,16 +180,31 @@ def _customers(shared):
                 n = np.repeat(texts["trained"].to_numpy(np.int64), sizes)
                 slots = common.slots(words, before)
                 often, rare = slots >= 0, slots < 0
-                np.add.at(sums, slots[often], n[often])
+                sums += np.bincount(slots[often], n[often], minlength=len(sums)).astype(np.int64)
                 found[slots[often]] = True
                 pair[slots[often], 0], pair[slots[often], 1] = words[often], before[often]
-                keys = np.repeat(texts["key"].to_numpy(), sizes)
-                yield pd.DataFrame({"word": words[rare], "before": before[rare], "n": n[rare], "key": keys[rare]})
-        yield pd.DataFrame({"word": pair[found, 0], "before": pair[found, 1], "n": sums[found], "key": 0})
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                rows = _dealt(words[rare], before[rare], n[rare], text[rare], buckets)
+                keys = [texts["key"].to_numpy(np.int64).tobytes()] + [None] * len(rows)
+                yield rows.assign(chunk=chunk, texts=len(sizes), keys=keys[: len(rows)])
+                chunk += 1
+        word, before = np.ascontiguousarray(pair[found].T)
+        yield _dealt(word, before, sums[found], np.zeros_like(word), buckets).assign(chunk=-1, texts=0, keys=None)
 
     return customers
 
 
+def _pairs(rows: pd.DataFrame) -> np.ndarray:
+    """Word, the one before, n and place of the text of a bucket's pairs; places go on from row to row."""
+    start, found = 0, []
+    for packed, pairs, texts in zip(rows["packed"], rows["pairs"], rows["texts"]):
+        part = _unpack(packed, 4, pairs, np.int64)
+        part[3] = np.cumsum(part[3]) + start
+        found.append(part)
+        start += texts
+    return np.concatenate(found, axis=1)
+
+
 def _log_ways() -> np.ndarray:
     """Logarithms of the weights of all ways to seat n customers at t tables."""
     ways = np.full((EXACT + 1, EXACT + 1), -np.inf)
@@ -214,12 +265,13 @@ class _Totals(NamedTuple):
 class _Bucket:
     """Pairs of words, and the seating of the second in the restaurant of the first."""
 
-    def __init__(self, rows: pd.DataFrame, joined: pd.DataFrame, totals: _Totals):
-        self.words, word = np.unique(rows["word"].to_numpy(), return_inverse=True)
-        self.befores, before = np.unique(rows["before"].to_numpy(), return_inverse=True)
+    def __init__(self, pairs: np.ndarray, joined: pd.DataFrame, totals: _Totals):
+        words, befores, n = pairs[:3]
+        self.words, word = np.unique(words, return_inverse=True)
+        self.befores, before = np.unique(befores, return_inverse=True)
         pairs, self.pair = np.unique(word * len(self.befores) + before, return_inverse=True)
         self.word, self.before = np.divmod(pairs, len(self.befores))
-        self.customers = np.bincount(self.pair, rows["n"], minlength=len(pairs)).astype(np.int64)
+        self.customers = np.bincount(self.pair, n, minlength=len(pairs)).astype(np.int64)
         self.tables = np.zeros(len(pairs), np.int64)
 
         known = np.zeros((len(self.befores), 2))
@@ -261,15 +313,16 @@ class _Bucket:
         return (self.customers - DISCOUNT * self.tables + self.share * self._above()) / self.all
 
 
-_COUNTED = "word long, before long, n long, key long"
-_SUMMED = "bucket int, place long, customers long, tables long"
-_SCORED = "key long, n_known long, base_score double, score double, pair long"
+_DEALT = "bucket long, pairs long, packed binary, chunk long, texts long, keys binary"
+_SUMMED = "bucket long, place long, customers long, tables long"
+_SCORED = "chunk long, texts long, keys binary, sums binary, pair long, score double"
+_ADDED = "key long, n_known long, base_score double, score double"
 
 
-def _seated(rows: pd.DataFrame, joined: pd.DataFrame, totals: _Totals, round_: int) -> Iterator[_Bucket]:
+def _seated(number: int, pairs: np.ndarray, joined: pd.DataFrame, totals: _Totals, round_: int) -> Iterator[_Bucket]:
     """A bucket after each sweep of a round; its samples are the same on every run."""
-    bucket = _Bucket(rows, joined, totals)
-    rng = np.random.default_rng([round_, int(rows["bucket"].iloc[0])])
+    bucket = _Bucket(pairs, joined, totals)
+    rng = np.random.default_rng([round_, number])
     yield bucket
     for _ in range(ROUNDS[round_]):
         bucket.sweep(rng)
@@ -284,13 +337,14 @@ def _sum_up(round_: int, totals: _Totals):
     """
 
     def sum_up(rows: pd.DataFrame, joined: pd.DataFrame) -> pd.DataFrame:
-        *_, last = _seated(rows, joined, totals, round_)
+        number = int(rows["bucket"].iloc[0])
+        *_, last = _seated(number, _pairs(rows), joined, totals, round_)
         add = lambda values: np.bincount(last.before, values, minlength=len(last.befores)).astype(np.int64)
         often, known = ~last.rare, len(totals.words)
         rare = last.root[last.rare].sum(axis=0)
         return pd.DataFrame(
             {
-                "bucket": rows["bucket"].iloc[0],
+                "bucket": number,
                 "place": np.concatenate([last.befores, known + last.words[often], [2 * known]]),
                 "customers": np.concatenate([add(last.customers), last.sent()[often], rare[:1]]),
                 "tables": np.concatenate([add(last.tables), np.zeros(often.sum(), np.int64), rare[1:]]),
@@ -304,8 +358,9 @@ def _next_totals(sums: DataFrame, totals: _Totals, round_: int) -> _Totals:
     """The totals after a round; the tables of frequent words in the root are drawn here."""
     known = len(totals.words)
     found = np.zeros((2 * known + 1, 2), np.int64)
-    for place, *values in sums.where("place >= 0").groupBy("place").agg(F.sum("customers"), F.sum("tables")).collect():
-        found[place] = values
+    each = sums.where("place >= 0").groupBy("place").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
+    place, *values = (column.to_numpy() for column in each.toArrow().columns)
+    found[place.astype(np.int64)] = np.stack(values, axis=1)
     before, words, rare = found[:known], found[known:-1], found[-1]
     if ROUNDS[round_]:
         words[:, 1] = seat(words[:, 0], np.full(known, totals.opening), np.random.default_rng(round_))
@@ -315,11 +370,13 @@ def _next_totals(sums: DataFrame, totals: _Totals, round_: int) -> _Totals:
 
 
 def _score(totals: _Totals, trained: int):
-    """Sums over each text's pairs that aren't common, and the logarithm for each common pair."""
+    """Sums over each text's pairs that aren't common, by chunk, and the logarithm for each common pair."""
 
     def score(rows: pd.DataFrame, joined: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("chunk")  # common pairs come first
+        pairs = _pairs(rows)
         chance = 0.0
-        for i, bucket in enumerate(_seated(rows, joined, totals, len(ROUNDS) - 1)):
+        for i, bucket in enumerate(_seated(int(rows["bucket"].iloc[0]), pairs, joined, totals, len(ROUNDS) - 1)):
             if i > ROUNDS[-1] - SAMPLES:
                 chance += bucket.chances() / SAMPLES
         log = np.log10(chance)
@@ -327,26 +384,32 @@ def _score(totals: _Totals, trained: int):
         counts = np.bincount(bucket.word, bucket.customers, minlength=len(bucket.words))
         base = np.where(bucket.rare, np.log10((counts + 1) / (trained + totals.vocabulary + 1)), 0.0)
         seen = bucket.rare & (counts > 0)
-        keys = rows["key"].to_numpy()
-        texts, which = np.unique(keys, return_inverse=True)
-        word = bucket.word[bucket.pair]
-        add = lambda values: np.bincount(which, values, minlength=len(texts))
-        sums = pd.DataFrame(
-            {
-                "key": pd.array(texts, "Int64"),
-                "n_known": pd.array(add(seen[word]).astype(np.int64), "Int64"),
-                "base_score": add(base[word]),
-                "score": add(log[bucket.pair]),
-            }
+        n_common = int(rows["pairs"][rows["texts"] == 0].sum())
+        common, pair, text = np.unique(bucket.pair[:n_common]), bucket.pair[n_common:], pairs[3, n_common:]
+        word = bucket.word[pair]
+        rows = rows[rows["texts"] > 0]
+        add = lambda values: np.bincount(text, values, minlength=rows["texts"].sum())
+        # Scores are sampled, so half their digits are enough.
+        sums = np.stack([add(seen[word]), add(base[word]), add(log[pair]).astype(np.float32)])
+        parts = np.split(sums, np.cumsum(rows["texts"])[:-1], axis=1) if len(rows) else []
+        sums = rows[["chunk", "texts", "keys"]].assign(sums=[_pack(p) for p in parts], pair=None, score=None)
+        hashes = _pair_hash(bucket.words[bucket.word[common]], bucket.befores[bucket.before[common]])
+        logs = pd.DataFrame({"pair": hashes.view(np.int64), "score": log[common]})
+        return pd.concat([x.astype({"pair": "Int64", "score": "Float64"}) for x in (sums, logs)]).astype(
+            {"chunk": "Int64", "texts": "Int64"}
         )
-        common = np.unique(bucket.pair[keys == 0])
-        pairs = _pair_hash(bucket.words[bucket.word[common]], bucket.befores[bucket.before[common]])
-        logs = pd.DataFrame({"pair": pd.array(pairs.view(np.int64), "Int64"), "score": log[common]})
-        return pd.concat([sums[texts != 0], logs])
 
     return score
 
 
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """The sums of a chunk's texts over all buckets."""
+    texts = int(rows["texts"].iloc[0])
+    known, base, score = sum(_unpack(packed, 3, texts, np.float64) for packed in rows["sums"])
+    keys = np.frombuffer(rows["keys"].dropna().iloc[0], np.int64)
+    return pd.DataFrame({"key": keys, "n_known": known.astype(np.int64), "base_score": base, "score": score})
+
+
 def _score_common(shared, trained: int, vocabulary: int):
     """Per text: its tokens, the sums over its frequent words, and the score of its common pairs."""
 
@@ -395,7 +458,8 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     )
     words = spark.read.parquet(f"{folder}/words")
     n_trained, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = _Frequent(words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect())
+    leading = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = _Frequent(*(leading[c].to_numpy().astype(np.int64).view(t) for c, t in (("word", np.uint64), ("n", np.int64))))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
     sample = texts.where("trained").where(F.pmod("key", F.lit(size // SAMPLE_BYTES + 1)) == 0).select("text")
     pairs = (
@@ -408,12 +472,9 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     buckets = int(size // BUCKET_BYTES) + 1
     files = min(buckets, MOST_FILES)
     table = f"seating_{uuid.uuid4().hex}"
-    home = F.when(F.col("word") < 0, F.xxhash64("word")).when(F.col("before") < 0, F.xxhash64("before"))
-    bucket = F.pmod(home.otherwise(F.xxhash64("word", "before")), F.lit(buckets)).cast("int")
     (
-        texts.mapInPandas(_customers(spark.sparkContext.broadcast((frequent, common))), _COUNTED)
-        .repartition(files, bucket)
-        .withColumn("bucket", bucket)
+        texts.mapInPandas(_customers(spark.sparkContext.broadcast((frequent, common)), buckets), _DEALT)
+        .repartition(files, "bucket")
         .write.option("path", f"{folder}/customers").bucketBy(files, "bucket").saveAsTable(table)
     )
     try:
@@ -423,7 +484,7 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
         joined = spark.createDataFrame([], _SUMMED)
         for i in range(len(ROUNDS) - 1):
             (
-                dealt.drop("key").groupBy("bucket").cogroup(joined.groupBy("bucket"))
+                dealt.select("bucket", "pairs", "packed", "texts").groupBy("bucket").cogroup(joined.groupBy("bucket"))
                 .applyInPandas(_sum_up(i, totals), _SUMMED)
                 .write.parquet(f"{folder}/totals-{i}")
             )
@@ -443,14 +504,14 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     scored = spark.read.parquet(f"{folder}/scored")
     found = scored.where("pair IS NOT NULL").select("pair", "score").toArrow()
     logs = np.zeros(1 << SLOT_BITS, np.float32)
-    logs[common.slots_of(found["pair"].to_numpy().astype(np.int64).view(np.uint64))] = found["score"].to_numpy()
+    logs[_slots(found["pair"].to_numpy().astype(np.int64).view(np.uint64))] = found["score"].to_numpy()
     shared = spark.sparkContext.broadcast((frequent, common, logs))
 
     sums = ["n_known", "base_score", "score"]
-    rare = scored.where("key IS NOT NULL").groupBy("key").agg(*[F.sum(c).alias(c) for c in sums])
-    copies = texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
-    # Each copy of a text has added the same.
-    each = rare.join(copies, "key").select(F.col("key").alias("_key"), *[(F.col(c) / F.col("copies")).alias(f"_{c}") for c in sums])
+    parts = scored.where("chunk IS NOT NULL").select("chunk", "texts", "keys", "sums")
+    added = parts.groupBy("chunk").applyInPandas(_add_up, _ADDED)
+    # Copies of a text have the same sums.
+    each = added.groupBy(F.col("key").alias("_key")).agg(*[F.max(c).alias(f"_{c}") for c in sums])
     text = F.coalesce("text", F.lit(""))
     found = docs.drop(*new).withColumns({"_key": F.xxhash64(text), "_found": _score_common(shared, n_trained, vocabulary)(text)})
     total = lambda c: F.col(f"_found.{c}") + F.coalesce(f"_{c}", F.lit(0))

@@ -140,6 +140,19 @@ def test_every_preceding_word_has_a_context(spark, monkeypatch):
     assert all(got[i] > got[1000 + i] + 1 for i in range(600))
 
 
+def test_pairs_of_words_are_stored_packed(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(pitman_yor, "run_folder", lambda *_: str(tmp_path / "run"))
+    monkeypatch.setattr(pitman_yor, "BUCKET_BYTES", 1 << 18)
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{w}" for w in rng.integers(0, 3000, 400)) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert pitman_yor.score_texts(docs, F.col("doc_id") % 5 > 0).where("score < 0").count() == 500
+    # Neither a row for each pair nor one for each text and bucket.
+    stored = lambda name: spark.read.parquet(str(tmp_path / "run" / name))
+    assert stored("customers").count() < 500
+    assert stored("scored").where("pair IS NULL").count() < 500
+
+
 def test_number_of_tables():
     rng = np.random.default_rng(1)
     d, a, customers = pitman_yor.DISCOUNT, 0.8, 5
