@@ -315,7 +315,7 @@ class _Bucket:
 
 _DEALT = "bucket long, pairs long, packed binary, chunk long, texts long, keys binary"
 _SUMMED = "bucket long, place long, customers long, tables long"
-_SCORED = "chunk long, texts long, keys binary, sums binary, pair long, score double"
+_SCORED = "chunk long, texts long, keys binary, found long, sums binary, pair long, score double"
 _ADDED = "key long, n_known long, base_score double, score double"
 
 
@@ -388,24 +388,32 @@ def _score(totals: _Totals, trained: int):
         common, pair, text = np.unique(bucket.pair[:n_common]), bucket.pair[n_common:], pairs[3, n_common:]
         word = bucket.word[pair]
         rows = rows[rows["texts"] > 0]
-        add = lambda values: np.bincount(text, values, minlength=rows["texts"].sum())
+        places, which = np.unique(text, return_inverse=True)
+        add = lambda values: np.bincount(which, values, minlength=len(places))
+        ends = np.cumsum(rows["texts"].to_numpy())
+        chunk = np.searchsorted(ends, places, side="right")
+        local = places - (ends - rows["texts"].to_numpy())[chunk]
         # Scores are sampled, so half their digits are enough.
-        sums = np.stack([add(seen[word]), add(base[word]), add(log[pair]).astype(np.float32)])
-        parts = np.split(sums, np.cumsum(rows["texts"])[:-1], axis=1) if len(rows) else []
-        sums = rows[["chunk", "texts", "keys"]].assign(sums=[_pack(p) for p in parts], pair=None, score=None)
+        sums = np.stack([local, add(seen[word]), add(base[word]), add(log[pair]).astype(np.float32)])
+        parts = np.split(sums, np.searchsorted(places, ends)[:-1], axis=1) if len(rows) else []
+        sums = rows[["chunk", "texts", "keys"]].assign(
+            found=[p.shape[1] for p in parts], sums=[_pack(p) for p in parts], pair=None, score=None
+        )
         hashes = _pair_hash(bucket.words[bucket.word[common]], bucket.befores[bucket.before[common]])
         logs = pd.DataFrame({"pair": hashes.view(np.int64), "score": log[common]})
-        return pd.concat([x.astype({"pair": "Int64", "score": "Float64"}) for x in (sums, logs)]).astype(
-            {"chunk": "Int64", "texts": "Int64"}
-        )
+        found = pd.concat([x.astype({"pair": "Int64", "score": "Float64"}) for x in (sums, logs)])
+        return found.astype({"chunk": "Int64", "texts": "Int64", "found": "Int64"})
 
     return score
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """The sums of a chunk's texts over all buckets."""
-    texts = int(rows["texts"].iloc[0])
-    known, base, score = sum(_unpack(packed, 3, texts, np.float64) for packed in rows["sums"])
+    sums = np.zeros((3, int(rows["texts"].iloc[0])))
+    for packed, found in zip(rows["sums"], rows["found"]):
+        place, *values = _unpack(packed, 4, found, np.float64)
+        sums[:, place.astype(np.int64)] += values
+    known, base, score = sums
     keys = np.frombuffer(rows["keys"].dropna().iloc[0], np.int64)
     return pd.DataFrame({"key": keys, "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
@@ -508,7 +516,7 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     shared = spark.sparkContext.broadcast((frequent, common, logs))
 
     sums = ["n_known", "base_score", "score"]
-    parts = scored.where("chunk IS NOT NULL").select("chunk", "texts", "keys", "sums")
+    parts = scored.where("chunk IS NOT NULL").select("chunk", "texts", "keys", "found", "sums")
     added = parts.groupBy("chunk").applyInPandas(_add_up, _ADDED)
     # Copies of a text have the same sums.
     each = added.groupBy(F.col("key").alias("_key")).agg(*[F.max(c).alias(f"_{c}") for c in sums])
