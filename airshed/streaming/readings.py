readings_stream_ingest: deal rows out before comparing them

Symptom: Capturing a large batch of readings spilled to disk while it read the files.
Evidence: Each reading task kept a table of all distinct rows of its files, though few rows repeat within a file. Over 34 million readings (200 MB, local run, 450 MB of memory a task) this step spilled 623 MB to disk and held 520 MB in one task.
Fix: Rows are first dealt out by reading and load, and equal ones then meet by sorting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1555 -> 1277 s, shuffle 6.97 -> 6.05 GB, spill 1.75 -> 0.00 GB, read 11.63 -> 9.38 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 1208 -> 117 MB; at 6 GB of input CPU 8439 -> 7866 s, shuffle 42.60 -> 36.34 GB, spill 26.67 -> 10.93 GB, read 67.05 -> 55.01 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 1342 -> 1479 s, shuffle 7.17 -> 6.62 GB, spill 1.81 -> 0.00 GB, read 11.77 -> 10.24 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1275 -> 117 MB.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.functions.ordering import null_safe_on
-from airshed.operators.cleaning import non_negative_filter, parameter_filter
+from airshed.operators.cleaning import keep_first, non_negative_filter, parameter_filter
 from airshed.operators.exposure import DAILY_LIMITS
 from airshed.operators.latest import LATEST_COLUMNS
 from airshed.operators.series import high_hours, hour_start, pollution_episodes
@@ -35,7 +35,7 @@ from airshed.plans.maintenance import (
     refresh_daily_table,
     refresh_day_groups,
 )
-from airshed.schema import POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA
+from airshed.schema import POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA, READING_KEY
 from airshed.sources.readings_table import append_readings, create_readings_table, read_readings_table
 from airshed.streaming.sources import file_stream, prefer_rocksdb_state, run_until_drained
 
@@ -90,6 +90,18 @@ def may_repeat(batch: DataFrame) -> Column:
     return found
 
 
+def one_of_each(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One of the rows of ``batch`` that are equal in ``columns``, with the value's key as ``_vkey``.
+
+    Few rows repeat within a file, so they are dealt out by reading and load first, and
+    equal ones then meet by sorting, which needs no table of all distinct rows in memory.
+    """
+    keys = {"lat": _value_key("lat"), "lon": _value_key("lon"), "_vkey": _value_key()}
+    return keep_first(
+        batch.withColumns(keys).repartition(*READING_KEY, "ingestion_datetime"), columns, [F.asc("datetime")]
+    )
+
+
 def capture_readings(
     spark: SparkSession,
     source: str,
@@ -103,7 +115,7 @@ def capture_readings(
     columns = [c for c in RAW_COLUMNS if c != "value"] + ["_vkey"]
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("_vkey", _value_key()).dropDuplicates(columns).persist()
+        rows = one_of_each(batch, columns).persist()
         seen = read_readings_table(spark, target).where(may_repeat(rows))
         seen = seen.withColumn("_vkey", _value_key())
         append_readings(rows.join(seen, null_safe_on(rows, seen, columns), "left_anti").drop("_vkey"), target)

@@ -12,7 +12,7 @@ from airshed.plans import maintenance
 from airshed.schema import RAW_SCHEMA
 from airshed.sources.readings_table import append_readings, read_readings_table
 from airshed.sources.tables import readings
-from airshed.streaming.readings import may_repeat
+from airshed.streaming.readings import may_repeat, one_of_each
 
 LAZY_JOBS = [
     "clean_readings", "dedup_readings", "latest_per_parameter", "latest_pivot", "map_points", "daily_stats",
@@ -98,6 +98,12 @@ def test_distinct_rows_are_compared_by_sorting(spark, small):
     assert "HashAggregate" not in _plan(jobs.distinct_readings(spark, small))
 
 
+def test_captured_rows_are_compared_by_sorting(spark, small):
+    plan = _plan(one_of_each(readings(spark, small), RAW_SCHEMA.names))
+    assert "HashAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert "Sort" not in plan.split("Exchange hashpartitioning")[1]
+
+
 def test_duplicates_take_one_shuffle(spark, small):
     plan = _plan(jobs.duplicate_rows(spark, small))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1

@@ -1,5 +1,6 @@
 """Streams: results equal the batch queries, and a restart neither loses nor repeats rows."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed import jobs
 from airshed.operators import cleaning, daily, keyed, latest, series
-from airshed.schema import RAW_COLUMNS
+from airshed.schema import RAW_COLUMNS, RAW_SCHEMA
 from airshed.sources import archive, tables
 from airshed.streaming import archive as archive_stream
 from airshed.streaming import readings as readings_stream
@@ -43,6 +44,21 @@ def test_readings_capture_restart(spark, small, tmp_path):
     assert as_text(again) == as_text(got)
 
 
+def test_capture_keeps_one_of_equal_zeros_nans_and_nulls(spark, tmp_path):
+    at, nan = dt.datetime(2024, 1, 1), float("nan")
+    # lat, parameter, value, load day
+    different = [(0.0, "o3", 0.0, 1), (0.0, "o3", 0.0, 2), (nan, "co", nan, 1), (None, None, None, 1), (None, "", 1.0, 1)]
+    made = different + [(-0.0, "o3", -0.0, 1), *different[2:]]
+    rows = [(1, 1, None, at, lat, 1.0, p, "ppm", v, "01", 2024, dt.datetime(2024, 2, day)) for lat, p, v, day in made]
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{landing}/a")
+    run = lambda: readings_stream.capture_readings(spark, f"{landing}/*", str(tmp_path / "t"), str(tmp_path / "c"))
+    got = run().select("lat", "parameter", F.abs("value"), F.day("ingestion_datetime"))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, different))
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{landing}/b")
+    assert run().count() == len(different)
+
+
 def test_daily_and_latest_streams_match_batch(spark, small, tmp_path):
     raw = tables.readings(spark, small)
     landing = str(tmp_path / "landing")
