@@ -4,11 +4,15 @@ A table is named by its path (any Hadoop URI, so it holds a slash) or by its
 catalog name. Loads through the catalog name register new partitions, so views
 over the table see the rows at once. Appends are rebalanced by partition before
 writing: Spark's adaptive execution splits a very large month into several
-writer tasks and merges small ones, so files stay near the advisory size.
+writer tasks and merges small ones, so files stay near the advisory size. A task
+then has few months, and keeps their files open instead of sorting its rows by month.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from airshed.schema import RAW_SCHEMA
 from airshed.sources.tables import conform
 
 PARTITION_COLUMNS = ("year", "month")
+OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+MOST_OPEN_FILES = 32
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -63,13 +69,30 @@ def read_readings_table(spark: SparkSession, table: str) -> DataFrame:
     return conform(spark.read.schema(RAW_SCHEMA).parquet(table) if "/" in table else spark.table(table), RAW_SCHEMA)
 
 
+@contextmanager
+def files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes keep a file open per partition, so that tasks needn't hold their rows to sort them.
+
+    A task with more than ``MOST_OPEN_FILES`` partitions sorts its remaining rows. A limit
+    that was set before is kept.
+    """
+    before = spark.conf.get(OPEN_FILES_CONF)
+    if before == "0":
+        spark.conf.set(OPEN_FILES_CONF, str(MOST_OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_CONF, before)
+
+
 def append_readings(rows: DataFrame, table: str) -> None:
     """Appends rows to the table, partitioned by year and month."""
     rows = conform(rows, RAW_SCHEMA).hint("rebalance", *PARTITION_COLUMNS)
-    if "/" in table:
-        rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table)
-    else:
-        rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
+    with files_kept_open(rows.sparkSession):
+        if "/" in table:
+            rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table)
+        else:
+            rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
 
 
 def rows_of_load(spark: SparkSession, table: str, ingested_at) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airshed.operators import catalog, cleaning, daily
 from airshed.plans import maintenance, presentation
 from airshed.sources import catalog_file, tables
-from airshed.sources.readings_table import append_readings, create_readings_table
+from airshed.sources.readings_table import append_readings, create_readings_table, files_kept_open, read_readings_table
 from tests.helpers import assert_same_frames
 from tests.test_core import as_text
 
@@ -127,3 +127,21 @@ def test_colocated_groups_long_chain(spark):
     got = {r.location_id: (r.group_id, r.group_size) for r in catalog.colocated_location_groups(snapshots).collect()}
     assert all(got[i] == (1, 40) for i in range(1, 41))
     assert got[100] == (100, 1)
+
+
+def test_partitioned_writes_need_no_sort(spark, small, tmp_path):
+    tables.readings(spark, small).createOrReplaceTempView("rows_to_append")
+    spark.sql(f"CREATE TABLE unsorted_writes (v double, month string) USING parquet PARTITIONED BY (month) LOCATION '{tmp_path}/t'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO unsorted_writes SELECT value, month FROM rows_to_append").first()[0]
+    before = plan()
+    with files_kept_open(spark):
+        assert "Sort" in before and "Sort" not in plan()
+    assert plan().count("Sort") == before.count("Sort")
+
+
+def test_append_to_more_months_than_files_kept_open(spark, small, tmp_path):
+    months = F.when(F.col("sensors_id") % 50 > 0, F.lpad((F.col("sensors_id") % 50).cast("string"), 2, "0"))
+    raw = tables.readings(spark, small).withColumn("month", months).coalesce(1)
+    assert raw.select("month").distinct().count() > 32
+    append_readings(raw, str(tmp_path / "t"))
+    assert as_text(read_readings_table(spark, str(tmp_path / "t"))) == as_text(raw)
