clean_readings_merge: pick the newest load once, after the shuffle

Symptom: Merging new loads into the stored clean table spilled to disk.
Evidence: The newest load of each new reading was picked three times: for the months touched, for the partitions touched, and for the merge, which then picked again. Each reading task also sorted nearly all its rows before the shuffle, and each writing task sorted its rows by partition. Over 34 million readings (200 MB, local run, 450 MB of memory a task) that spilled 1011 MB to disk.
Fix: Stored and new rows are dealt out by reading and sorted once. The touched partitions come from the filtered rows alone, and writing tasks keep the files of up to 32 partitions open instead of sorting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1264 -> 1019 s, shuffle 9.07 -> 6.54 GB, spill 0.15 -> 0.00 GB, read 4.07 -> 4.09 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 940 -> 369 MB; at 6 GB of input CPU 6989 -> 5523 s, shuffle 69.63 -> 53.00 GB, spill 0.45 -> 0.00 GB, read 28.94 -> 28.89 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 1007 -> 369 MB; with hot keys, at 1 GB of input CPU 1538 -> 1167 s, shuffle 11.50 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.62 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from airshed.operators.cleaning import clean_readings, latest_load, non_negative_filter, parameter_filter
 from airshed.operators.daily import daily_stats
 from airshed.schema import DAILY_SCHEMA, POLLUTANTS, RAW_COLUMNS, RAW_SCHEMA, READING_KEY
-from airshed.sources.readings_table import create_marker, folders_in, path_exists, remove_own_folder
+from airshed.sources.readings_table import create_marker, files_kept_open, folders_in, path_exists, remove_own_folder
 from airshed.sources.tables import conform
 
 MONTH_PARTITION = "reading_month"
@@ -65,13 +65,15 @@ def _write_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> Non
     writer = df.hint("rebalance", *PARTITIONS).write.mode(mode).partitionBy(*PARTITIONS)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    with files_kept_open(df.sparkSession):
+        writer.parquet(path)
 
 
 def _swap_in(spark: SparkSession, changed: DataFrame, path: str, staging: str) -> None:
     """Stages ``changed`` and then replaces exactly its partitions in the table at ``path``."""
     own = f"{staging}/{uuid.uuid4().hex}"
-    changed.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(own)
+    with files_kept_open(changed.sparkSession):
+        changed.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS).parquet(own)
     _write_partitioned(spark.read.schema(changed.schema).parquet(own), path)
     create_marker(spark, f"{own}{SWAPPED}")
     for made in (own, f"{own}{SWAPPED}"):
@@ -92,9 +94,18 @@ def _in_months(stored: DataFrame, touched: DataFrame) -> DataFrame:
     return stored.where(F.col(MONTH_PARTITION).isin(months)).join(touched, list(PARTITIONS), "left_semi")
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Rows with all loads of a reading in one task.
+
+    Few readings repeat within a file, so picking the newest load there first would
+    sort nearly all its rows in memory for little.
+    """
+    return rows.repartition(*READING_KEY)
+
+
 def store_clean_table(raw: DataFrame, path: str, parameters: Sequence[str] = POLLUTANTS) -> None:
     """Writes clean readings of ``raw`` as the stored clean table at ``path``."""
-    _write_partitioned(with_partitions(clean_readings(raw, parameters), "datetime", CLEAN_BUCKET_KEY), path)
+    _write_partitioned(with_partitions(clean_readings(_dealt_out(raw), parameters), "datetime", CLEAN_BUCKET_KEY), path)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
@@ -116,16 +127,15 @@ def merge_clean_table(
     the same loads again changes nothing.
     """
     _finish_swap(spark, CLEAN_TABLE_SCHEMA, path, staging)
-    candidates = latest_load(non_negative_filter(parameter_filter(new_rows, parameters))).select(*RAW_COLUMNS)
-    candidates = with_partitions(candidates, "datetime", CLEAN_BUCKET_KEY)
+    candidates = non_negative_filter(parameter_filter(new_rows, parameters)).select(*RAW_COLUMNS)
+    newest = lambda rows: with_partitions(latest_load(_dealt_out(rows)), "datetime", CLEAN_BUCKET_KEY)
     if not path_exists(spark, path):
-        _write_partitioned(candidates, path)
+        _write_partitioned(newest(candidates), path)
         return
-    touched = candidates.select(*PARTITIONS).distinct()
+    touched = with_partitions(candidates, "datetime", CLEAN_BUCKET_KEY).select(*PARTITIONS).distinct()
     stored = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
     affected = _in_months(stored, touched)
-    merged = latest_load(affected.select(*RAW_COLUMNS, *PARTITIONS).unionByName(candidates))
-    _swap_in(spark, merged, path, staging)
+    _swap_in(spark, newest(affected.select(*RAW_COLUMNS).unionByName(candidates)), path, staging)
 
 
 def _loaded_by(since: _dt.datetime) -> Column:

@@ -104,6 +104,21 @@ def test_captured_rows_are_compared_by_sorting(spark, small):
     assert "Sort" not in plan.split("Exchange hashpartitioning")[1]
 
 
+def _below_shuffles(df):
+    """For each shuffle by a key, the plan below it up to the next one or the scan."""
+    return [below.split("FileScan")[0] for below in _plan(df).split("Exchange hashpartitioning")[1:]]
+
+
+def test_merge_picks_the_newest_load_once(spark, small, tmp_path, monkeypatch):
+    raw, path = readings(spark, small), str(tmp_path / "clean")
+    maintenance.store_clean_table(raw, path)
+    swapped = []
+    monkeypatch.setattr(maintenance, "_swap_in", lambda spark, changed, path, staging: swapped.append(changed))
+    maintenance.merge_clean_table(spark, path, raw, str(tmp_path / "staging"))
+    assert _plan(swapped[0]).count("Window [") == 1
+    assert all("Sort" not in below for below in _below_shuffles(swapped[0]))
+
+
 def test_duplicates_take_one_shuffle(spark, small):
     plan = _plan(jobs.duplicate_rows(spark, small))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
