@@ -16,7 +16,8 @@ from airshed.sources.tables import table_scan
 
 VIEW_NAMES = ("air_quality", "latest_param_values_per_location", "daily_air_quality_stats")
 
-# Clean readings: listed pollutants, non-negative values, newest load per reading.
+# Clean readings: listed pollutants, non-negative values, newest load per reading. Few
+# readings repeat within a file, so they are dealt out before they are sorted by load.
 CLEAN_VIEW_SQL = """
 CREATE OR REPLACE VIEW {ns}.air_quality AS
 SELECT location_id, sensors_id, location, datetime, lat, lon, parameter, units,
@@ -27,8 +28,11 @@ FROM (
            ORDER BY ingestion_datetime DESC NULLS LAST, value DESC NULLS LAST,
                     location ASC NULLS LAST, lat ASC NULLS LAST, lon ASC NULLS LAST,
                     units ASC NULLS LAST, month ASC NULLS LAST, year ASC NULLS LAST) AS rn
-  FROM {table}
-  WHERE parameter IN ('co', 'no', 'no2', 'nox', 'o3', 'pm25') AND value >= 0
+  FROM (
+    SELECT /*+ REPARTITION(location_id, sensors_id, datetime, parameter) */ *
+    FROM {table}
+    WHERE parameter IN ('co', 'no', 'no2', 'nox', 'o3', 'pm25') AND value >= 0
+  ) passing
 ) ranked
 WHERE rn = 1
 """

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from airshed import jobs
 from airshed.operators.ordinal import exact_quantiles
 from airshed.operators.quality import quality_audit_report
-from airshed.plans import maintenance
+from airshed.plans import maintenance, presentation
 from airshed.schema import RAW_SCHEMA
 from airshed.sources.readings_table import append_readings, read_readings_table
-from airshed.sources.tables import readings
+from airshed.sources.tables import readings, table_path
 from airshed.streaming.readings import may_repeat, one_of_each
 
 LAZY_JOBS = [
@@ -119,6 +119,13 @@ def test_merge_picks_the_newest_load_once(spark, small, tmp_path, monkeypatch):
     assert all("Sort" not in below for below in _below_shuffles(swapped[0]))
 
 
+def test_clean_view_deals_readings_out_before_sorting(spark, small):
+    presentation.register_readings_table(spark, "dealt.readings", table_path(small, "air_quality_raw"), partitioned=False)
+    presentation.publish_views(spark, "dealt.readings", "dealt_views")
+    below = _below_shuffles(spark.table("dealt_views.air_quality"))
+    assert len(below) == 1 and "Sort" not in below[0]
+
+
 def test_duplicates_take_one_shuffle(spark, small):
     plan = _plan(jobs.duplicate_rows(spark, small))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
